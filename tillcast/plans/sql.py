@@ -97,3 +97,53 @@ FROM ({clean_sales(table)})"""
 def with_sales(body: str, table: str = "receipts") -> str:
     """``body`` with CTE ``sales`` = enriched cleaned sales."""
     return f"WITH sales AS ({enriched_sales(table)})\n{body}"
+
+
+CATALOG = f"""
+SELECT *, {norm_key('ProductLabel')} AS label_key, {norm_key('ProductName')} AS name_key
+FROM (
+  SELECT *, CASE WHEN Variant IS NULL OR Variant = '-' THEN ProductName
+                 ELSE ProductName || ' (' || Variant || ')' END AS ProductLabel
+  FROM (SELECT CAST(ProductId AS BIGINT) AS ProductId, {clean_text('ProductName')} AS ProductName,
+          {clean_text('Variant')} AS Variant, {clean_text('Category')} AS Category,
+          {parse_decimal('Price')} AS Price
+        FROM products))"""
+
+# Cleaned sales -> exploded items -> two-tier match -> item fact.
+ITEM_CTES = f"""
+catalog AS ({CATALOG}),
+exploded AS (
+  SELECT Outlet, ReceiptNumber, DateTime, Items, TotalAmount, NetSales,
+         CAST(ItemPosition AS INTEGER) AS ItemPosition, TransactionItem
+  FROM (SELECT *, unnest(parts) AS TransactionItem, generate_subscripts(parts, 1) AS ItemPosition
+        FROM (SELECT *, {split_items('Items')} AS parts FROM sales))),
+label_lookup AS (SELECT label_key AS k, min(ProductId) AS pid FROM catalog
+                 WHERE label_key <> '' GROUP BY label_key HAVING count(*) = 1),
+name_lookup AS (SELECT name_key AS k, min(ProductId) AS pid FROM catalog
+                WHERE name_key <> '' GROUP BY name_key HAVING count(*) = 1),
+matched AS (
+  SELECT e.*, CASE WHEN l.pid IS NOT NULL THEN 'label' WHEN n.pid IS NOT NULL THEN 'name' END
+           AS MatchTier, coalesce(l.pid, n.pid) AS ProductId
+  FROM (SELECT *, {norm_key('TransactionItem')} AS k FROM exploded) e
+  LEFT JOIN label_lookup l ON e.k = l.k LEFT JOIN name_lookup n ON e.k = n.k),
+priced AS (
+  SELECT m.Outlet, m.ReceiptNumber, m.DateTime, m.ItemPosition, m.TransactionItem, c.ProductId,
+         c.ProductName, c.Variant, c.Category, CAST(c.Price AS DOUBLE) AS Price,
+         'MATCHED' AS MatchStatus, 1 AS ItemQuantity,
+         CAST(m.TotalAmount AS DOUBLE) AS ReceiptTotalAmount,
+         CAST(m.NetSales AS DOUBLE) AS ReceiptNetSales,
+         CAST(sum(c.Price) OVER (PARTITION BY m.ReceiptNumber) AS DOUBLE) AS ReceiptCatalogPriceTotal
+  FROM matched m JOIN catalog c ON m.ProductId = c.ProductId),
+shared AS (
+  SELECT *, CASE WHEN Price IS NULL THEN NULL WHEN ReceiptCatalogPriceTotal > 0
+                 THEN Price / ReceiptCatalogPriceTotal ELSE 0.0 END AS PriceShare
+  FROM priced),
+items AS (
+  SELECT *, PriceShare * ReceiptTotalAmount AS AllocatedRevenue,
+         PriceShare * ReceiptNetSales AS AllocatedNetRevenue
+  FROM shared)"""
+
+
+def with_items(body: str) -> str:
+    """``body`` with CTEs sales, catalog, exploded, matched and items."""
+    return f"WITH sales AS ({enriched_sales()}),\n{ITEM_CTES}\n{body}"
