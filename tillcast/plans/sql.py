@@ -144,6 +144,7 @@ items AS (
   FROM shared)"""
 
 
-def with_items(body: str) -> str:
-    """``body`` with CTEs sales, catalog, exploded, matched and items."""
-    return f"WITH sales AS ({enriched_sales()}),\n{ITEM_CTES}\n{body}"
+def with_items(body: str, more_ctes: str = "") -> str:
+    """``body`` with CTEs sales, catalog, exploded, matched, items and ``more_ctes``."""
+    extra = f",\n{more_ctes}" if more_ctes else ""
+    return f"WITH sales AS ({enriched_sales()}),\n{ITEM_CTES}{extra}\n{body}"
