@@ -45,7 +45,7 @@ def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     return pr.category_performance(item_sales(spark, folder))
 
 
-CATEGORY_PERFORMANCE_SQL = sql.with_items(f"""
+_CATEGORY_BODY = f"""
 SELECT Category, UnitsSold, CatalogRevenue, AllocatedRevenue, AllocatedNetRevenue, Transactions,
   UniqueProducts, Outlets, AverageItemPrice,
   CAST(UnitsSold AS DOUBLE) / NULLIF(sum(UnitsSold) OVER (), 0) * 100 AS UnitSharePercent,
@@ -54,7 +54,10 @@ FROM (SELECT Category, {_UNITS}, CAST(coalesce(sum(Price), 0) AS DOUBLE) AS Cata
         CAST(coalesce(sum(AllocatedNetRevenue), 0) AS DOUBLE) AS AllocatedNetRevenue,
         count(DISTINCT ReceiptNumber) AS Transactions, count(DISTINCT ProductId) AS UniqueProducts,
         count(DISTINCT Outlet) AS Outlets, avg(Price) AS AverageItemPrice
-      FROM items WHERE Category IS NOT NULL GROUP BY Category)""")
+      FROM items WHERE Category IS NOT NULL GROUP BY Category)"""
+
+CATEGORY_PERFORMANCE_SQL = sql.with_items(_CATEGORY_BODY)
+CATEGORIES_CTE = f"categories AS ({_CATEGORY_BODY})"
 
 
 def outlet_category_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +112,7 @@ def top10_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return pr.top10_concentration(pr.product_performance(item_sales(spark, folder)))
 
 
-_PRODUCTS_CTE = f"products AS ({_PRODUCT_BODY})"
+PRODUCTS_CTE = f"products AS ({_PRODUCT_BODY})"
 
 TOP10_REVENUE_CONCENTRATION_SQL = sql.with_items("""
 SELECT total_revenue, top10_revenue,
@@ -118,7 +121,7 @@ FROM (SELECT coalesce(sum(AllocatedRevenue), 0.0) AS total_revenue,
         (SELECT coalesce(sum(AllocatedRevenue), 0.0) FROM
           (SELECT AllocatedRevenue FROM products ORDER BY AllocatedRevenue DESC LIMIT 10))
           AS top10_revenue
-      FROM products)""", _PRODUCTS_CTE)
+      FROM products)""", PRODUCTS_CTE)
 
 
 def price_units_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +132,7 @@ def price_units_correlation(spark: SparkSession, folder: str) -> DataFrame:
 PRICE_UNITS_CORRELATION_SQL = sql.with_items("""
 SELECT count(*) AS products, CASE WHEN count(*) >= 2 THEN corr(AveragePrice, UnitsSold) END
   AS correlation
-FROM products WHERE AveragePrice IS NOT NULL""", _PRODUCTS_CTE)
+FROM products WHERE AveragePrice IS NOT NULL""", PRODUCTS_CTE)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +148,7 @@ UNION ALL
 SELECT * FROM (
   SELECT 'revenue' AS ranking,
     CAST(row_number() OVER (ORDER BY AllocatedRevenue DESC, {_KEYS}) AS INTEGER) AS rank,
-    {_KEYS}, UnitsSold, AllocatedRevenue FROM products) WHERE rank <= 10""", _PRODUCTS_CTE)
+    {_KEYS}, UnitsSold, AllocatedRevenue FROM products) WHERE rank <= 10""", PRODUCTS_CTE)
 
 
 def approx_product_receipts(spark: SparkSession, folder: str) -> DataFrame:
