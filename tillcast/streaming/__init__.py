@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous receipt ingest and daily demand."""
