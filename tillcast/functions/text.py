@@ -5,31 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading / trailing white space, Unicode-aware (tabs, no-break spaces, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White-space characters removed from the ends of text: ASCII white space
+# and control separators, NEL, no-break space, ogham space mark, the
+# U+2000..U+200A spaces, line / paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+# The same set as a regex character class, for inner white-space runs.
+WHITE_SPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITE_SPACE) + "]"
 # Values that the exports use for "missing" once trimmed; matched exactly.
 NULL_TOKENS = ("", "nan", "None", "NA", "null")
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space of any kind (a character-set
+    trim, no regular expression)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column | str) -> Column:
     """Stripped text, with empty and null-like tokens turned into NULL."""
-    s = strip_space(c)
-    return F.when(~s.isin(*NULL_TOKENS), s)
+    return F.nullif(F.nullif(F.nullif(F.nullif(F.nullif(
+        strip_space(c), F.lit("")), F.lit("nan")), F.lit("None")), F.lit("NA")), F.lit("null"))
 
 
 def norm_key(c: Column | str) -> Column:
     """Matching key: NULL -> '', lower-case, trimmed, single inner spaces,
     no space just inside or outside a parenthesis."""
-    s = F.lower(F.coalesce(_col(c), F.lit("")))
-    s = F.regexp_replace(s, r"(?U)\s+", " ")
-    s = F.regexp_replace(s, r"(?U)\s*\(\s*", "(")
-    s = F.regexp_replace(s, r"(?U)\s*\)\s*", ")")
-    return strip_space(s)
+    s = strip_space(F.lower(F.coalesce(_col(c), F.lit(""))))
+    s = F.regexp_replace(s, WHITE_SPACE_CLASS + "+", " ")
+    return F.regexp_replace(s, r" ?([()]) ?", "$1")
 
 
 def product_label(name: Column | str, variant: Column | str) -> Column:

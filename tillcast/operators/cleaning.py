@@ -32,9 +32,9 @@ def parse_datetime(date: Column, time: Column, fmt: str = DATETIME_FORMAT) -> Co
     text = F.concat(date, F.lit(" "), time)
     valid = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
     if fmt == DATETIME_FORMAT:
-        # exact field widths: four-digit year, two-digit everything else
-        valid = valid & date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & time.rlike(
-            r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        # the strict pattern fixes two-digit fields; the lengths pin the year
+        # to four digits
+        valid = valid & (F.length(date) == 10) & (F.length(time) == 8)
     return F.when(valid, F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
