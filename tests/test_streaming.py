@@ -73,4 +73,4 @@ def test_stream_daily_demand_matches_batch(spark, small_dir):
     _forget_last_commit(out)
     daily.start_daily(spark, landing, out, files_per_batch=1).awaitTermination()
     expected = dm.daily_demand(cleaned_sales(spark, small_dir))
-    _same_multiset(daily.current_daily(spark, out), expected)
+    _same_multiset(daily.current_daily(spark, out).select(*daily.DAILY_COLUMNS), expected)

@@ -26,8 +26,8 @@ def strip_space(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Stripped text, with empty and null-like tokens turned into NULL."""
-    return F.nullif(F.nullif(F.nullif(F.nullif(F.nullif(
-        strip_space(c), F.lit("")), F.lit("nan")), F.lit("None")), F.lit("NA")), F.lit("null"))
+    s = strip_space(c)
+    return F.when(~s.isin(*NULL_TOKENS), s)
 
 
 def norm_key(c: Column | str) -> Column:

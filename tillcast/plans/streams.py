@@ -20,4 +20,4 @@ def stream_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the daily demand table from the receipt stream of ``folder``."""
     out = new_run_dir(spark, "stream_daily_demand")
     daily.start_daily(spark, folder, out, pattern="receipts*.parquet").awaitTermination()
-    return daily.current_daily(spark, out)
+    return daily.current_daily(spark, out).select(*daily.DAILY_COLUMNS)

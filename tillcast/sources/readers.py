@@ -49,9 +49,24 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType, what: str) ->
     return enforce_schema(read_parquet(spark, path, what), schema, path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    Exports made of one or two large row groups would otherwise clean, parse
+    and match their rows in one or two tasks. Inputs with at least as many
+    splits as cores (every large input) are left as they are, so no shuffle
+    is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw receipt export: eleven text columns."""
-    return read_raw(spark, table_path(folder, "receipts"), schemas.RAW_RECEIPTS, "receipts table")
+    return spread(read_raw(spark, table_path(folder, "receipts"), schemas.RAW_RECEIPTS,
+                           "receipts table"))
 
 
 def read_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +76,8 @@ def read_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts re-sent later by the tills, with their ``ResentAt`` time."""
-    return read_raw(spark, table_path(folder, "receipt_resends"), schemas.RAW_RESENDS,
-                    "receipt_resends table")
+    return spread(read_raw(spark, table_path(folder, "receipt_resends"), schemas.RAW_RESENDS,
+                           "receipt_resends table"))
 
 
 def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:

@@ -1,11 +1,13 @@
 """Daily demand kept current while receipts stream in.
 
 Each micro-batch is cleaned and reduced to receipt-level partial sums per
-(Date, Outlet, ReceiptNumber), written under ``partials/batch_id=N/Date=d``
-(overwrite: replay-safe). The outlet-days the batch touched, late days
-included, are then recomputed from all partials of those dates (partition
-pruning on Date) and written into the daily table with dynamic partition
-overwrite. A receipt number seen in several batches is counted once
+(Date, Outlet, ReceiptNumber), written under ``partials/batch_id=N/Month=m``
+with every file sorted by Date (overwrite: replay-safe). The outlet-days the
+batch touched, late days included, are then recomputed from all partials of
+those dates (month partitions pruned by directory, days by parquet row-group
+statistics). The daily table is partitioned by month: each touched month is
+rewritten (dynamic partition overwrite) from its untouched rows plus the
+recomputed days; a month holds one row per outlet-day, so this stays small. A receipt number seen in several batches is counted once
 because distinct receipts are counted over all partials of the day.
 """
 
@@ -16,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import clean_sales
+from tillcast.session import ensure_checkpoint_dir
+from tillcast.sources import fs
 from tillcast.streaming.ingest import receipt_stream
 
-PARTIAL_SCHEMA = ("Outlet string, ReceiptNumber string, rows long, ItemsSold long, "
+PARTIAL_SCHEMA = ("Date date, Outlet string, ReceiptNumber string, rows long, ItemsSold long, "
                   "Revenue decimal(28,2), NetRevenue decimal(28,2), Tax decimal(28,2), "
-                  "batch_id long, Date date")
+                  "batch_id long, Month string")
 
 
 def receipt_partials(batch: DataFrame) -> DataFrame:
@@ -47,24 +51,37 @@ def update_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     part = receipt_partials(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        part.write.mode("overwrite").partitionBy("Date").parquet(
-            f"{out}/partials/batch_id={batch_id}")
+        # one file per touched month, sorted by day for row-group pruning
+        (part.withColumn("Month", F.date_format("Date", "yyyy-MM")).repartition("Month")
+         .sortWithinPartitions("Date").write.mode("overwrite").partitionBy("Month")
+         .parquet(f"{out}/partials/batch_id={batch_id}"))
         # the dates a batch touches are bounded by the calendar (a few
         # hundred at most), so they are listed to prune the partials scan
         touched = [r["Date"] for r in part.select("Date").distinct().collect()]
         if not touched:
             return
+        months = sorted({d.strftime("%Y-%m") for d in touched})
         everything = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{out}/partials")
-        affected = everything.where(F.col("Date").isin(touched))
-        (daily_from_partials(affected).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("Date")
-         .parquet(f"{out}/daily"))
+        affected = everything.where(F.col("Month").isin(months) & F.col("Date").isin(touched))
+        fresh = daily_from_partials(affected)
+        daily_path = f"{out}/daily"
+        if fs.exists(spark, daily_path):
+            kept = (current_daily(spark, out).where(F.col("Month").isin(months))
+                    .join(fresh.select("Date", "Outlet"), ["Date", "Outlet"], "left_anti"))
+            fresh = kept.select(*DAILY_COLUMNS).unionByName(fresh)
+        # cut the lineage to the table being rewritten (reliable checkpoint
+        # in the shared folder); the rows are the touched months only
+        merged = (fresh.withColumn("Month", F.date_format("Date", "yyyy-MM"))
+                  .repartition("Month").checkpoint(eager=True))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("Month").parquet(daily_path))
     finally:
         part.unpersist()
 
 
 def start_daily(spark: SparkSession, landing: str, out: str, pattern: str = "receipts*.parquet",
                 files_per_batch: int | None = None, available_now: bool = True):
+    ensure_checkpoint_dir(spark)
     stream = receipt_stream(spark, landing, pattern, files_per_batch)
     writer = (stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
               .foreachBatch(lambda df, bid: update_batch(df, bid, out)))
@@ -73,8 +90,11 @@ def start_daily(spark: SparkSession, landing: str, out: str, pattern: str = "rec
     return writer.start()
 
 
+DAILY_COLUMNS = ["Date", "Outlet", "Orders", "ItemsSold", "Revenue", "NetRevenue", "Tax", "AOV"]
+
+
 def current_daily(spark: SparkSession, out: str) -> DataFrame:
-    schema = ("Outlet string, Orders long, ItemsSold long, Revenue double, NetRevenue double, "
-              "Tax double, AOV double, Date date")
-    return spark.read.schema(schema).parquet(f"{out}/daily").select(
-        "Date", "Outlet", "Orders", "ItemsSold", "Revenue", "NetRevenue", "Tax", "AOV")
+    """The daily table as written so far (with its Month partition column)."""
+    schema = ("Date date, Outlet string, Orders long, ItemsSold long, Revenue double, "
+              "NetRevenue double, Tax double, AOV double, Month string")
+    return spark.read.schema(schema).parquet(f"{out}/daily")
