@@ -44,11 +44,12 @@ def history_state(daily: DataFrame, window: int = HISTORY, min_rows: int = HISTO
              .agg(F.max("_n").alias("n"),
                   F.sort_array(F.collect_list(F.struct("Date", F.col("Orders").cast("double")
                                                        .alias("v")))).alias("_h")))
-    checked = F.when(F.col("n") >= min_rows, F.col("n")).otherwise(F.raise_error(F.format_string(
-        f"outlet %s has %d daily rows; at least {min_rows} are needed to forecast",
-        F.col("Outlet"), F.col("n"))))
-    return state.select("Outlet", checked.cast("bigint").alias("n"),
-                        F.transform("_h", lambda s: s["v"]).alias("hist"))
+    # the check lives inside ``hist`` so that no projection can prune it away
+    hist = F.when(F.col("n") >= min_rows, F.transform("_h", lambda s: s["v"])).otherwise(
+        F.raise_error(F.format_string(
+            f"outlet %s has %d daily rows; at least {min_rows} are needed to forecast",
+            F.col("Outlet"), F.col("n"))))
+    return state.select("Outlet", F.col("n").cast("bigint").alias("n"), hist.alias("hist"))
 
 
 def clip_round(c: Column) -> Column:
@@ -77,7 +78,8 @@ def attach_dates(steps: DataFrame, calendar: DataFrame) -> DataFrame:
 def demand_levels(forecast: DataFrame) -> DataFrame:
     """DayName, IsWeekend, DemandIndex vs the outlet's own mean, DemandLevel."""
     mean = F.avg("ForecastOrders").over(Window.partitionBy("Outlet"))
-    index = F.when(mean > 0, F.col("ForecastOrders") / mean * 100.0).otherwise(F.lit(0.0))
+    # scale before dividing so that whole-number ratios such as 115 stay exact
+    index = F.when(mean > 0, F.col("ForecastOrders") * 100.0 / mean).otherwise(F.lit(0.0))
     level = (F.when(F.col("DemandIndex") >= HIGH_INDEX, F.lit("High"))
              .when(F.col("DemandIndex") <= LOW_INDEX, F.lit("Low")).otherwise(F.lit("Normal")))
     cal = date_calendar_columns(F.col("Date"))

@@ -57,7 +57,7 @@ levels AS (
   FROM (SELECT Date, Outlet, ForecastOrders, dayname(Date) AS DayName,
           CAST(CASE WHEN isodow(Date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS IsWeekend,
           CASE WHEN avg(ForecastOrders) OVER (PARTITION BY Outlet) > 0
-               THEN ForecastOrders / avg(ForecastOrders) OVER (PARTITION BY Outlet) * 100
+               THEN ForecastOrders * 100.0 / avg(ForecastOrders) OVER (PARTITION BY Outlet)
                ELSE 0.0 END AS DemandIndex
         FROM naive))"""
 
