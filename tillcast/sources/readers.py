@@ -14,14 +14,27 @@ class MissingInputError(FileNotFoundError):
     """An input table or model folder does not exist."""
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Location of an exported table ``name`` inside ``folder``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
 def read_parquet(spark: SparkSession, path: str, what: str = "input") -> DataFrame:
     """Read a parquet table, turning a missing path into a clear error."""
+    return read_any(spark, path, what, "parquet")
+
+
+def read_any(spark: SparkSession, path: str, what: str = "input", fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` as parquet or as CSV with a header row.
+
+    CSV exports are read without type inference (every column is text, which
+    is what the raw schemas expect) and with quoted fields, so item lists
+    containing commas stay one value.
+    """
     try:
+        if fmt == "csv":
+            return (spark.read.option("header", True).option("inferSchema", False)
+                    .option("multiLine", True).option("escape", '"').csv(path))
         return spark.read.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -45,8 +58,9 @@ def enforce_schema(df: DataFrame, schema: T.StructType, path: str = "") -> DataF
     ])
 
 
-def read_raw(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    return enforce_schema(read_parquet(spark, path, what), schema, path)
+def read_raw(spark: SparkSession, path: str, schema: T.StructType, what: str,
+             fmt: str = "parquet") -> DataFrame:
+    return enforce_schema(read_any(spark, path, what, fmt), schema, path)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -63,21 +77,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_receipts(spark: SparkSession, folder: str) -> DataFrame:
+def read_receipts(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Raw receipt export: eleven text columns."""
-    return spread(read_raw(spark, table_path(folder, "receipts"), schemas.RAW_RECEIPTS,
-                           "receipts table"))
+    return spread(read_raw(spark, table_path(folder, "receipts", fmt), schemas.RAW_RECEIPTS,
+                           "receipts table", fmt))
 
 
-def read_products(spark: SparkSession, folder: str) -> DataFrame:
+def read_products(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Raw product catalog."""
-    return read_raw(spark, table_path(folder, "products"), schemas.RAW_PRODUCTS, "products table")
+    return read_raw(spark, table_path(folder, "products", fmt), schemas.RAW_PRODUCTS,
+                    "products table", fmt)
 
 
-def read_resends(spark: SparkSession, folder: str) -> DataFrame:
+def read_resends(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Receipts re-sent later by the tills, with their ``ResentAt`` time."""
-    return spread(read_raw(spark, table_path(folder, "receipt_resends"), schemas.RAW_RESENDS,
-                           "receipt_resends table"))
+    return spread(read_raw(spark, table_path(folder, "receipt_resends", fmt), schemas.RAW_RESENDS,
+                           "receipt_resends table", fmt))
 
 
 def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
