@@ -22,20 +22,24 @@ DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 REJECT_RULES = ["bad_datetime", "missing_number", "bad_value"]
 
 
-def parse_datetime(date: Column, time: Column, fmt: str = DATETIME_FORMAT) -> Column:
-    """Date and Time joined by one space, parsed strictly into timestamp_ntz.
+def datetime_is_valid(date: Column, time: Column, fmt: str = DATETIME_FORMAT) -> Column:
+    """True when Date and Time joined by one space read strictly as ``fmt``.
 
-    ``try_to_timestamp`` validates (it never raises, and rejects impossible
-    values such as 25:99 or February 30); the value itself is parsed without
-    any time-zone shift by ``to_timestamp_ntz``.
+    ``try_to_timestamp`` never raises and rejects impossible values such as
+    25:99 or February 30.
     """
-    text = F.concat(date, F.lit(" "), time)
-    valid = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    valid = F.try_to_timestamp(F.concat(date, F.lit(" "), time), F.lit(fmt)).isNotNull()
     if fmt == DATETIME_FORMAT:
         # the strict pattern fixes two-digit fields; the lengths pin the year
         # to four digits
         valid = valid & (F.length(date) == 10) & (F.length(time) == 8)
-    return F.when(valid, F.to_timestamp_ntz(text, F.lit(fmt)))
+    return F.coalesce(valid, F.lit(False))
+
+
+def parse_datetime(date: Column, time: Column, fmt: str = DATETIME_FORMAT) -> Column:
+    """Date and Time as timestamp_ntz (no time-zone shift), NULL when invalid."""
+    text = F.concat(date, F.lit(" "), time)
+    return F.when(datetime_is_valid(date, time, fmt), F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
 def type_receipts(raw: DataFrame, fmt: str = DATETIME_FORMAT) -> DataFrame:
@@ -48,13 +52,16 @@ def type_receipts(raw: DataFrame, fmt: str = DATETIME_FORMAT) -> DataFrame:
         parse_long("TotalItem").alias("TotalItem"),
         parse_int("UseLoyaltyCard").alias("UseLoyaltyCard"),
         *[c for c in raw.columns if c not in SALES_COLUMNS],
-    ).withColumn("DateTime", parse_datetime(F.col("Date"), F.col("Time"), fmt))
+    ).withColumn("_dt_ok", datetime_is_valid(F.col("Date"), F.col("Time"), fmt))
+    typed = typed.withColumn("DateTime", F.when(F.col("_dt_ok"), F.to_timestamp_ntz(
+        F.concat(F.col("Date"), F.lit(" "), F.col("Time")), F.lit(fmt))))
+    # the rules test the validity flag, so a pushed-down filter parses once
     reason = (
-        F.when(F.col("DateTime").isNull(), F.lit("bad_datetime"))
+        F.when(~F.col("_dt_ok"), F.lit("bad_datetime"))
         .when(F.col("NetSales").isNull() | F.col("TotalAmount").isNull()
               | F.col("TotalItem").isNull(), F.lit("missing_number"))
         .when((F.col("TotalItem") <= 0) | (F.col("TotalAmount") < 0), F.lit("bad_value")))
-    return typed.withColumn("reject_reason", reason)
+    return typed.withColumn("reject_reason", reason).drop("_dt_ok")
 
 
 def clean_sales(raw: DataFrame, fmt: str = DATETIME_FORMAT) -> DataFrame:

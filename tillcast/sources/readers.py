@@ -71,10 +71,12 @@ def spread(df: DataFrame) -> DataFrame:
     splits as cores (every large input) are left as they are, so no shuffle
     is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_receipts(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
