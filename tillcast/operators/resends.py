@@ -10,7 +10,7 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import type_receipts
@@ -36,16 +36,32 @@ def quarantined(raw_resends: DataFrame) -> DataFrame:
     return typed_resends(raw_resends).where(F.col("reject_reason").isNotNull())
 
 
+def _epoch():
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+
+
 def winners(raw_resends: DataFrame) -> DataFrame:
     """One row per identity: latest ResentAt, then larger TotalAmount, larger
-    NetSales, Items ascending (NULL last)."""
+    NetSales, Items ascending (NULL last).
+
+    The choice is a ``min`` over a struct whose leading fields encode that
+    order, so it aggregates partially on the map side: an identity re-sent
+    very many times is reduced before the shuffle instead of being sorted in
+    one task.
+    """
     valid = (typed_resends(raw_resends).where(F.col("reject_reason").isNull())
              .withColumn("SaleDate", F.to_date("DateTime")))
-    w = Window.partitionBy(*IDENTITY).orderBy(
-        F.col("ResentAt").desc_nulls_last(), F.col("TotalAmount").desc_nulls_last(),
-        F.col("NetSales").desc_nulls_last(), F.col("Items").asc_nulls_last())
-    return (valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .select(*MERGED_COLUMNS, "SaleDate"))
+    payload = [c for c in MERGED_COLUMNS if c not in ("Outlet", "ReceiptNumber")]
+    order = F.struct(
+        F.coalesce(-F.timestamp_diff("MICROSECOND", _epoch(), F.col("ResentAt")),
+                   F.lit(None).cast("bigint")).alias("k1"),
+        F.isnull("TotalAmount").alias("k2"), (-F.col("TotalAmount")).alias("k3"),
+        F.isnull("NetSales").alias("k4"), (-F.col("NetSales")).alias("k5"),
+        F.isnull("Items").alias("k6"), F.col("Items").alias("k7"),
+        *[F.col(c).alias(f"p_{c}") for c in payload])
+    best = valid.groupBy(*IDENTITY).agg(F.min(order).alias("_w"))
+    return best.select("Outlet", "ReceiptNumber", *[F.col(f"_w.p_{c}").alias(c) for c in payload],
+                       "SaleDate").select(*MERGED_COLUMNS, "SaleDate")
 
 
 def _with_identity(sales: DataFrame) -> DataFrame:
