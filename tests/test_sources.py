@@ -46,3 +46,32 @@ def test_sales_history_writes_and_resumes(spark, small_dir, tmp_path):
                   *jobs.PRODUCT_REPORTS):
         assert os.path.isdir(os.path.join(out, table)), table
     assert os.path.isdir(os.path.join(out, "reports", "product_business_insights"))
+
+
+def test_report_csv_copy_has_header(spark, small_dir, tmp_path):
+    out = str(tmp_path / "warehouse")
+    jobs.run_sales_history(spark, small_dir, out)
+    folder = os.path.join(out, "reports", "product_performance_csv")
+    part = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(part) == 1
+    with open(os.path.join(folder, part[0])) as fh:
+        assert fh.readline().strip().startswith("ProductId,ProductName,Variant,Category,UnitsSold")
+
+
+def test_forecast_chain_writes_every_stage(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from tillcast.operators.models import ModelSettings
+    out = str(tmp_path / "chain")
+    small = ModelSettings(rf_trees=3, rf_depth=4, gbt_rounds=3)
+    forecast = jobs.run_forecast_chain(spark, small_dir, out, settings=small)
+    assert forecast.where(F.col("ForecastOrders") < 0).count() == 0
+    assert forecast.select("Date").distinct().count() == 14
+    for table in (jobs.DAILY, jobs.COMPARISON, jobs.PREDICTIONS, jobs.FORECAST, *jobs.INSIGHTS):
+        assert os.path.isdir(os.path.join(out, table)), table
+    assert os.path.isdir(os.path.join(out, jobs.MODELS, "LinearRegression"))
+    insights = spark.read.parquet(os.path.join(out, "outlet_forecast_insights"))
+    assert insights.agg(F.sum("ForecastOrders")).first()[0] == \
+        forecast.agg(F.sum("ForecastOrders")).first()[0]
+    stamp = os.path.getmtime(os.path.join(out, jobs.COMPARISON))
+    jobs.run_forecast_chain(spark, small_dir, out, settings=small)   # resumes, no retraining
+    assert os.path.getmtime(os.path.join(out, jobs.COMPARISON)) == stamp

@@ -32,7 +32,7 @@ from tillcast.plans import forecasting, products, training
 from tillcast.session import new_run_dir
 from tillcast.sources import fs
 from tillcast.sources.readers import read_products, read_receipts, read_table, table_path
-from tillcast.sources.sinks import write_table, write_text_report
+from tillcast.sources.sinks import write_report_csv, write_table, write_text_report
 
 # Output table names inside a job's output folder.
 SALES = "sales_processed"
@@ -68,6 +68,11 @@ class Paths:
         return f"{self.out.rstrip('/')}/reports/{name}"
 
 
+def _csv_copy(spark: SparkSession, paths: Paths, name: str) -> None:
+    """CSV copy (one file with a header) of a written report table."""
+    write_report_csv(read_table(spark, paths.table(name)), paths.report(f"{name}_csv"))
+
+
 # ------------------------------------------------------------ stage markers
 def _marker(paths: Paths, stage: str) -> str:
     return f"{paths.out.rstrip('/')}/_stages/{stage}.done"
@@ -135,6 +140,7 @@ def product_stage(spark: SparkSession, paths: Paths) -> None:
     items = read_table(spark, paths.table(ITEMS), "item table")
     for name, df in _item_reports(items).items():
         write_table(df, paths.table(name))
+        _csv_copy(spark, paths, name)
     prod = read_table(spark, paths.table("product_performance"))
     cats = read_table(spark, paths.table("category_performance"))
     write_text_report(products.insight_lines(items, prod, cats),
@@ -152,6 +158,7 @@ def eda_stage(spark: SparkSession, paths: Paths) -> None:
     }
     for name, df in reports.items():
         write_table(df, paths.table(name))
+        _csv_copy(spark, paths, name)
 
 
 def daily_stage(spark: SparkSession, paths: Paths) -> None:
@@ -174,6 +181,8 @@ def training_stage(spark: SparkSession, paths: Paths,
     write_table(run.comparison, paths.table(COMPARISON))
     write_table(ml.predictions_wide(run.split.where(F.col("split") == "test"), run.models),
                 paths.table(PREDICTIONS))
+    for name in (COMPARISON, PREDICTIONS):
+        _csv_copy(spark, paths, name)
     write_text_report(training.summary_lines(run), paths.report("forecast_model_summary"))
 
 
@@ -183,6 +192,7 @@ def forecast_stage(spark: SparkSession, paths: Paths) -> None:
     forecast = training.model_forecast(spark, daily, paths.table(MODELS))
     write_table(forecast.orderBy("Date", "Outlet"), paths.table(FORECAST))
     levels = read_table(spark, paths.table(FORECAST))
+    write_report_csv(levels.orderBy("Date", "Outlet"), paths.report(f"{FORECAST}_csv"))
     write_table(fc.outlet_summary(levels), paths.table("forecast_outlet_summary"))
     write_table(fc.daily_totals(levels), paths.table("forecast_daily_totals"))
     write_text_report(forecasting.summary_lines(levels), paths.report("future_demand_forecast_summary"))
@@ -197,6 +207,8 @@ def insights_stage(spark: SparkSession, paths: Paths, forecast_table: str = FORE
     write_table(ins.daily_insights(levels), paths.table("daily_forecast_insights"))
     write_table(ins.product_signals(prod), paths.table("top_product_signals"))
     write_table(ins.category_signals(cats), paths.table("category_signals"))
+    for name in INSIGHTS:
+        _csv_copy(spark, paths, name)
     write_text_report(forecasting.recommendation_text(levels, prod, cats),
                       paths.report("business_recommendations"))
 
