@@ -261,8 +261,8 @@ def test_signal_order(spark):
     assert ins.outlet_insights(levels).first()["OperationalSignal"] == ins.ELEVATED
 
 
-# An example 14-day forecast for three outlets (values as published with the
-# original analysis), and the insight figures expected from it.
+# An example 14-day forecast for three outlets and the insight figures it must
+# give: totals, shares, the single high-demand day and the signal of each outlet.
 EXAMPLE_FORECAST = {
     "SHOP001": [94, 105, 105, 96, 104, 103, 97, 103, 99, 107, 99, 99, 106, 103],
     "SHOP002": [35, 30, 35, 31, 40, 34, 36, 34, 34, 33, 35, 34, 32, 36],
