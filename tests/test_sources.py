@@ -75,3 +75,19 @@ def test_forecast_chain_writes_every_stage(spark, small_dir, tmp_path):
     stamp = os.path.getmtime(os.path.join(out, jobs.COMPARISON))
     jobs.run_forecast_chain(spark, small_dir, out, settings=small)   # resumes, no retraining
     assert os.path.getmtime(os.path.join(out, jobs.COMPARISON)) == stamp
+
+
+def test_apply_resends_in_place_and_idempotent(spark, small_dir, tmp_path):
+    from tillcast.operators import resends as rs
+    from tillcast.plans.resends import upsert_receipt_resends
+    out = str(tmp_path / "merge")
+    first = jobs.apply_resends(spark, small_dir, out).select(*rs.MERGED_COLUMNS)
+    expected = upsert_receipt_resends(spark, small_dir)
+    assert first.count() == expected.count()
+    assert first.exceptAll(expected).count() == 0
+    before = sorted(map(repr, first.collect()))     # the table is replaced next
+    again = jobs.apply_resends(spark, small_dir, out).select(*rs.MERGED_COLUMNS)
+    assert sorted(map(repr, again.collect())) == before
+    assert "Hour" in spark.read.parquet(os.path.join(out, "sales_processed")).columns
+    quarantine = spark.read.parquet(os.path.join(out, "resend_quarantine"))
+    assert quarantine.where("reject_reason IS NULL").count() == 0

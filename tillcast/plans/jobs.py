@@ -26,12 +26,15 @@ from tillcast.operators import insights as ins
 from tillcast.operators import items as it
 from tillcast.operators import models as ml
 from tillcast.operators import product_reports as pr
+from tillcast.operators import resends as rs
 from tillcast.operators import sales_reports as sr
 from tillcast.operators.catalog import prepare_catalog
 from tillcast.plans import forecasting, products, training
 from tillcast.session import new_run_dir
 from tillcast.sources import fs
-from tillcast.sources.readers import read_products, read_receipts, read_table, table_path
+from tillcast.session import ensure_checkpoint_dir
+from tillcast.sources.readers import (read_products, read_receipts, read_resends, read_table,
+                                      table_path)
 from tillcast.sources.sinks import write_report_csv, write_table, write_text_report
 
 # Output table names inside a job's output folder.
@@ -220,6 +223,34 @@ def naive_forecast_stage(spark: SparkSession, paths: Paths) -> None:
         daily.select(*dm.DAILY_COLUMNS))), paths.table("naive_demand_forecast"))
 
 
+def resend_stage(spark: SparkSession, paths: Paths) -> None:
+    """Merge re-sent receipts into the written sales table, in place.
+
+    Failing resends go to ``resend_quarantine`` with the rule they failed.
+    The merged rows are re-enriched and reliably checkpointed in the shared
+    folder before they replace the sales table, so the overwrite never reads
+    the files it replaces. Applying the same resends again changes nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    raw = read_resends(spark, paths.raw)
+    write_table(rs.quarantined(raw), paths.table("resend_quarantine"))
+    sales = read_table(spark, paths.table(SALES), "sales table")
+    base = sales if "ResentAt" in sales.columns else sales.withColumn(
+        "ResentAt", F.lit(None).cast("timestamp_ntz"))
+    merged = cleaning.enrich_sales(rs.upsert(base.select(*rs.MERGED_COLUMNS), raw))
+    write_table(merged.checkpoint(eager=True), paths.table(SALES))
+
+
+def apply_resends(spark: SparkSession, raw: str, out: str) -> DataFrame:
+    """Merge the resends in ``raw`` into the sales table of ``out``; returns
+    the merged sales table. Ingests first when no sales table exists yet."""
+    paths = Paths(raw, out)
+    if not fs.exists(spark, paths.table(SALES)):
+        ingest_stage(spark, paths)
+    resend_stage(spark, paths)
+    return read_table(spark, paths.table(SALES))
+
+
 # ------------------------------------------------------------------- chains
 def run_sales_history(spark: SparkSession, raw: str, out: str, resume: bool = True) -> DataFrame:
     """ingest -> item fact -> product reports; returns product_performance."""
