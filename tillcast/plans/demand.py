@@ -54,8 +54,7 @@ FROM daily WINDOW w AS (PARTITION BY Outlet ORDER BY Date)"""
 def with_daily(body: str, more: str = "") -> str:
     """``body`` with CTEs sales, daily (outlet-days) and daily_table (with features)."""
     extra = f",\n{more}" if more else ""
-    return sql.with_sales(f", daily AS ({_DAILY_SQL}),\ndaily_table AS ({_DAILY_TABLE_SQL}){extra}\n{body}"
-                          ).replace(")\n, daily AS", "),\ndaily AS", 1)
+    return sql.with_sales(f", daily AS ({_DAILY_SQL}),\ndaily_table AS ({_DAILY_TABLE_SQL}){extra}\n{body}")
 
 
 def daily_demand(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ SQL over views ``receipts`` / ``products``; the test-suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.operators import cleaning, sales_reports
 from tillcast.plans import sql
