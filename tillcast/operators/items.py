@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import percent
 from tillcast.functions.text import norm_key, split_items
-from tillcast.operators.catalog import (MAX_BROADCAST_CATALOG_ROWS, bounded_broadcast,
-                                        unique_lookup)
+from tillcast.operators.catalog import MAX_BROADCAST_CATALOG_ROWS, fits_broadcast, unique_lookup
 
 MATCHED = "MATCHED"
 
@@ -33,8 +32,11 @@ def explode_items(sales: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def match_items(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add MatchTier ('label' / 'name' / NULL) and ``product`` (struct of
     ProductId, ProductName, Variant, Category, Price, or NULL)."""
-    by_label = bounded_broadcast(unique_lookup(catalog, "label_key"), MAX_BROADCAST_CATALOG_ROWS)
-    by_name = bounded_broadcast(unique_lookup(catalog, "name_key"), MAX_BROADCAST_CATALOG_ROWS)
+    by_label = unique_lookup(catalog, "label_key")
+    by_name = unique_lookup(catalog, "name_key")
+    # both lookups hold at most one row per catalog row: one size check covers them
+    if fits_broadcast(catalog, MAX_BROADCAST_CATALOG_ROWS):
+        by_label, by_name = F.broadcast(by_label), F.broadcast(by_name)
     keyed = items.withColumn("_k", norm_key("TransactionItem"))
     joined = (keyed
               .join(by_label.select(F.col("key").alias("_lk"), F.col("product").alias("_lp")),
