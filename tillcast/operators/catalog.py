@@ -62,9 +62,3 @@ def lookup_stats(catalog: DataFrame) -> DataFrame:
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows;
-    beyond that the planner keeps a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
