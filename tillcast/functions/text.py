@@ -35,7 +35,11 @@ def norm_key(c: Column | str) -> Column:
     no space just inside or outside a parenthesis."""
     s = strip_space(F.lower(F.coalesce(_col(c), F.lit(""))))
     s = F.regexp_replace(s, WHITE_SPACE_CLASS + "+", " ")
-    return F.regexp_replace(s, r" ?([()]) ?", "$1")
+    # runs are single spaces now, so plain replacements remove the space on
+    # either side of a parenthesis (cheaper than a second regex)
+    for old, new in (("( ", "("), (" (", "("), (" )", ")"), (") ", ")")):
+        s = F.replace(s, F.lit(old), F.lit(new))
+    return s
 
 
 def product_label(name: Column | str, variant: Column | str) -> Column:

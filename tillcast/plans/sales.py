@@ -9,15 +9,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
+
 from tillcast.operators import cleaning, sales_reports
 from tillcast.plans import sql
-from tillcast.sources.readers import read_products, read_receipts
+from tillcast.session import CHECKPOINT_CONF
+from tillcast.sources import fs
+from tillcast.sources.readers import read_products, read_receipts, read_table, table_path
+from tillcast.sources.sinks import write_table
 
 VALUE_COUNT_COLUMNS = ["Outlet", "PaymentMethod", "TimePeriod", "LoyaltyCustomer"]
 
 
 def cleaned_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_sales(read_receipts(spark, folder))
+    """The typed, cleaned sales rows of the receipt export in ``folder``.
+
+    Cleaning is the costliest row-wise step, and many queries start from it,
+    so its result is written once per input snapshot (keyed by the export's
+    file fingerprint) into the shared checkpoint folder; later queries read
+    that typed table, with filter and column pushdown. Without a checkpoint
+    folder the rows are cleaned on the fly.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        return cleaning.clean_sales(read_receipts(spark, folder))
+    snap = fs.fingerprint(spark, [table_path(folder, "receipts")])
+    digest = hashlib.sha1(f"{folder}|{snap}".encode()).hexdigest()[:20]
+    path = f"{root.rstrip('/')}/tillcast/cleaned_sales/{digest}"
+    marker = f"{path}/_CLEANED"
+    if fs.read_text(spark, marker) != snap:
+        write_table(cleaning.clean_sales(read_receipts(spark, folder)), path)
+        fs.write_text(spark, marker, snap)
+    return read_table(spark, path)
 
 
 def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
