@@ -67,19 +67,27 @@ class ContextTree:
             for byte, n in counts.items():
                 self.bits[context + bytes([byte])] = log2(total / n)
 
-    def cost(self, text: bytes) -> float:
-        """Bits for all of ``text`` but its first byte."""
-        bits, escape, total = self.bits.get, self.escape.get, 0.0
-        for end in range(2, len(text) + 1):
-            for start in range(max(0, end - 1 - ORDER), end):
-                found = bits(text[start:end])
-                if found is not None:
-                    total += found
-                    break
-                total += escape(text[start:end - 1], 0.0)
-            else:
-                total += 8.0
-        return total
+    def cost(self, window: bytes) -> float:
+        """Bits for the last byte of ``window`` after the bytes before it."""
+        total = 0.0
+        for start in range(len(window)):
+            found = self.bits.get(window[start:])
+            if found is not None:
+                return total + found
+            total += self.escape.get(window[start:-1], 0.0)
+        return total + 8.0
+
+
+class _WindowCosts(dict):
+    """Maps a byte with its context to its cost in every language."""
+
+    def __init__(self, trees: list[ContextTree]):
+        super().__init__()
+        self.trees = trees
+
+    def __missing__(self, window: bytes) -> tuple[float, ...]:
+        costs = self[window] = tuple(tree.cost(window) for tree in self.trees)
+        return costs
 
 
 class LanguageScorer(dict):
@@ -92,22 +100,24 @@ class LanguageScorer(dict):
         super().__init__()
         words = json.loads(learned)
         self.languages = list(words)
-        self.trees = [ContextTree(words[lang]) for lang in self.languages]
+        self.windows = _WindowCosts([ContextTree(words[lang]) for lang in self.languages])
         self.remember = remember
-        self.costs = np.empty((1024, len(self.trees) + 1))
+        self.costs = np.empty((1024, len(self.languages) + 1))
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
         if row == len(self.costs):
             self.costs = np.concatenate([self.costs, np.empty_like(self.costs)])
         text = f" {word} ".encode("utf-8", "surrogatepass")
-        self.costs[row] = [*(tree.cost(text) for tree in self.trees), sum(map(str.isalpha, word))]
+        costs = [self.windows[text[max(0, end - 1 - ORDER):end]] for end in range(2, len(text) + 1)]
+        self.costs[row] = [*map(sum, zip(*costs)), sum(map(str.isalpha, word))]
         return row
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without letters."""
-        if len(self) > self.remember:
+        if len(self) > self.remember or len(self.windows) > self.remember:
             self.clear()
+            self.windows.clear()
         rows = list(map(self.__getitem__, _WORD.findall(text.lower())))
         *bits, letters = self.costs[rows].sum(axis=0) if rows else [0.0]
         if not letters or not bits:
