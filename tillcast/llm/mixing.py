@@ -56,7 +56,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = 3, seed
     added = ["size", "source_size", "target", "copies"]
     drawn = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = written(docs.select("source", word_count(F.col("text")).alias("size"), drawn.alias("_drawn")), "mix-sizes")
-    rules = _sampling_rules(rows, source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most))
+    targets = written(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "mix-targets")
+    rules = written(_sampling_rules(rows, targets), "mix-rules")
     kept = [c for c in docs.columns if c not in added]
     joined = docs.select(*kept, word_count(F.col("text")).alias("size"), drawn.alias("_drawn")).alias("d").join(
         rules.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
