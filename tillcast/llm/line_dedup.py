@@ -8,6 +8,7 @@ occurrence of each linked group stays.
 
 from __future__ import annotations
 
+import string
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,21 +22,26 @@ MIN_WORDS = 5
 MAX_BITS = 3
 SIMILARITY = 0.8
 BITS = 63
+#: So many line numbers (24 bytes each) are sent to all tasks; more are joined by shuffling.
+BROADCAST_LINES = 1_000_000
 #: Three counters of 21 bits share a number, so one sum counts three bits of all hashes.
 _COUNTERS = 1 | 1 << 21 | 1 << 42
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 0), ``words`` and their hash ``key`` of every comparable line."""
-    plain = F.trim(F.regexp_replace(F.lower("text_line"), r"[^\p{L}\p{N}]+", " "))
+    plain = F.translate(F.lower("text_line"), "\t\r" + string.punctuation, "  ")
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text_line"))
-            .select("doc_id", "line", F.split(plain, " ").alias("words"))
+            .select("doc_id", "line", F.array_remove(F.split(plain, " "), "").alias("words"))
             .where(F.size("words") >= MIN_WORDS).withColumn("key", F.xxhash64("words")))
 
 
 def _simhashes(lines: DataFrame) -> DataFrame:
-    """One row per line: ``doc_id``, ``line``, ``key`` and ``print``, the SimHash of its words."""
-    hashes = lines.select("doc_id", "line", "key", F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
+    """One row per line: ``doc_id``, ``line``, ``key`` and ``print``, the SimHash of its different words.
+
+    Were repeats counted, one frequent word would make unlike lines look alike.
+    """
+    hashes = lines.select("doc_id", "line", "key", F.explode(F.array_distinct("words")).alias("word")).withColumn("hash", F.xxhash64("word"))
     sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_COUNTERS))).alias(f"sum{i}") for i in range(21)]
     counted = hashes.groupBy("doc_id", "line", "key").agg(F.count("*").alias("n"), *sums)
     bits = [F.when(2 * F.shiftrightunsigned(f"sum{b % 21}", b // 21 * 21).bitwiseAND(F.lit((1 << 21) - 1)) > F.col("n"), F.lit(1 << b)).otherwise(F.lit(0))
@@ -44,21 +50,24 @@ def _simhashes(lines: DataFrame) -> DataFrame:
 
 
 def _placed(prints: DataFrame) -> DataFrame:
-    """``key`` and ``print`` at every two-block ``block`` that another line shares."""
+    """``key``, ``print`` and two-block ``block`` wherever a close line shares the block."""
     edges = [BITS * i // (MAX_BITS + 2) for i in range(MAX_BITS + 3)]
     blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
     masks = F.lit([a | b for a, b in combinations(blocks, 2)])
     placed = (prints.select("key", "print", F.posexplode(masks).alias("of", "mask"))
               .select("key", "print", F.xxhash64("of", F.col("print").bitwiseAND(F.col("mask"))).alias("block")))
-    shared = placed.groupBy("block").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x <> y").select("block")
-    return placed.join(shared, "block", "left_semi")
+    # a semi join stops at the first close line, however many there are
+    return placed.alias("a").join(placed.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.key") != F.col("b.key")) & _close("a.print", "b.print"), "left_semi")
+
+
+def _close(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
 
 
 def _similar(left: DataFrame, right: DataFrame, texts: DataFrame, also: Column | bool = True) -> DataFrame:
     """Links ``a``, ``b`` between lines of one block whose words are nearly the same."""
     ends = [side.select("block", *[F.col(c).alias(f"{c}_{end}") for c in side.columns if c != "block"]) for side, end in ((left, "a"), (right, "b"))]
-    close = F.bit_count(F.col("print_a").bitwiseXOR(F.col("print_b"))) <= MAX_BITS
-    pairs = ends[0].join(ends[1], "block").where(close & (F.col("key_a") != F.col("key_b")) & also)
+    pairs = ends[0].join(ends[1], "block").where(_close("print_a", "print_b") & (F.col("key_a") != F.col("key_b")) & also)
     most = F.floor((1 - SIMILARITY) * F.greatest(F.length("text_a"), F.length("text_b"))).cast("int")
     return (pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
             .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
@@ -96,12 +105,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     empty texts have nothing to compare. Rows that share a doc_id are taken as
     one document.
     """
-    lines = _lines(docs)
-    marked = written(_simhashes(lines), "line-prints")
+    marked = written(_simhashes(_lines(docs)), "line-prints")
     distinct = written(marked.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max("print").alias("print")), "distinct-lines")
     placed = written(_placed(distinct), "line-blocks")
-    wanted = placed.select("key").distinct().join(distinct, "key").select("key", "first.doc_id", "first.line")
-    texts = written(lines.join(wanted, ["key", "doc_id", "line"], "left_semi").select("key", _as_characters(F.col("words")).alias("text"))
+    wanted = written(placed.select("key").distinct().join(distinct, "key").select("key", "first.doc_id", "first.line"), "close-lines")
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    in_docs = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = written(_lines(in_docs).join(wanted, ["key", "doc_id", "line"], "left_semi").select("key", _as_characters(F.col("words")).alias("text"))
                     .dropDuplicates(["key"]), "line-texts")
     grouped = (distinct.select("key", "first").join(_similar_groups(placed, texts).withColumnRenamed("node", "key"), "key", "left")
                .withColumn("group", F.coalesce("group", "key")))

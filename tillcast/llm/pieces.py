@@ -27,7 +27,7 @@ class PieceEncoder:
     ``remember`` bounds the memory, never the result: a full table is emptied.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 700_000):
+    def __init__(self, tokenizer_json: str, remember: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
