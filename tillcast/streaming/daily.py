@@ -1,27 +1,26 @@
 """Daily demand kept current while receipts stream in.
 
-Each micro-batch is cleaned and reduced to receipt-level partial sums per
-(Date, Outlet, ReceiptNumber), written under ``partials/batch_id=N/Month=m``
-with every file sorted by Date (overwrite: replay-safe). The outlet-days the
-batch touched, late days included, are then recomputed from all partials of
-those dates (month partitions pruned by directory, days by parquet row-group
-statistics). The daily table is partitioned by month: each touched month is
-rewritten (dynamic partition overwrite) from its untouched rows plus the
-recomputed days; a month holds one row per outlet-day, so this stays small. A receipt number seen in several batches is counted once
-because distinct receipts are counted over all partials of the day.
+Each micro-batch is cleaned and reduced to partial sums per (Date, Outlet,
+ReceiptNumber), written under ``partials/batch_id=N/Month=m`` (overwrite:
+replay-safe). Every month the batch touches, by late receipts too, is then
+rebuilt from all its partials and replaces that month of the daily table. The
+table itself is never read, so a stop while a month is replaced loses nothing:
+the replayed batch rebuilds it. A receipt number seen in several batches counts
+once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import clean_sales
 from tillcast.session import ensure_checkpoint_dir
-from tillcast.sources import fs
 from tillcast.streaming.ingest import receipt_stream
 
+#: Tasks that share the receipts of one month.
+MONTH_SLICES = 32
+
 PARTIAL_SCHEMA = ("Date date, Outlet string, ReceiptNumber string, rows long, ItemsSold long, "
                   "Revenue decimal(28,2), NetRevenue decimal(28,2), Tax decimal(28,2), "
                   "batch_id long, Month string")
@@ -48,35 +47,18 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def update_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Store the batch's partial sums and rebuild the months it touches."""
     spark = batch.sparkSession
-    part = receipt_partials(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # one file per touched month, sorted by day for row-group pruning
-        (part.withColumn("Month", F.date_format("Date", "yyyy-MM")).repartition("Month")
-         .sortWithinPartitions("Date").write.mode("overwrite").partitionBy("Month")
-         .parquet(f"{out}/partials/batch_id={batch_id}"))
-        # the dates a batch touches are bounded by the calendar (a few
-        # hundred at most), so they are listed to prune the partials scan
-        touched = [r["Date"] for r in part.select("Date").distinct().collect()]
-        if not touched:
-            return
-        months = sorted({d.strftime("%Y-%m") for d in touched})
-        everything = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{out}/partials")
-        affected = everything.where(F.col("Month").isin(months) & F.col("Date").isin(touched))
-        fresh = daily_from_partials(affected)
-        daily_path = f"{out}/daily"
-        if fs.exists(spark, daily_path):
-            kept = (current_daily(spark, out).where(F.col("Month").isin(months))
-                    .join(fresh.select("Date", "Outlet"), ["Date", "Outlet"], "left_anti"))
-            fresh = kept.select(*DAILY_COLUMNS).unionByName(fresh)
-        # cut the lineage to the table being rewritten (reliable checkpoint
-        # in the shared folder); the rows are the touched months only
-        merged = (fresh.withColumn("Month", F.date_format("Date", "yyyy-MM"))
-                  .repartition("Month").checkpoint(eager=True))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("Month").parquet(daily_path))
-    finally:
-        part.unpersist()
+    slice_ = F.pmod(F.xxhash64("ReceiptNumber"), F.lit(MONTH_SLICES))
+    (receipt_partials(batch).withColumn("Month", F.date_format("Date", "yyyy-MM")).repartition("Month", slice_)
+     .write.mode("overwrite").partitionBy("Month").parquet(f"{out}/partials/batch_id={batch_id}"))
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{out}/partials")
+    # months are bounded by the calendar
+    months = [r["Month"] for r in partials.where(F.col("batch_id") == batch_id).select("Month").distinct().collect()]
+    if months:
+        (daily_from_partials(partials.where(F.col("Month").isin(months)))
+         .withColumn("Month", F.date_format("Date", "yyyy-MM")).repartition("Month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Month").parquet(f"{out}/daily"))
 
 
 def start_daily(spark: SparkSession, landing: str, out: str, pattern: str = "receipts*.parquet",

@@ -20,10 +20,12 @@ from tillcast.sources.schemas import RAW_RECEIPTS, SALES, SALES_COLUMNS
 
 def receipt_stream(spark: SparkSession, landing: str, pattern: str = "receipts*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_RECEIPTS).option("pathGlobFilter", pattern)
+    """Exports in ``landing`` whose name fits ``pattern``: single files or
+    folders of part files."""
+    reader = spark.readStream.schema(RAW_RECEIPTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing.rstrip('/')}/{pattern}")
 
 
 def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
