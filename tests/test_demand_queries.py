@@ -1,11 +1,11 @@
 import pytest
 
 from tests.oracle import assert_same
-from tillcast.plans import demand
+from tillcast.plans import jobs, demand
 
 CASES = [
     (demand.daily_demand, demand.DAILY_DEMAND_SQL),
-    (demand.daily_demand_build, demand.DAILY_DEMAND_BUILD_SQL),
+    (jobs.daily_demand_build, demand.DAILY_DEMAND_BUILD_SQL),
     (demand.daily_calendar_features, demand.DAILY_CALENDAR_FEATURES_SQL),
     (demand.demand_lag_features, demand.DEMAND_LAG_FEATURES_SQL),
     (demand.demand_rolling_features, demand.DEMAND_ROLLING_FEATURES_SQL),

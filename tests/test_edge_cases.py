@@ -261,34 +261,20 @@ def test_signal_order(spark):
     assert ins.outlet_insights(levels).first()["OperationalSignal"] == ins.ELEVATED
 
 
-# An example 14-day forecast for three outlets and the insight figures it must
-# give: totals, shares, the single high-demand day and the signal of each outlet.
-EXAMPLE_FORECAST = {
-    "SHOP001": [94, 105, 105, 96, 104, 103, 97, 103, 99, 107, 99, 99, 106, 103],
-    "SHOP002": [35, 30, 35, 31, 40, 34, 36, 34, 34, 33, 35, 34, 32, 36],
-    "SHOP003": [65, 63, 65, 65, 64, 57, 61, 61, 61, 60, 54, 56, 55, 55],
-}
-
-
-def test_example_forecast_insights(spark):
-    rows = [(dt.date(2025, 10, 1) + dt.timedelta(days=i), o, v)
-            for o, vs in EXAMPLE_FORECAST.items() for i, v in enumerate(vs)]
+def test_forecast_insights_by_hand(spark):
+    # north: 80 orders a day and one day of 120; south: 20 a day. 1160 + 280 = 1440 orders
+    rows = [(dt.date(2030, 3, day), "north", 120 if day == 4 else 80) for day in range(1, 15)]
+    rows += [(dt.date(2030, 3, day), "south", 20) for day in range(1, 15)]
     fcast = spark.createDataFrame(rows, "Date date, Outlet string, ForecastOrders int")
     levels = fc.demand_levels(fcast)
-    high = [(r["Date"], r["Outlet"], r["DemandIndex"]) for r in
-            levels.where("DemandLevel <> 'Normal'").collect()]
-    assert len(high) == 1 and high[0][:2] == (dt.date(2025, 10, 5), "SHOP002")
-    assert high[0][2] == pytest.approx(116.9102, abs=1e-4)
+    high = levels.where("DemandLevel <> 'Normal'").collect()
+    assert [(r["Date"].day, r["Outlet"], r["DemandLevel"]) for r in high] == [(4, "north", "High")]
+    assert high[0]["DemandIndex"] == pytest.approx(120 * 14 / 1160 * 100)
     out = {r["Outlet"]: r for r in ins.outlet_insights(levels).collect()}
-    assert [out[o]["ForecastOrders"] for o in sorted(out)] == [1420, 479, 842]
-    assert out["SHOP001"]["ForecastSharePercent"] == pytest.approx(51.8059, abs=1e-4)
-    assert out["SHOP002"]["ForecastSharePercent"] == pytest.approx(17.4754, abs=1e-4)
-    assert out["SHOP001"]["OperationalSignal"] == ins.STRONG
-    assert out["SHOP002"]["OperationalSignal"] == ins.AVOID_OVERSTAFF
-    assert out["SHOP003"]["OperationalSignal"] == ins.NORMAL_OPS
-    overview = ins.forecast_overview(fcast).first()
-    assert overview["TotalForecastOrders"] == 2741
-    assert overview["AverageDailyForecast"] == pytest.approx(195.79, abs=0.01)
+    assert out["north"]["ForecastSharePercent"] == pytest.approx(1160 / 14.4)
+    assert out["north"]["OperationalSignal"] == ins.STRONG
+    assert out["south"]["OperationalSignal"] == ins.AVOID_OVERSTAFF
+    assert ins.forecast_overview(fcast).first()["TotalForecastOrders"] == 1440
 
 
 def test_baseline_without_pairs_fails(spark):

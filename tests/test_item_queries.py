@@ -1,7 +1,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from tillcast.plans import items
+from tillcast.plans import jobs, items
 
 CASES = [
     (items.catalog_labels, items.CATALOG_LABELS_SQL),
@@ -9,7 +9,7 @@ CASES = [
     (items.item_explode, items.ITEM_EXPLODE_SQL),
     (items.item_match, items.ITEM_MATCH_SQL),
     (items.match_tier_counts, items.MATCH_TIER_COUNTS_SQL),
-    (items.item_sales_build, items.ITEM_SALES_BUILD_SQL),
+    (jobs.item_sales_build, items.ITEM_SALES_BUILD_SQL),
     (items.unmatched_items, items.UNMATCHED_ITEMS_SQL),
     (items.item_count_mismatches, items.ITEM_COUNT_MISMATCHES_SQL),
     (items.revenue_reconciliation, items.REVENUE_RECONCILIATION_SQL),

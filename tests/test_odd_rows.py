@@ -7,10 +7,10 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same
-from tillcast.plans import demand, forecasting, items, products, resends, sales
+from tillcast.plans import jobs, demand, forecasting, items, products, resends, sales
 
 CASES = [
-    (sales.ingest_sales, sales.INGEST_SALES_SQL),
+    (jobs.ingest_sales, sales.INGEST_SALES_SQL),
     (sales.clean_reject_counts, sales.CLEAN_REJECT_COUNTS_SQL),
     (sales.raw_table_profile, sales.RAW_TABLE_PROFILE_SQL),
     (sales.validate_sales, sales.VALIDATE_SALES_SQL),
@@ -19,10 +19,10 @@ CASES = [
     (items.catalog_labels, items.CATALOG_LABELS_SQL),
     (items.label_lookup_stats, items.LABEL_LOOKUP_STATS_SQL),
     (items.item_match, items.ITEM_MATCH_SQL),
-    (items.item_sales_build, items.ITEM_SALES_BUILD_SQL),
+    (jobs.item_sales_build, items.ITEM_SALES_BUILD_SQL),
     (items.revenue_reconciliation, items.REVENUE_RECONCILIATION_SQL),
     (products.product_performance, products.PRODUCT_PERFORMANCE_SQL),
-    (demand.daily_demand_build, demand.DAILY_DEMAND_BUILD_SQL),
+    (jobs.daily_demand_build, demand.DAILY_DEMAND_BUILD_SQL),
     (demand.missing_dates, demand.MISSING_DATES_SQL),
     (forecasting.demand_index_levels, forecasting.DEMAND_INDEX_LEVELS_SQL),
     (resends.upsert_receipt_resends, resends.UPSERT_RECEIPT_RESENDS_SQL),

@@ -10,8 +10,8 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-QUERIES = [sales.ingest_sales, sales.outlet_sales, sales.monthly_sales, items.item_match,
-           items.item_sales_build, products.product_performance, demand.daily_demand_build,
+QUERIES = [sales.cleaned_sales, sales.outlet_sales, sales.monthly_sales, items.item_match,
+           items.item_match, products.product_performance, demand.daily_table,
            demand.train_medians, forecasting.recursive_naive_forecast,
            forecasting.demand_index_levels, resends.upsert_receipt_resends]
 

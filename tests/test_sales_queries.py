@@ -1,10 +1,10 @@
 import pytest
 
 from tests.oracle import assert_same
-from tillcast.plans import sales
+from tillcast.plans import jobs, sales
 
 CASES = [
-    (sales.ingest_sales, sales.INGEST_SALES_SQL),
+    (jobs.ingest_sales, sales.INGEST_SALES_SQL),
     (sales.clean_reject_counts, sales.CLEAN_REJECT_COUNTS_SQL),
     (sales.sales_time_features, sales.SALES_TIME_FEATURES_SQL),
     (sales.sales_business_metrics, sales.SALES_BUSINESS_METRICS_SQL),

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import parse_decimal
 from tillcast.functions.text import clean_text, norm_key, product_label
 
-# The catalog is broadcast to every task that matches items. It is a fixed
-# list of products; this bound is checked before broadcasting.
-MAX_BROADCAST_CATALOG_ROWS = 200_000
 
 CATALOG_ATTRIBUTES = ["ProductId", "ProductName", "Variant", "Category", "Price"]
 
@@ -57,8 +54,3 @@ def lookup_stats(catalog: DataFrame) -> DataFrame:
             F.count_if(F.col("rows") == 1).alias("usable_keys"),
         ).withColumn("ambiguous_keys", F.col("total_keys") - F.col("usable_keys"))
     return tier("label", "label_key").unionByName(tier("name", "name_key"))
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows

@@ -21,6 +21,9 @@ DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Cleaning rules, in the order they are applied.
 REJECT_RULES = ["bad_datetime", "missing_number", "bad_value"]
 
+#: Part of the key of every stored table: raise it when cleaning, matching or training rules change.
+RULES_VERSION = 2
+
 
 def datetime_is_valid(date: Column, time: Column, fmt: str = DATETIME_FORMAT) -> Column:
     """True when Date and Time joined by one space read strictly as ``fmt``.

@@ -102,9 +102,32 @@ def missing_dates(daily: DataFrame) -> DataFrame:
                                                                "observed_days")
 
 
-def approx_daily_orders(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_orders(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per (Date, Outlet): exact revenue and HyperLogLog++ distinct orders."""
     return (sales.where(F.col("Outlet").isNotNull())
             .groupBy(F.to_date("DateTime").alias("Date"), "Outlet")
             .agg(F.approx_count_distinct("ReceiptNumber", rsd).alias("ApproxOrders"),
                  F.coalesce(F.sum("TotalAmount"), F.lit(0)).cast("double").alias("Revenue")))
+
+
+def densified(daily: DataFrame) -> DataFrame:
+    """Daily demand with a zero row for every day without sales, from each
+    outlet's first day to the last day of all, so that lags and rolling means
+    count calendar days."""
+    last = daily.agg(F.max("Date").alias("last"))
+    days = (daily.groupBy("Outlet").agg(F.min("Date").alias("first")).crossJoin(F.broadcast(last))
+            .select("Outlet", F.explode(F.sequence("first", "last")).alias("Date")))
+    filled = days.join(daily, ["Outlet", "Date"], "left").na.fill(0, DAILY_COLUMNS[2:])
+    return add_rolling(add_lags(filled)).select(*DAILY_COLUMNS, *lag_columns(), *rolling_columns())
+
+
+def weekday_profile(daily: DataFrame) -> DataFrame:
+    """Mean orders and revenue of each outlet on each weekday, over the days it
+    sold; a weekday without sales keeps its row, with NULL means."""
+    day = F.weekday("Date").alias("DayOrder")
+    observed = daily.groupBy("Outlet", day).agg(F.count("*").alias("Days"), F.avg("Orders").alias("AverageOrders"),
+                                                F.avg("Revenue").alias("AverageRevenue"))
+    names = F.array(*map(F.lit, ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]))
+    week = daily.select("Outlet").distinct().select("Outlet", F.posexplode(names).alias("DayOrder", "DayName"))
+    return (week.join(observed, ["Outlet", "DayOrder"], "left")
+            .select("Outlet", "DayOrder", "DayName", F.coalesce("Days", F.lit(0)).cast("bigint").alias("Days"), "AverageOrders", "AverageRevenue"))

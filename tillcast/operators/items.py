@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import percent
 from tillcast.functions.text import norm_key, split_items
-from tillcast.operators.catalog import MAX_BROADCAST_CATALOG_ROWS, fits_broadcast, unique_lookup
+from tillcast.operators.catalog import unique_lookup
 
 MATCHED = "MATCHED"
 
@@ -34,9 +34,6 @@ def match_items(items: DataFrame, catalog: DataFrame) -> DataFrame:
     ProductId, ProductName, Variant, Category, Price, or NULL)."""
     by_label = unique_lookup(catalog, "label_key")
     by_name = unique_lookup(catalog, "name_key")
-    # both lookups hold at most one row per catalog row: one size check covers them
-    if fits_broadcast(catalog, MAX_BROADCAST_CATALOG_ROWS):
-        by_label, by_name = F.broadcast(by_label), F.broadcast(by_name)
     keyed = items.withColumn("_k", norm_key("TransactionItem"))
     joined = (keyed
               .join(by_label.select(F.col("key").alias("_lk"), F.col("product").alias("_lp")),
@@ -109,7 +106,9 @@ def unmatched_items(parsed: DataFrame) -> DataFrame:
 
 def item_count_mismatches(enriched_or_sales: DataFrame) -> DataFrame:
     """Receipt rows whose keyed TotalItem differs from the number of listed items."""
-    counted = enriched_or_sales.withColumn("ParsedItemCount", F.size(split_items("Items")).cast("int"))
+    counted = enriched_or_sales
+    if "ParsedItemCount" not in counted.columns:
+        counted = counted.withColumn("ParsedItemCount", F.size(split_items("Items")).cast("int"))
     return counted.where(F.col("ParsedItemCount") != F.col("TotalItem")).select(
         "ReceiptNumber", F.col("Items").alias("TransactionItems"), "TotalItem", "ParsedItemCount")
 

@@ -122,11 +122,13 @@ def top10_concentration(products: DataFrame, n: int = 10) -> DataFrame:
 def price_units_correlation(products: DataFrame) -> DataFrame:
     """Pearson correlation of AveragePrice and UnitsSold over products."""
     priced = products.where(F.col("AveragePrice").isNotNull())
+    units = F.col("UnitsSold").cast("double")
     out = priced.agg(F.count(F.lit(1)).alias("products"),
-                     F.corr("AveragePrice", F.col("UnitsSold").cast("double")).alias("_c"))
-    # NaN (zero variance) is reported as NULL, as is a single product
-    return out.select("products", F.when(F.col("products") >= 2, F.nanvl(
-        F.col("_c"), F.lit(None).cast("double"))).alias("correlation"))
+                     F.covar_pop("AveragePrice", units).alias("together"),
+                     (F.stddev_pop("AveragePrice") * F.stddev_pop(units)).alias("apart"))
+    # no variance in either column gives NULL, as does a single product
+    return out.select("products", F.when(F.col("products") >= 2, F.try_divide(
+        "together", F.nullif("apart", F.lit(0.0)))).alias("correlation"))
 
 
 def top_by(products: DataFrame, measure: str, n: int = 10) -> DataFrame:

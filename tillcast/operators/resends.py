@@ -70,12 +70,19 @@ def _with_identity(sales: DataFrame) -> DataFrame:
     return sales.select(*MERGED_COLUMNS).withColumn("SaleDate", F.to_date("DateTime"))
 
 
+def _by_identity(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the receipt's identity; NULL receipt numbers are equal."""
+    own = {c: f"_i_{c}" for c in IDENTITY}
+    same = [F.col(c).eqNullSafe(F.col(i)) for c, i in own.items()]
+    return left.join(right.withColumnsRenamed(own), same, how).drop(*own.values())
+
+
 def upsert(sales: DataFrame, raw_resends: DataFrame) -> DataFrame:
     """Sales rows without a winning resend, unchanged, plus one row per winner.
 
     Re-applying the same resends to the result gives the same table."""
     win = winners(raw_resends)
-    kept = _with_identity(sales).join(win.select(*IDENTITY), IDENTITY, "left_anti")
+    kept = _by_identity(_with_identity(sales), win.select(*IDENTITY), "left_anti")
     return kept.select(*MERGED_COLUMNS).unionByName(win.select(*MERGED_COLUMNS))
 
 
@@ -83,7 +90,7 @@ def changes(sales: DataFrame, raw_resends: DataFrame) -> DataFrame:
     """Per winning resend: insert / same / update and old vs new TotalAmount."""
     win = winners(raw_resends)
     w = win.select(*IDENTITY, *[F.col(c).alias(f"_w_{c}") for c in COMPARED])
-    old = _with_identity(sales).join(w, IDENTITY, "inner")
+    old = _by_identity(_with_identity(sales), w, "inner")
     differs = None
     for c in COMPARED:
         d = ~F.col(c).eqNullSafe(F.col(f"_w_{c}"))
@@ -92,7 +99,7 @@ def changes(sales: DataFrame, raw_resends: DataFrame) -> DataFrame:
         F.sum("TotalAmount").alias("old_total_amount"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(differs).alias("_diff"))
-    out = win.join(per_identity, IDENTITY, "left")
+    out = _by_identity(win, per_identity, "left")
     change = (F.when(F.col("_rows").isNull(), F.lit("insert"))
               .when(F.col("_diff") == 0, F.lit("same")).otherwise(F.lit("update")))
     return out.select("Outlet", "ReceiptNumber", "SaleDate", "ResentAt",

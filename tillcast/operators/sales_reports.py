@@ -164,3 +164,27 @@ def dash_breakdowns(enriched: DataFrame) -> DataFrame:
         "dimension", "value", F.lit(None).cast("double").alias("Revenue"),
         F.lit(None).cast("bigint").alias("ReceiptRows"))
     return grouped.select("dimension", "value", "Revenue", "ReceiptRows").unionByName(absent)
+
+
+def payment_method_normalised(sales: DataFrame) -> DataFrame:
+    """Payment sales with ``cash`` and ``Cash `` counted together.
+
+    Methods are compared in lower case without surrounding white space; those
+    that only say that nothing was entered are left out.
+    """
+    method = F.regexp_replace(F.lower("PaymentMethod"), r"(?U)^\s+|\s+$", "")
+    return payment_sales(sales.withColumn("PaymentMethod", method)
+                         .where(~F.col("PaymentMethod").isin("", "nan", "none", "na", "null")))
+
+
+def like_for_like_sales(sales: DataFrame) -> DataFrame:
+    """Monthly revenue against the same month a year earlier, over the outlets
+    that traded in both, so that new outlets do not pass for growth."""
+    monthly = (sales.where(F.col("Outlet").isNotNull())
+               .groupBy("Outlet", F.year("DateTime").alias("Year"), F.month("DateTime").alias("Month"))
+               .agg(F.coalesce(F.sum("TotalAmount"), F.lit(0)).alias("Revenue")))
+    earlier = monthly.select("Outlet", (F.col("Year") + 1).alias("Year"), "Month", F.col("Revenue").alias("Earlier"))
+    growth = monthly.join(earlier, ["Outlet", "Year", "Month"]).groupBy("Year", "Month").agg(
+        F.count("*").alias("ComparableOutlets"), F.sum("Revenue").cast("double").alias("Revenue"),
+        F.sum("Earlier").cast("double").alias("PreviousYearRevenue"))
+    return growth.withColumn("GrowthPercent", percent(F.col("Revenue") - F.col("PreviousYearRevenue"), F.col("PreviousYearRevenue")))

@@ -65,11 +65,6 @@ def daily_demand(spark: SparkSession, folder: str) -> DataFrame:
 DAILY_DEMAND_SQL = with_daily("SELECT * FROM daily")
 
 
-def daily_demand_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily demand table with calendar, lag and rolling-mean columns."""
-    return daily_table(spark, folder)
-
-
 DAILY_DEMAND_BUILD_SQL = with_daily("SELECT * FROM daily_table")
 
 
@@ -212,3 +207,13 @@ NAIVE_OUTLET_METRICS_SQL = with_daily(
 def approx_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct orders and exact revenue per outlet-day."""
     return dm.approx_daily_orders(cleaned_sales(spark, folder))
+
+
+def daily_demand_densified(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily demand on every calendar day, with lags and rolling means."""
+    return dm.densified(daily_demand(spark, folder))
+
+
+def outlet_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The staffing view: what each outlet sells on each weekday."""
+    return dm.weekday_profile(daily_demand(spark, folder))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import catalog as cat
 from tillcast.operators import items as it
 from tillcast.plans import sql
-from tillcast.plans.sales import cleaned_sales
+from tillcast.plans.sales import cleaned_sales, stored_table
 from tillcast.sources.readers import read_products
 
 
@@ -21,7 +21,9 @@ def parsed_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return it.item_fact(parsed_items(spark, folder))
+    """The item fact, which all product reports read."""
+    return stored_table(spark, folder, "item_fact", ["receipts", "products"],
+                        lambda: it.item_fact(parsed_items(spark, folder)))
 
 
 # ----------------------------------------------------------------- catalog
@@ -86,11 +88,6 @@ LEFT JOIN (SELECT coalesce(MatchTier, 'unmatched') AS tier, count(*) AS item_row
            FROM matched GROUP BY 1) g USING (tier)""")
 
 
-def item_sales_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The matched item fact with allocated revenue."""
-    return item_sales(spark, folder)
-
-
 ITEM_SALES_BUILD_SQL = sql.with_items(f"SELECT {', '.join(it.ITEM_FACT_COLUMNS)} FROM items")
 
 

@@ -13,6 +13,7 @@ and return the job's headline table.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,11 +31,12 @@ from tillcast.operators import resends as rs
 from tillcast.operators import sales_reports as sr
 from tillcast.operators.catalog import prepare_catalog
 from tillcast.plans import forecasting, products, training
-from tillcast.session import new_run_dir
+from tillcast.plans.sales import cleaned_sales
+from tillcast.session import checkpoint_root, ensure_checkpoint_dir, new_run_dir
 from tillcast.sources import fs
-from tillcast.session import ensure_checkpoint_dir
 from tillcast.sources.readers import (read_products, read_receipts, read_resends, read_table,
                                       table_path)
+from tillcast.sources.schemas import SALES_COLUMNS
 from tillcast.sources.sinks import write_report_csv, write_table, write_text_report
 
 # Output table names inside a job's output folder.
@@ -47,6 +49,13 @@ RECONCILIATION = "revenue_reconciliation"
 PRODUCT_REPORTS = ["product_performance", "category_performance", "outlet_category_performance",
                    "monthly_category_performance", "product_outlet_performance",
                    "product_monthly_performance"]
+#: Sort keys of the product reports; a minus sorts downwards.
+_ORDER = {"product_performance": ["-UnitsSold"], "category_performance": ["-AllocatedRevenue"],
+          "outlet_category_performance": ["Outlet", "-AllocatedRevenue"],
+          "monthly_category_performance": ["Year", "Month", "-AllocatedRevenue"],
+          "product_outlet_performance": ["-AllocatedRevenue"],
+          "product_monthly_performance": ["Year", "Month", "-AllocatedRevenue"]}
+LARGE_REPORTS = {"product_outlet_performance", "product_monthly_performance"}
 EDA_REPORTS = ["executive_kpis", "outlet_sales", "monthly_sales", "weekday_sales", "hourly_sales",
                "time_period_sales", "payment_sales", "loyalty_sales"]
 DAILY = "daily_demand_forecasting"
@@ -71,9 +80,17 @@ class Paths:
         return f"{self.out.rstrip('/')}/reports/{name}"
 
 
+def _in_order(report: DataFrame, name: str) -> DataFrame:
+    return report.orderBy(*[F.desc(c[1:]) if c[0] == "-" else F.asc(c) for c in _ORDER[name]])
+
+
 def _csv_copy(spark: SparkSession, paths: Paths, name: str) -> None:
-    """CSV copy (one file with a header) of a written report table."""
-    write_report_csv(read_table(spark, paths.table(name)), paths.report(f"{name}_csv"))
+    """CSV copy of a written report table, in the report's order; one file
+    unless the report grows with outlets or months times products."""
+    report = read_table(spark, paths.table(name))
+    if name in _ORDER:
+        report = _in_order(report, name)
+    write_report_csv(report, paths.report(f"{name}_csv"), one_file=name not in LARGE_REPORTS)
 
 
 # ------------------------------------------------------------ stage markers
@@ -82,8 +99,8 @@ def _marker(paths: Paths, stage: str) -> str:
 
 
 def _inputs(spark: SparkSession, paths: Paths) -> str:
-    return fs.fingerprint(spark, [table_path(paths.raw, "receipts"),
-                                  table_path(paths.raw, "products")])
+    files = fs.fingerprint(spark, [table_path(paths.raw, "receipts"), table_path(paths.raw, "products")])
+    return f"rules {cleaning.RULES_VERSION}|{files}"
 
 
 def _done(spark: SparkSession, paths: Paths, stage: str, snapshot: str) -> bool:
@@ -142,7 +159,7 @@ def product_stage(spark: SparkSession, paths: Paths) -> None:
     """Six product reports plus the insight text."""
     items = read_table(spark, paths.table(ITEMS), "item table")
     for name, df in _item_reports(items).items():
-        write_table(df, paths.table(name))
+        write_table(_in_order(df, name), paths.table(name))
         _csv_copy(spark, paths, name)
     prod = read_table(spark, paths.table("product_performance"))
     cats = read_table(spark, paths.table("category_performance"))
@@ -243,11 +260,15 @@ def resend_stage(spark: SparkSession, paths: Paths) -> None:
 
 def apply_resends(spark: SparkSession, raw: str, out: str) -> DataFrame:
     """Merge the resends in ``raw`` into the sales table of ``out``; returns
-    the merged sales table. Ingests first when no sales table exists yet."""
+    the merged sales table. Ingests first when there is no sales table of these
+    exports yet. Later stages count as out of date, so the next run of a chain
+    builds them from the merged sales."""
     paths = Paths(raw, out)
-    if not fs.exists(spark, paths.table(SALES)):
-        ingest_stage(spark, paths)
+    _run_stage(spark, paths, "ingest_sales", ingest_stage, resume=True)
     resend_stage(spark, paths)
+    for stage in ("item_sales_build", "product_analysis_run", "daily_demand_build", "model_training_run",
+                  "future_forecast_run", "business_insights_run"):
+        fs.write_text(spark, _marker(paths, stage), "out of date")
     return read_table(spark, paths.table(SALES))
 
 
@@ -276,7 +297,8 @@ def run_forecast_chain(spark: SparkSession, raw: str, out: str, resume: bool = T
               ("future_forecast_run", forecast_stage),
               ("business_insights_run", insights_stage)]
     for stage, fn in stages:
-        _run_stage(spark, paths, stage, fn, resume, snap)
+        made_from = snap if stage == "daily_demand_build" else f"{snap}|{settings or ml.ModelSettings()}"
+        _run_stage(spark, paths, stage, fn, resume, made_from)
     return read_table(spark, paths.table(FORECAST))
 
 
@@ -285,6 +307,38 @@ def _fresh(spark: SparkSession, folder: str, job: str) -> Paths:
     return Paths(folder, new_run_dir(spark, job))
 
 
+def _home(spark: SparkSession, folder: str, job: str) -> str:
+    """Where ``job`` over the exports in ``folder`` keeps its tables: a stopped
+    run resumes there, and a rerun replaces earlier outputs."""
+    return f"{checkpoint_root(spark)}/tillcast/{job}/{hashlib.sha1(folder.encode()).hexdigest()[:20]}"
+
+
+def ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the exports, count what is dropped, enrich, write and validate the
+    sales table; returns its typed columns (repeated rows kept)."""
+    paths = Paths(folder, _home(spark, folder, "ingest_sales"))
+    _run_stage(spark, paths, "ingest_sales", ingest_stage, resume=True)
+    return read_table(spark, paths.table(SALES)).select(*SALES_COLUMNS)
+
+
+def deduplicated_sales_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales table without exact copies, and the removed copies
+    beside it for audit; returns the rows with their number of ``Copies``."""
+    out = new_run_dir(spark, "deduplicated_sales_build")
+    counted = cleaned_sales(spark, folder).groupBy(*SALES_COLUMNS).agg(F.count("*").alias("Copies"))
+    write_table(counted, f"{out}/sales_deduplicated")
+    sales = read_table(spark, f"{out}/sales_deduplicated")
+    write_table(sales.where("Copies > 1").withColumn("Copy", F.explode(F.sequence(F.lit(2).cast("long"), "Copies"))).drop("Copies"),
+                f"{out}/removed_copies")
+    return sales
+
+
+def upsert_receipt_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the re-sent receipts into the written sales table, in place, and
+    set failing ones aside; returns the merged table."""
+    return apply_resends(spark, folder, _home(spark, folder, "upsert_receipt_resends")).select(*rs.MERGED_COLUMNS)
+
+
 def eda_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, then the eight KPI reports; returns executive_kpis."""
     paths = _fresh(spark, folder, "eda_report_run")
@@ -304,12 +358,12 @@ def item_sales_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Sales history chain up to the product reports; returns product_performance."""
-    return run_sales_history(spark, folder, new_run_dir(spark, "product_analysis_run"))
+    return run_sales_history(spark, folder, _home(spark, folder, "product_analysis_run"))
 
 
 def sales_history_entry(spark: SparkSession, folder: str) -> DataFrame:
     """Entry point of the sales history chain."""
-    return run_sales_history(spark, folder, new_run_dir(spark, "sales_history_entry"))
+    return run_sales_history(spark, folder, _home(spark, folder, "sales_history_entry"))
 
 
 def daily_demand_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,4 +410,4 @@ def business_insights_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_entry(spark: SparkSession, folder: str) -> DataFrame:
     """Entry point of the forecast chain; returns the model forecast."""
-    return run_forecast_chain(spark, folder, new_run_dir(spark, "forecast_entry"))
+    return run_forecast_chain(spark, folder, _home(spark, folder, "forecast_entry"))

@@ -28,7 +28,7 @@ winners AS (SELECT *, CAST(DateTime AS DATE) AS SaleDate FROM resends
 merged AS (
   SELECT {sql.SALES_COLUMNS}, CAST(NULL AS TIMESTAMP) AS ResentAt FROM clean_sales s
   WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.Outlet = s.Outlet
-                    AND w.ReceiptNumber = s.ReceiptNumber AND w.SaleDate = CAST(s.DateTime AS DATE))
+                    AND w.ReceiptNumber IS NOT DISTINCT FROM s.ReceiptNumber AND w.SaleDate = CAST(s.DateTime AS DATE))
   UNION ALL
   SELECT {sql.SALES_COLUMNS}, ResentAt FROM winners)"""
 
@@ -46,7 +46,7 @@ RESEND_CHANGES_SQL = f"""WITH {_RESEND_CTES},
 old AS (SELECT w.Outlet, w.ReceiptNumber, w.SaleDate, sum(s.TotalAmount) AS old_total_amount,
           count(*) AS n, count(*) FILTER (WHERE {_DIFFERS}) AS diff
         FROM winners w JOIN clean_sales s ON w.Outlet = s.Outlet
-          AND w.ReceiptNumber = s.ReceiptNumber AND w.SaleDate = CAST(s.DateTime AS DATE)
+          AND w.ReceiptNumber IS NOT DISTINCT FROM s.ReceiptNumber AND w.SaleDate = CAST(s.DateTime AS DATE)
         GROUP BY 1, 2, 3)
 SELECT w.Outlet, w.ReceiptNumber, w.SaleDate, w.ResentAt,
   CASE WHEN o.n IS NULL THEN 'insert' WHEN o.diff = 0 THEN 'same' ELSE 'update' END AS change_type,

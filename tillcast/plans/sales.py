@@ -7,9 +7,11 @@ SQL over views ``receipts`` / ``products``; the test-suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import cleaning, sales_reports
 from tillcast.plans import sql
@@ -21,38 +23,40 @@ from tillcast.sources.sinks import write_table
 VALUE_COUNT_COLUMNS = ["Outlet", "PaymentMethod", "TimePeriod", "LoyaltyCustomer"]
 
 
-def cleaned_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed, cleaned sales rows of the receipt export in ``folder``.
+def stored_table(spark: SparkSession, folder: str, name: str, inputs: list[str],
+                 build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` gives, written once per snapshot of ``inputs``.
 
-    Cleaning is the costliest row-wise step, and many queries start from it,
-    so its result is written once per input snapshot (keyed by the export's
-    file fingerprint) into the shared checkpoint folder; later queries read
-    that typed table, with filter and column pushdown. Without a checkpoint
-    folder the rows are cleaned on the fly.
+    A table many queries start from lies in the shared checkpoint folder; its
+    key covers the exports' files and the version of the rules. Each writing
+    has a folder of its own, and a marker names the one to read, so sessions
+    never overwrite what another reads. Without a checkpoint folder the table
+    is built on the fly.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        return cleaning.clean_sales(read_receipts(spark, folder))
-    snap = fs.fingerprint(spark, [table_path(folder, "receipts")])
-    digest = hashlib.sha1(f"{folder}|{snap}".encode()).hexdigest()[:20]
-    path = f"{root.rstrip('/')}/tillcast/cleaned_sales/{digest}"
-    marker = f"{path}/_CLEANED"
-    if fs.read_text(spark, marker) != snap:
-        write_table(cleaning.clean_sales(read_receipts(spark, folder)), path)
-        fs.write_text(spark, marker, snap)
+        return build()
+    snap = fs.fingerprint(spark, [table_path(folder, i) for i in inputs])
+    digest = hashlib.sha1(f"{cleaning.RULES_VERSION}|{folder}|{snap}".encode()).hexdigest()[:20]
+    base = f"{root.rstrip('/')}/tillcast/{name}"
+    path = fs.read_text(spark, f"{base}/{digest}.table")
+    if path is None:
+        path = write_table(build(), f"{base}/{uuid.uuid4().hex}")
+        fs.write_text(spark, f"{base}/{digest}.table", path)
     return read_table(spark, path)
 
 
+def cleaned_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed, cleaned sales rows of the receipt export in ``folder``."""
+    return stored_table(spark, folder, "cleaned_sales", ["receipts"],
+                        lambda: cleaning.clean_sales(read_receipts(spark, folder)))
+
+
 def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.enrich_sales(cleaned_sales(spark, folder))
 
 
 # ------------------------------------------------------------------ ingest
-def ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed, cleaned sales table (repeated rows kept)."""
-    return cleaned_sales(spark, folder)
-
-
 INGEST_SALES_SQL = sql.clean_sales()
 
 
@@ -270,3 +274,13 @@ LOYALTY_SALES_SQL = sql.with_sales(f"""
 SELECT LoyaltyCustomer, Revenue, Orders, Items, Revenue / NULLIF(Orders, 0) AS AOV,
   Revenue / NULLIF(sum(Revenue) OVER (), 0) * 100 AS RevenueShare
 FROM (SELECT LoyaltyCustomer, {_GROUP_MEASURES} FROM sales GROUP BY LoyaltyCustomer)""")
+
+
+def payment_method_normalised(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders per payment method, however it was typed."""
+    return sales_reports.payment_method_normalised(cleaned_sales(spark, folder))
+
+
+def like_for_like_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth against the same month a year earlier, over comparable outlets."""
+    return sales_reports.like_for_like_sales(cleaned_sales(spark, folder))

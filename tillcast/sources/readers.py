@@ -29,12 +29,13 @@ def read_any(spark: SparkSession, path: str, what: str = "input", fmt: str = "pa
 
     CSV exports are read without type inference (every column is text, which
     is what the raw schemas expect) and with quoted fields, so item lists
-    containing commas stay one value.
+    containing commas stay one value. Values hold no line breaks, so large files
+    are read by many tasks.
     """
     try:
         if fmt == "csv":
             return (spark.read.option("header", True).option("inferSchema", False)
-                    .option("multiLine", True).option("escape", '"').csv(path))
+                    .option("escape", '"').csv(path))
         return spark.read.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -63,26 +64,10 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType, what: str,
     return enforce_schema(read_any(spark, path, what, fmt), schema, path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than cores.
-
-    Exports made of one or two large row groups would otherwise clean, parse
-    and match their rows in one or two tasks. Inputs with at least as many
-    splits as cores (every large input) are left as they are, so no shuffle
-    is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_receipts(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Raw receipt export: eleven text columns."""
-    return spread(read_raw(spark, table_path(folder, "receipts", fmt), schemas.RAW_RECEIPTS,
-                           "receipts table", fmt))
+    return read_raw(spark, table_path(folder, "receipts", fmt), schemas.RAW_RECEIPTS,
+                    "receipts table", fmt)
 
 
 def read_products(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
@@ -93,8 +78,8 @@ def read_products(spark: SparkSession, folder: str, fmt: str = "parquet") -> Dat
 
 def read_resends(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Receipts re-sent later by the tills, with their ``ResentAt`` time."""
-    return spread(read_raw(spark, table_path(folder, "receipt_resends", fmt), schemas.RAW_RESENDS,
-                           "receipt_resends table", fmt))
+    return read_raw(spark, table_path(folder, "receipt_resends", fmt), schemas.RAW_RESENDS,
+                    "receipt_resends table", fmt)
 
 
 def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:

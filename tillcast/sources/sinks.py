@@ -19,14 +19,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def write_report_csv(df: DataFrame, path: str) -> str:
-    """Write a small report table as one CSV file with a header.
+def write_report_csv(df: DataFrame, path: str, one_file: bool = True) -> str:
+    """Write a report table as CSV with a header.
 
-    Only for aggregated reports whose size is bounded by the number of
-    products / categories / outlets / days; big tables go through
-    ``write_table``.
+    One file suits reports whose size is bounded by the number of products,
+    categories, outlets or days; larger ones keep a file per task.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (df.coalesce(1) if one_file else df).write.mode("overwrite").option("header", True).csv(path)
     return path
 
 
