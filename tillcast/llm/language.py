@@ -109,8 +109,8 @@ class LanguageScorer(dict):
         if row == len(self.costs):
             self.costs = np.concatenate([self.costs, np.empty_like(self.costs)])
         text = f" {word} ".encode("utf-8", "surrogatepass")
-        costs = [self.windows[text[max(0, end - 1 - ORDER):end]] for end in range(2, len(text) + 1)]
-        self.costs[row] = [*map(sum, zip(*costs)), sum(map(str.isalpha, word))]
+        costs = [self.windows[text[end - 1 - ORDER if end > ORDER else 0:end]] for end in range(2, len(text) + 1)]
+        self.costs[row] = [*map(sum, zip(*costs)), len(word) if word.isalpha() else sum(map(str.isalpha, word))]
         return row
 
     def predict(self, text: str) -> tuple[str, float]:

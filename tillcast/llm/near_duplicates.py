@@ -56,17 +56,20 @@ def _flips(bits: range, n: int) -> list[int]:
 
 
 def _with_company(prints: DataFrame, max_bits: int) -> DataFrame:
-    """The fingerprints that agree with another one in half of their blocks.
+    """The fingerprints that have a partner within ``max_bits`` bits.
 
-    Of ``2 * max_bits`` blocks at most ``max_bits`` differ between partners.
+    Of ``2 * max_bits`` blocks at most ``max_bits`` differ between partners, so
+    they agree in some half of the blocks.
     """
     edges = [BITS * i // (2 * max_bits) for i in range(2 * max_bits + 1)]
     blocks = [sum(1 << b for b in range(*span)) for span in zip(edges, edges[1:])]
     signed = lambda v: v - (1 << BITS) if v >> (BITS - 1) else v
     masks = [signed(sum(chosen)) for chosen in combinations(blocks, max_bits)]
     keys = prints.select("print", F.posexplode(F.lit(masks)).alias("of", "mask")).select("print", F.xxhash64("of", F.col("print").bitwiseAND(F.col("mask"))).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a <> b").select("key")
-    return keys.join(shared, "key", "left_semi").select("print").distinct()
+    apart = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print")))
+    # a semi join stops at the first partner, however many there are
+    return (keys.alias("a").join(keys.alias("b"), (F.col("a.key") == F.col("b.key")) & (apart > 0) & (apart <= max_bits), "left_semi")
+            .select("print").distinct())
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
