@@ -4,7 +4,7 @@ Each language has a tree of byte contexts of up to ``ORDER`` bytes within a
 word. A byte costs what its longest known context charges for it; a context
 that never saw the byte charges an escape and passes on to a shorter one. The
 language that codes the text in the fewest bits wins. Statistics stay as
-trained, so a word always costs the same and is worked out once.
+trained, so a byte costs the same after the same context and is worked out once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ ORDER = 4
 SAMPLE_DOCUMENTS = 500
 SAMPLE_WORDS = 10_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Bytes that are looked up at a time, however long the texts are.
+STRETCH = 1 << 18
+
+_BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 
 
 def learn_words(docs: DataFrame) -> str:
@@ -78,52 +81,61 @@ class ContextTree:
         return total + 8.0
 
 
-class _WindowCosts(dict):
-    """Maps a byte with its context to its cost in every language."""
-
-    def __init__(self, trees: list[ContextTree]):
-        super().__init__()
-        self.trees = trees
-
-    def __missing__(self, window: bytes) -> tuple[float, ...]:
-        costs = self[window] = tuple(tree.cost(window) for tree in self.trees)
-        return costs
-
-
 class LanguageScorer(dict):
-    """Maps a word to its row of costs, one for each language, and its letters.
+    """Maps a byte with its context, packed into a number, to its row of costs, one for each language.
 
     ``remember`` bounds the memory, never the result: a full table is emptied.
     """
 
-    def __init__(self, learned: str, remember: int = 700_000):
+    def __init__(self, learned: str, remember: int = 1_000_000):
         super().__init__()
         words = json.loads(learned)
         self.languages = list(words)
-        self.windows = _WindowCosts([ContextTree(words[lang]) for lang in self.languages])
+        self.trees = [ContextTree(words[lang]) for lang in self.languages]
         self.remember = remember
-        self.costs = np.empty((1024, len(self.languages) + 1))
+        self.costs = np.empty((1024, len(self.languages)))
 
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
+    def __missing__(self, window: int) -> int:
+        row = self[window] = len(self)
         if row == len(self.costs):
             self.costs = np.concatenate([self.costs, np.empty_like(self.costs)])
-        text = f" {word} ".encode("utf-8", "surrogatepass")
-        costs = [self.windows[text[end - 1 - ORDER if end > ORDER else 0:end]] for end in range(2, len(text) + 1)]
-        self.costs[row] = [*map(sum, zip(*costs)), len(word) if word.isalpha() else sum(map(str.isalpha, word))]
+        text = window.to_bytes(ORDER + 1, "big").lstrip(b"\0")
+        # the space that opens a text is given
+        self.costs[row] = [tree.cost(text) for tree in self.trees] if text.strip() else 0.0
         return row
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 without letters."""
-        if len(self) > self.remember or len(self.windows) > self.remember:
+    def _costs(self, text: bytes, skip: int) -> np.ndarray:
+        """Bits of every byte of ``text`` from ``skip`` on in every language."""
+        if len(self) > self.remember:
             self.clear()
-            self.windows.clear()
-        rows = list(map(self.__getitem__, _WORD.findall(text.lower())))
-        *bits, letters = self.costs[rows].sum(axis=0) if rows else [0.0]
-        if not letters or not bits:
-            return "und", 0.0
-        best = int(np.argmin(bits))
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - np.asarray(bits), -1000)).sum())
+        data = np.frombuffer(text, np.uint8).astype(np.int64)
+        windows, in_word = data.copy(), np.ones(len(data), bool)
+        for back in range(1, ORDER + 1):  # a context reaches back to the space before its word
+            windows[back:] |= np.where(in_word[back:], data[:-back], 0) << 8 * back
+            in_word[back:] &= data[:-back] != ord(" ")
+        distinct, which = np.unique(windows[skip:], return_inverse=True)
+        rows = np.fromiter(map(self.__getitem__, distinct.tolist()), np.int64, len(distinct))
+        return self.costs[rows][which]
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its probability; ``und`` and 0 without letters."""
+        if not self.languages:
+            return [("und", 0.0)] * len(texts)
+        coded = [_BETWEEN_WORDS.sub(" ", f" {text.lower()} ").encode("utf-8", "surrogatepass") for text in texts]
+        joined, ends = b"".join(coded), np.cumsum(list(map(len, coded)))
+        bits = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(joined), STRETCH):
+            skip = min(at, ORDER)
+            costs = self._costs(joined[at - skip:at + STRETCH], skip)
+            of = np.searchsorted(ends, np.arange(at, at + len(costs)), side="right")
+            for lang in range(len(self.languages)):
+                bits[:, lang] += np.bincount(of, costs[:, lang], len(texts))
+        found = []
+        for text, own in zip(texts, bits):
+            best = int(np.argmin(own))
+            score = float(1 / np.exp2(np.maximum(own[best] - own, -1000)).sum())
+            found.append((self.languages[best], score) if any(map(str.isalpha, text)) else ("und", 0.0))
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -143,6 +155,7 @@ def predicted_language(text: Column, learned: str) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = _shared_scorer(learned)
         for batch in batches:
-            yield pd.DataFrame([scorer.predict(text) for text in batch], columns=["lang", "score"])
+            found = [x for at in range(0, len(batch), 64) for x in scorer.predict(batch.iloc[at:at + 64].tolist())]
+            yield pd.DataFrame(found, columns=["lang", "score"])
 
     return predict(F.coalesce(text, F.lit("")))
