@@ -34,21 +34,38 @@ class PieceEncoder:
         self.remember = remember
         self.known: dict[str, bytes] = {}
         white_space_counts = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
+        # a special token keeps what stands on either side of it apart
+        self.apart = next(((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
+                           if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)), None)
         self.split = _PIECE.findall if white_space_counts else str.split
 
     def _pieces(self, text: str) -> list[str]:
         return [text] if any(c in text for c in _SEPARATORS) else self.split(text)
 
+    def _encode_each(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.asarray(x.ids, "<u4").tobytes() for x in found]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, from one call on all of them with a special token between."""
+        if self.apart is None or any(self.apart[1] in piece for piece in pieces):
+            return self._encode_each(pieces)
+        ids = np.frombuffer(self._encode_each([self.apart[1].join(pieces)])[0], "<u4")
+        ends = [*(4 * np.flatnonzero(ids == self.apart[0])).tolist(), 4 * len(ids)]
+        if len(ends) != len(pieces):  # the token also stands for unknown characters
+            return self._encode_each(pieces)
+        ids = ids.tobytes()
+        return [ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.remember:
             self.known.clear()
         split = [self._pieces(text) for text in texts]
         new = list({piece for pieces in split for piece in pieces if piece not in self.known})
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.asarray(found.ids, "<u4").tobytes()
+        for at in range(0, len(new), 64):
+            some = new[at:at + 64]
+            self.known.update(zip(some, self._encode_pieces(some)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
