@@ -33,3 +33,13 @@ def test_texts_without_letters_are_undetermined(spark, odd_docs):
     assert json.loads(language.learn_words(odd_docs.limit(0))) == {}
     nothing = odd_docs.select(language.predicted_language(F.col("text"), "{}").alias("found")).distinct().collect()
     assert [tuple(r.found) for r in nothing] == [("und", 0.0)]
+
+
+def test_long_texts_are_scored_in_stretches(monkeypatch):
+    scorer = language.LanguageScorer(json.dumps({"en": {"the": 5, "house": 1}, "de": {"das": 5, "haus": 1}}))
+    texts = ["the house", "", "Das Haus, das Haus!", "7", "the haus"]
+    whole = scorer.predict(texts)
+    monkeypatch.setattr(language, "STRETCH", 3)
+    assert [lang for lang, _ in whole[:4]] == ["en", "und", "de", "und"]
+    assert [x for x, _ in scorer.predict(texts)] == [x for x, _ in whole]
+    assert [x for _, x in scorer.predict(texts)] == pytest.approx([x for _, x in whole])
