@@ -157,7 +157,10 @@ def missing_cells(df: DataFrame) -> Column:
 
 
 def validate_sales(enriched: DataFrame) -> DataFrame:
-    """One-row check of the enriched sales table."""
+    """One-row check of the enriched sales table.
+
+    Rows repeat where their source columns do: all others are computed from those.
+    """
     stats = enriched.agg(
         F.count(F.lit(1)).alias("rows"),
         missing_cells(enriched).alias("missing_cells"),
@@ -168,7 +171,7 @@ def validate_sales(enriched: DataFrame) -> DataFrame:
         F.count_distinct("ReceiptNumber").alias("orders"),
         F.coalesce(F.sum("TotalItem"), F.lit(0)).cast("bigint").alias("items"),
     ).withColumn("aov", ratio(F.col("revenue"), F.col("orders")))
-    return stats.crossJoin(F.broadcast(duplicate_rows(enriched))).select(
+    return stats.crossJoin(F.broadcast(duplicate_rows(enriched.select(*SALES_COLUMNS)))).select(
         "rows", "missing_cells", "duplicate_rows", "first_datetime", "last_datetime",
         "revenue", "net_revenue", "orders", "items", "aov")
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +41,7 @@ from tillcast.sources.sinks import write_report_csv, write_table, write_text_rep
 # Output table names inside a job's output folder.
 SALES = "sales_processed"
 REJECTS = "clean_reject_counts"
+PARSED = "parsed_items"
 ITEMS = "item_sales"
 UNMATCHED = "unmatched_items"
 MISMATCHES = "item_count_mismatches"
@@ -132,13 +132,11 @@ def item_stage(spark: SparkSession, paths: Paths) -> None:
     catalog = prepare_catalog(read_products(spark, paths.raw))
     keep = ["Year", "Month", "Quarter", "Day", "DayOfWeek", "WeekOfYear", "WeekOfMonth",
             "IsWeekend", "Hour", "Minute", "MonthName", "DayName", "TimePeriod"]
-    parsed = it.parse_and_match(sales, catalog, keep).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(it.item_fact(parsed, keep), paths.table(ITEMS))
-        write_table(it.unmatched_items(parsed), paths.table(UNMATCHED))
-        write_table(it.item_count_mismatches(sales), paths.table(MISMATCHES))
-    finally:
-        parsed.unpersist()
+    write_table(it.parse_and_match(sales, catalog, keep), paths.table(PARSED))
+    parsed = read_table(spark, paths.table(PARSED))
+    write_table(it.item_fact(parsed, keep), paths.table(ITEMS))
+    write_table(it.unmatched_items(parsed), paths.table(UNMATCHED))
+    write_table(it.item_count_mismatches(sales), paths.table(MISMATCHES))
     write_table(it.revenue_reconciliation(
         sales, read_table(spark, paths.table(ITEMS)), read_table(spark, paths.table(UNMATCHED)),
         read_table(spark, paths.table(MISMATCHES))), paths.table(RECONCILIATION))
