@@ -72,20 +72,32 @@ def test_repeated_and_slightly_changed_lines_go_once(spark):
     assert kept == {1: docs[0][1], 2: " ".join(unlike), 3: "short head", 4: None, 5: ""}
 
 
+def edits(a, b):
+    """Fewest words to insert, delete or replace to turn ``a`` into ``b``."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def test_line_groups_equal_a_comparison_of_all_pairs(spark):
-    draw = random.Random(4)
-    base = [[f"w{draw.randint(1, 500)}" for _ in range(150)] for _ in range(6)]
-    lines = []
-    for words in base:
-        for _ in range(15):
+    draw, lines = random.Random(4), []
+    for length in range(5, 51):
+        words = [f"w{draw.randint(1, 500)}" for _ in range(length)]
+        for changes in (0, 1, length // 5, length // 5 + 1):
             words = words.copy()
-            words[draw.randrange(len(words))] = f"x{draw.randint(1, 500)}"
-            lines.append(" ".join(words))
-    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    marked = {r.doc_id: r.print for r in line_dedup._simhashes(line_dedup._lines(table)).collect()}
-    links = [(a, b) for a in marked for b in marked if a < b and (marked[a] ^ marked[b]).bit_count() <= 3 and a // 15 == b // 15]
-    least = grouped(links, marked)
-    assert {r.doc_id for r in line_dedup.repeated_lines(table).collect()} == {d for d in marked if least[d] != d} != set()
+            for i in range(changes):
+                at = min(len(words) - 1, (2 * i + 1) * length // (2 * changes))
+                words[at:at + 1] = [[f"x{draw.randint(1, 500)}"], [], [f"x{draw.randint(1, 500)}", words[at]]][draw.choice([0, 0, 0, 1, 2])]
+            lines.append(words)
+    near = [(a, b) for b in range(len(lines)) for a in range(b) if abs(len(lines[a]) - len(lines[b])) <= 10
+            and 5 * edits(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))]
+    least = grouped(near, range(len(lines)))
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.repeated_lines(table).collect()}
+    assert found == {i for i in least if least[i] != i} and len(found) > 80
 
 
 def test_lines_of_odd_rows(odd_docs):

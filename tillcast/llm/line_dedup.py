@@ -1,17 +1,17 @@
 """Removing lines that repeat across documents, also in slightly changed form.
 
 Lines are compared without case and punctuation. Equal ones fall together by
-hash. Different ones meet if their SimHashes agree in two of five blocks, as
-any two within ``MAX_BITS`` do, and are linked if few words were edited. One
-occurrence of each linked group stays.
+hash. Different ones are linked if at most a fifth of the longer one's words
+were edited. So few edits always leave a run of three words whole (two in lines
+of five), so lines meet at the runs they share. One occurrence of each linked
+group stays.
 """
 
 from __future__ import annotations
 
 import string
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_groups
@@ -19,70 +19,68 @@ from tillcast.llm.scratch import written
 
 #: Shorter lines are headings, list marks and the like, and always stay.
 MIN_WORDS = 5
-MAX_BITS = 3
-SIMILARITY = 0.8
-BITS = 63
-#: So many line numbers (24 bytes each) are sent to all tasks; more are joined by shuffling.
-BROADCAST_LINES = 1_000_000
-#: Three counters of 21 bits share a number, so one sum counts three bits of all hashes.
-_COUNTERS = 1 | 1 << 21 | 1 << 42
+#: One word in so many may be edited.
+WORDS_PER_EDIT = 5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``words`` and their hash ``key`` of every comparable line."""
-    plain = F.translate(F.lower("text_line"), "\t\r" + string.punctuation, "  ")
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text_line"))
-            .select("doc_id", "line", F.array_remove(F.split(plain, " "), "").alias("words"))
-            .where(F.size("words") >= MIN_WORDS).withColumn("key", F.xxhash64("words")))
+    """``doc_id``, ``line`` (from 0), its words as ``text`` and their ``hash`` of every comparable line."""
+    plain = F.regexp_replace(F.translate(F.lower("text"), "\t\r" + string.punctuation, "  "), " +", " ")
+    # a plain explode would compute the lines a second time, to filter documents without any
+    return (docs.select("doc_id", F.posexplode_outer(F.split(plain, "\n")).alias("line", "text"))
+            .select("doc_id", "line", F.trim("text").alias("text"))
+            .where(F.size(F.split("text", " ")) >= MIN_WORDS).withColumn("hash", F.xxhash64("text")))
 
 
-def _simhashes(lines: DataFrame) -> DataFrame:
-    """One row per line: ``doc_id``, ``line``, ``key`` and ``print``, the SimHash of its different words.
+def _runs(lines: DataFrame, length: int) -> DataFrame:
+    """``key``, ``n`` (words), ``run`` and ``spare`` for every different run of ``length`` words.
 
-    Were repeats counted, one frequent word would make unlike lines look alike.
+    An edit breaks at most ``length`` runs. ``spare`` is how many of a line's
+    runs can be left out so that those kept are still more than edits can break.
     """
-    hashes = lines.select("doc_id", "line", "key", F.explode(F.array_distinct("words")).alias("word")).withColumn("hash", F.xxhash64("word"))
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_COUNTERS))).alias(f"sum{i}") for i in range(21)]
-    counted = hashes.groupBy("doc_id", "line", "key").agg(F.count("*").alias("n"), *sums)
-    bits = [F.when(2 * F.shiftrightunsigned(f"sum{b % 21}", b // 21 * 21).bitwiseAND(F.lit((1 << 21) - 1)) > F.col("n"), F.lit(1 << b)).otherwise(F.lit(0))
-            for b in range(BITS)]
-    return counted.select("doc_id", "line", "key", sum(bits[1:], bits[0]).alias("print"))
+    hashed = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get("words", i + k) for k in range(length)]), 24)  # 40 bits take less disk
+    run = F.transform(F.sequence(F.lit(0), F.col("n") - length), hashed)
+    spare = F.size("runs") - F.floor(F.col("n") * length / WORDS_PER_EDIT) - 1
+    return (lines.withColumn("runs", F.array_distinct(run))
+            .select("key", "n", F.lit(length).alias("length"), spare.cast("int").alias("spare"), F.explode_outer("runs").alias("run")))
 
 
-def _placed(prints: DataFrame) -> DataFrame:
-    """``key``, ``print`` and two-block ``block`` wherever a close line shares the block."""
-    edges = [BITS * i // (MAX_BITS + 2) for i in range(MAX_BITS + 3)]
-    blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    masks = F.lit([a | b for a, b in combinations(blocks, 2)])
-    placed = (prints.select("key", "print", F.posexplode(masks).alias("of", "mask"))
-              .select("key", "print", F.xxhash64("of", F.col("print").bitwiseAND(F.col("mask"))).alias("block")))
-    # a semi join stops at the first close line, however many there are
-    return placed.alias("a").join(placed.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.key") != F.col("b.key")) & _close("a.print", "b.print"), "left_semi")
+def _placed(distinct: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``block``: the rarest runs of each line, at which all lines similar to it can be met.
+
+    Two similar lines share a run. The rarest they share is among the kept runs
+    of both, as all rarer ones of either line were broken by edits.
+    """
+    lines = distinct.select("key", F.split("text", " ").alias("words")).withColumn("n", F.size("words"))
+    runs = _runs(lines.where("n in (4, 5)"), 2).unionByName(_runs(lines.where("n >= 5"), 3))
+    shared = runs.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
+    common_first = Window.partitionBy("key", "length").orderBy(F.desc("lines"), "run")
+    return shared.withColumn("rank", F.row_number().over(common_first)).where("rank > spare").select("key", "n", F.col("run").alias("block"))
 
 
-def _close(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
+def _most_edits(a: str, b: str) -> Column:
+    return F.floor(F.greatest(a, b) / WORDS_PER_EDIT).cast("int")
 
 
 def _similar(left: DataFrame, right: DataFrame, texts: DataFrame, also: Column | bool = True) -> DataFrame:
     """Links ``a``, ``b`` between lines of one block whose words are nearly the same."""
     ends = [side.select("block", *[F.col(c).alias(f"{c}_{end}") for c in side.columns if c != "block"]) for side, end in ((left, "a"), (right, "b"))]
-    pairs = ends[0].join(ends[1], "block").where(_close("print_a", "print_b") & (F.col("key_a") != F.col("key_b")) & also)
-    most = F.floor((1 - SIMILARITY) * F.greatest(F.length("text_a"), F.length("text_b"))).cast("int")
-    return (pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    pairs = ends[0].join(ends[1], "block").where((F.abs(F.col("n_a") - F.col("n_b")) <= _most_edits("n_a", "n_b")) & (F.col("key_a") != F.col("key_b")) & also)
+    return (pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), _most_edits("n_a", "n_b").alias("most")).distinct()
             .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-            .withColumn("most", most).where(F.expr("levenshtein(text_a, text_b, most) >= 0")).select("a", "b"))
+            .where(F.expr("levenshtein(text_a, text_b, most) >= 0")).select("a", "b"))
 
 
 def _similar_groups(placed: DataFrame, texts: DataFrame) -> DataFrame:
     """Groups of similar lines without comparing all pairs of a large group.
 
-    First every line is held against the first line of its blocks. What that
+    First every line is held against one line of each of its blocks, picked by
+    hash, so that it meets many members of a large group. What that
     connects needs no more links, so only pairs between different groups
     are looked for in full.
     """
-    first = placed.groupBy("block").agg(F.min(F.struct("key", "print")).alias("first")).select("block", "first.*")
+    first = placed.groupBy("block").agg(F.min_by(F.struct("key", "n"), F.xxhash64("block", "key")).alias("first")).select("block", "first.*")
     stars = written(_similar(first, placed, texts), "line-links")
     groups = connected_groups(stars)
     labelled = placed.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("group", "key"))
@@ -101,23 +99,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``lines``, the numbers (from 0) of its lines that stand elsewhere.
 
     Documents that lose nothing have no row. The occurrence that stays is the
-    first by doc_id and line. Lines of fewer than ``MIN_WORDS`` words, null and
-    empty texts have nothing to compare. Rows that share a doc_id are taken as
-    one document.
+    first by doc_id and line. Lines of fewer than ``MIN_WORDS`` words, null
+    and empty texts have nothing to compare. Rows that share a doc_id are taken
+    as one document.
     """
-    marked = written(_simhashes(_lines(docs)), "line-prints")
-    distinct = written(marked.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max("print").alias("print")), "distinct-lines")
+    lines = _lines(docs)
+    marked = written(lines.select("doc_id", "line", "hash"), "line-hashes")
+    distinct = written(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("text").alias("text"))
+                       .withColumn("key", F.monotonically_increasing_id()), "distinct-lines")
     placed = written(_placed(distinct), "line-blocks")
-    wanted = written(placed.select("key").distinct().join(distinct, "key").select("key", "first.doc_id", "first.line"), "close-lines")
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    in_docs = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = written(_lines(in_docs).join(wanted, ["key", "doc_id", "line"], "left_semi").select("key", _as_characters(F.col("words")).alias("text"))
-                    .dropDuplicates(["key"]), "line-texts")
-    grouped = (distinct.select("key", "first").join(_similar_groups(placed, texts).withColumnRenamed("node", "key"), "key", "left")
+    texts = written(distinct.join(placed.select("key").distinct(), "key", "left_semi")
+                    .select("key", _as_characters(F.split("text", " ")).alias("text")), "line-texts")
+    grouped = (distinct.select("hash", "key", "first").join(_similar_groups(placed, texts).withColumnRenamed("node", "key"), "key", "left")
                .withColumn("group", F.coalesce("group", "key")))
     stays = grouped.groupBy("group").agg(F.min("first").alias("stays"))
-    return (marked.join(grouped.select("key", "group"), "key").join(stays, "group")
+    return (marked.join(grouped.select("hash", "group"), "hash").join(stays, "group")
             .where(F.struct("doc_id", "line") != F.col("stays"))
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines")))
 
