@@ -100,6 +100,17 @@ def test_line_groups_equal_a_comparison_of_all_pairs(spark):
     assert found == {i for i in least if least[i] != i} and len(found) > 80
 
 
+def cut_from_second(spark, first, second):
+    """Whether line ``second`` goes as a repeat of ``first``."""
+    found = line_dedup.repeated_lines(spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")).collect()
+    assert found in ([], [(2, [0])])
+    return bool(found)
+
+
+def test_typographic_signs_do_not_tell_lines_apart(spark):
+    assert cut_from_second(spark, '"It\'s late" - he said, <<so go>> now', "\u201cIt\u2019s\xa0late\u201d \u2014 he said, \xabso go\xbb\u202fnow\u2026")
+
+
 def test_lines_of_odd_rows(odd_docs):
     assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(odd_docs).collect()} == {}
     assert line_dedup.without_repeated_lines(odd_docs).columns == odd_docs.columns

@@ -9,8 +9,6 @@ group stays.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +19,13 @@ from tillcast.llm.scratch import written
 MIN_WORDS = 5
 #: One word in so many may be edited.
 WORDS_PER_EDIT = 5
+#: All but letters, the marks on them, and digits.
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\n][^\p{L}\p{N}\n]*"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 0), its words as ``text`` and their ``hash`` of every comparable line."""
-    plain = F.regexp_replace(F.translate(F.lower("text"), "\t\r" + string.punctuation, "  "), " +", " ")
+    plain = F.regexp_replace(F.lower("text"), _BETWEEN_WORDS, " ")
     # a plain explode would compute the lines a second time, to filter documents without any
     return (docs.select("doc_id", F.posexplode_outer(F.split(plain, "\n")).alias("line", "text"))
             .select("doc_id", "line", F.trim("text").alias("text"))
