@@ -111,6 +111,13 @@ def test_typographic_signs_do_not_tell_lines_apart(spark):
     assert cut_from_second(spark, '"It\'s late" - he said, <<so go>> now', "\u201cIt\u2019s\xa0late\u201d \u2014 he said, \xabso go\xbb\u202fnow\u2026")
 
 
+def test_lines_without_spaces_take_part(spark):
+    # made-up sentences in Chinese, Japanese and Thai; the second of each pair has one letter changed
+    for line, changed in [("今天天气很好我们一起去公园散步", "今天天气很好我们一起去花园散步"), ("このサービスは予告なく変更される場合があります", "このサービスは予告なく変更される場合もあります"), ("ร้านนี้เปิดทุกวันตั้งแต่เช้าจนถึงค่ำ", "ร้านนี้เปิดทุกวันตั้งแต่เช้าจนถึงคำ")]:
+        assert cut_from_second(spark, line, line) and cut_from_second(spark, line, changed)
+    assert not cut_from_second(spark, "目录", "目录")
+
+
 def test_lines_of_odd_rows(odd_docs):
     assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(odd_docs).collect()} == {}
     assert line_dedup.without_repeated_lines(odd_docs).columns == odd_docs.columns

@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import connected_groups
 from tillcast.llm.scratch import written
 
-#: Shorter lines are headings, list marks and the like, and always stay.
-MIN_WORDS = 5
+#: Lines with fewer letters and digits are headings, list marks and the like, and always stay.
+MIN_LETTERS = 10
 #: One word in so many may be edited.
 WORDS_PER_EDIT = 5
+#: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]\p{M}*"
 #: All but letters, the marks on them, and digits.
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\n][^\p{L}\p{N}\n]*"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 0), its words as ``text`` and their ``hash`` of every comparable line."""
-    plain = F.regexp_replace(F.lower("text"), _BETWEEN_WORDS, " ")
+    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), _UNSPACED, " $0 "), _BETWEEN_WORDS, " ")
     # a plain explode would compute the lines a second time, to filter documents without any
     return (docs.select("doc_id", F.posexplode_outer(F.split(plain, "\n")).alias("line", "text"))
             .select("doc_id", "line", F.trim("text").alias("text"))
-            .where(F.size(F.split("text", " ")) >= MIN_WORDS).withColumn("hash", F.xxhash64("text")))
+            .where(F.length(F.replace("text", F.lit(" "), F.lit(""))) >= MIN_LETTERS).withColumn("hash", F.xxhash64("text")))
 
 
 def _runs(lines: DataFrame, length: int) -> DataFrame:
@@ -99,7 +101,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``lines``, the numbers (from 0) of its lines that stand elsewhere.
 
     Documents that lose nothing have no row. The occurrence that stays is the
-    first by doc_id and line. Lines of fewer than ``MIN_WORDS`` words, null
+    first by doc_id and line. Lines of fewer than ``MIN_LETTERS`` letters, null
     and empty texts have nothing to compare. Rows that share a doc_id are taken
     as one document.
     """
