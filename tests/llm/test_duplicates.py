@@ -118,6 +118,14 @@ def test_lines_without_spaces_take_part(spark):
     assert not cut_from_second(spark, "目录", "目录")
 
 
+@pytest.mark.parametrize("length", [5, 10, 15, 20, 25])
+def test_a_fifth_of_the_words_may_differ(spark, length):
+    words = [f"word{i}" for i in range(length)]
+    changed = [f"other{i}" if i % 5 == 2 else word for i, word in enumerate(words)]
+    assert cut_from_second(spark, " ".join(words), " ".join(changed))
+    assert not cut_from_second(spark, " ".join(words), " ".join(["more", *changed[1:]]))
+
+
 def test_lines_of_odd_rows(odd_docs):
     assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(odd_docs).collect()} == {}
     assert line_dedup.without_repeated_lines(odd_docs).columns == odd_docs.columns
