@@ -1,9 +1,10 @@
 """Near-duplicate documents by SimHash, joined in the middle.
 
 Two fingerprints that differ in few bits meet at a value half way between
-them. Every fingerprint emits all values within half the radius, and those
-that meet are linked to the smallest one there, so a large group of copies
-gives as many links as members and not all its pairs.
+them. A join on blocks of bits first finds the fingerprints that have a partner
+at all. Each of these emits all values within half the radius, and those that
+meet are linked to the smallest one there, so a large group of copies gives as
+many links as members and not all its pairs.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def _with_company(prints: DataFrame, max_bits: int) -> DataFrame:
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all of ``prints`` within ``max_bits`` bits.
 
-    ``prints`` has distinct values in ``print``. Each emits every value up to
+    ``prints`` has distinct values in ``print``. Each that has a partner emits every value up to
     ``max_bits // 2`` flips away. For an odd radius, partners at full distance
     differ in parity, so those with an odd number of ones go one flip further;
     half of the bits that differ always lie in one half of the fingerprint,
