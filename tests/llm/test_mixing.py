@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tillcast.llm import mixing
 
@@ -23,6 +24,13 @@ def test_mix_meets_targets_with_whole_copies(spark):
     assert {r.doc_id: r.copies for r in again} == {r.doc_id: r.copies for r in rows}
 
 
+def test_long_documents_leave_no_gap(spark):
+    # in each source one document holds a third of the words
+    docs = spark.createDataFrame([(i, "w " * (1000 if i % 201 == 0 else 10), f"s{i // 201}") for i in range(24 * 201)], "doc_id long, text string, source string")
+    mixed = mixing.mix(docs).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("words"), F.first("target").alias("target")).collect()
+    assert len(mixed) == 24 and all(abs(r.words - r.target) <= 10 for r in mixed)
+
+
 def test_mix_of_odd_rows(odd_docs):
     mixed = mixing.mix(odd_docs)
     assert sorted(mixed.columns) == sorted({*odd_docs.columns, "source_size", "copies"})

@@ -3,7 +3,8 @@
 A source that should appear f times its size takes every document floor(f)
 times. For the rest each document has an inclusion probability; documents are
 ranked by random odds over inclusion odds, and the source takes them in that
-order until its words are met. One last document closes what is left.
+order until its words are met. A document that no longer fits is skipped for
+later ones that do. One last document closes what is left.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tillcast.llm.scratch import written
 WEIGHTS = (5, 2, 1)
 #: Ranges of the sampling order that are summed before single documents are looked at.
 RANGES = 1024
+#: A place behind the whole sampling order.
+END = 2.0
 
 
 def word_count(text: Column) -> Column:
@@ -70,37 +73,53 @@ def _order() -> Column:
     return odds / (1 + odds)
 
 
-def _before_edge() -> Column:
-    return (F.floor(_order() * RANGES) < F.col("_edge")) | (_order() <= F.col("_last"))
+def _taken() -> Column:
+    stretch = F.exists("_stretches", lambda s: (_order() > s["after"]) & (_order() < s["before"]) & (F.col("size") <= s["room"]))
+    return F.coalesce(stretch | (_order() == F.coalesce("_closing", F.lit(-1.0))), F.lit(False))
 
 
-def _taken() -> Column:
-    return F.coalesce(_before_edge() | (_order() == F.coalesce("_closing", F.lit(-1.0))), F.lit(False))
+def _by_source(left: DataFrame, right: DataFrame, *also: Column, how: str = "left") -> DataFrame:
+    return left.alias("l").join(right.withColumnRenamed("source", "_of"), [F.col("l.source").eqNullSafe(F.col("_of")), *also], how).drop("_of")
 
 
-def _sampling_rules(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: certain whole copies, and where its sampling order ends.
+def _next_stretch(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """Go on along each source's order up to the first document that does not fit.
 
     The order is summed in ``RANGES`` ranges first, so only the documents of
-    the one range in which a source reaches its words are sorted.
+    the one range in which a source runs out of room are sorted.
     """
-    times = F.coalesce(F.col("target") / F.expr("nullif(source_size, 0)"), F.lit(0.0))
-    sources = (targets.withColumn("_whole", F.floor(times))
-               .withColumn("_share", times - F.col("_whole"))
-               .withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size")))
-    by_source = lambda left, right, *also: left.alias("l").join(
-        right.withColumnRenamed("source", "_of"), [F.col("l.source").eqNullSafe(F.col("_of")), *also], "left" if not also else "inner")
-    ranked = by_source(rows.where("size > 0"), sources).drop("_of").where("_share > 0").withColumn("_range", F.floor(_order() * RANGES))
+    fitting = (_by_source(ranked, state.select("source", "_after", "_room"), how="inner").where("_at > _after and size <= _room")
+               .withColumn("_range", F.floor(F.col("_at") * RANGES)))
     before = F.sum("n").over(Window.partitionBy("source").orderBy("_range")) - F.col("n")
-    edges = (ranked.groupBy("source", "_range", "_rest").agg(F.sum("size").alias("n")).withColumn("_before", before)
-             .where("_before <= _rest and _rest < _before + n").select("source", F.col("_range").alias("_edge"), "_before"))
-    in_edge = by_source(ranked, edges, F.col("_range") == F.col("_edge")).drop("_of")
-    so_far = F.col("_before") + F.sum("size").over(Window.partitionBy("source").orderBy(_order()))
-    ends = (in_edge.withColumn("_sum", so_far).groupBy("source", "_edge", "_before", "_rest")
-            .agg(F.coalesce(F.max(F.when(F.col("_sum") <= F.col("_rest"), _order())), F.lit(-1.0)).alias("_last"),
-                 F.max(F.when(F.col("_sum") <= F.col("_rest"), F.col("_sum"))).alias("_sum"))
-            .select("source", "_edge", "_last", (F.col("_rest") - F.coalesce("_sum", "_before")).alias("_gap")))
-    miss = F.abs(F.col("size") - F.col("_gap"))
-    closing = (by_source(ranked, ends).drop("_of").where(~_before_edge() & (miss < F.col("_gap")))
-               .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), _order().alias("order")))["order"].alias("_closing")))
-    return by_source(by_source(sources, ends).drop("_of", "_gap"), closing).drop("_of", "_rest")
+    ranges = fitting.groupBy("source", "_range", "_room").agg(F.sum("size").alias("n")).withColumn("_before", before)
+    edge = F.col("_before") + F.col("n") > F.col("_room")
+    ends = ranges.groupBy("source").agg(F.min(F.when(edge, F.col("_range"))).alias("_edge"),
+                                        F.max(F.when(~edge, F.col("_before") + F.col("n"))).alias("_used"))
+    ends = written(ends.withColumn("_used", F.coalesce("_used", F.lit(0))), "mix-ranges")
+    so_far = F.col("_used") + F.sum("size").over(Window.partitionBy("source").orderBy("_at"))
+    in_edge = _by_source(fitting, ends, F.col("_range") == F.col("_edge"), how="inner").withColumn("_sum", so_far)
+    stops = in_edge.groupBy("source").agg(F.min(F.when(F.col("_sum") > F.col("_room"), F.col("_at"))).alias("_stop"),
+                                          F.max(F.when(F.col("_sum") <= F.col("_room"), F.col("_sum"))).alias("_sum"))
+    stop = F.coalesce("_stop", F.lit(END))
+    stretch = F.struct(F.col("_after").alias("after"), stop.alias("before"), F.col("_room").alias("room"))
+    return (_by_source(_by_source(state, ends), stops)
+            .select("source", stop.alias("_after"), (F.col("_room") - F.coalesce("_sum", "_used", F.lit(0))).alias("_room"),
+                    F.concat("_stretches", F.array(stretch)).alias("_stretches")))
+
+
+def _sampling_rules(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source: certain whole copies, and which stretches of its sampling order it takes."""
+    times = F.coalesce(F.col("target") / F.expr("nullif(source_size, 0)"), F.lit(0.0))
+    sources = targets.withColumn("_whole", F.floor(times)).withColumn("_share", times - F.col("_whole"))
+    ranked = written(_by_source(rows.where("size > 0"), sources).where("_share > 0").select("source", "size", "_drawn", "_share", _order().alias("_at")), "mix-order")
+    state = sources.select("source", F.lit(-1.0).alias("_after"), (F.col("target") - F.col("_whole") * F.col("source_size")).alias("_room"),
+                           F.expr("cast(array() as array<struct<after: double, before: double, room: double>>)").alias("_stretches"))
+    while True:
+        # each stretch ends at a document larger than the room left, so the room shrinks quickly
+        state = written(_next_stretch(ranked, state), "mix-stretches")
+        if state.where((F.col("_after") < END) & (F.col("_room") >= 1)).isEmpty():
+            break
+    miss = F.abs(F.col("size") - F.col("_room"))
+    closing = (_by_source(ranked, state.withColumn("_closing", F.lit(None).cast("double"))).where(~_taken() & (miss < F.col("_room")))
+               .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), F.col("_at").alias("order")))["order"].alias("_closing")))
+    return _by_source(_by_source(sources, state.drop("_after", "_room")), closing)
