@@ -14,10 +14,13 @@ from tillcast.llm.near_duplicates import near_duplicate_groups
 from tillcast.llm.nearest import nearest_vectors, usable_vectors
 from tillcast.llm.pieces import read_tokenizer
 from tillcast.llm.scratch import show_library
+from tillcast.llm.sharding import shuffled_into_shards
+from tillcast.llm.token_alignment import aligned_tokens, with_link_counts
 from tillcast.llm.token_prefixes import token_prefixes
 
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 1024
+SHARDS = 8
 
 
 def tokenizer(name: str) -> str:
@@ -87,3 +90,23 @@ def nearest_sign_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest sign codes of every hundredth vector, exactly."""
     codes = usable_vectors(table(spark, folder, "embeddings")).select("vec_id", sign_code(F.col("vector")).alias("code"))
     return nearest_codes(codes, F.col("vec_id") % 100 == 0, k=10)
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie in every document, and how usual their links are."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    aligned = aligned_tokens(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return (with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle all documents into shards of equal row counts; where each went, with a checksum of its text."""
+    text = F.coalesce("text", F.lit(""))
+    return (shuffled_into_shards(table(spark, folder, "documents"), SHARDS)
+            .select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                    F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))

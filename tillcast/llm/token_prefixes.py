@@ -31,7 +31,7 @@ _WHITE = regex.compile(r"\s*")
 _ENDINGS = ("'re", "'ve", "'ll")
 
 
-def _byte_of() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """The byte behind each character of a byte-level vocabulary: printable
     bytes stand for themselves, the others follow from code point 256 on."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -47,7 +47,7 @@ class PrefixCounter(dict):
 
     def __init__(self, tokenizer_json: str, remember: int = 700_000):
         super().__init__()
-        model, byte_of = json.loads(tokenizer_json), _byte_of()
+        model, byte_of = json.loads(tokenizer_json), byte_of_character()
         as_bytes = lambda token: bytes(byte_of[c] for c in token)
         special = [t["content"] for t in model["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
