@@ -6,7 +6,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tillcast.llm import token_alignment
-from tillcast.llm.byte_bpe import byte_encoding
+from tillcast.llm.byte_bpe import ByteBpe, is_byte_level
 from tillcast.llm.pieces import read_tokenizer
 from tillcast.llm.token_prefixes import byte_of_character
 
@@ -69,9 +69,8 @@ def test_long_repeated_and_no_rows(odd_docs, files):
 
 
 def test_fast_encoding_equals_the_tokenizer(odd_docs):
-    tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
-    encoding = byte_encoding(read_tokenizer(path("byte_bpe_50k.json")))
-    for text in [r.text or "" for r in odd_docs.collect()]:
-        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
-    with pytest.raises(ValueError):
-        byte_encoding(read_tokenizer(path("word_bpe_49k.json")))
+    file = read_tokenizer(path("byte_bpe_50k.json"))
+    tokenizer, fast = Tokenizer.from_str(file), ByteBpe(file)
+    for text in [r.text or "" for r in odd_docs.collect()] + ["x" + " " * 1_100_000 + "<|endoftext|>y"]:
+        assert fast.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert is_byte_level(file) and not is_byte_level(read_tokenizer(path("word_bpe_49k.json")))

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS
 from tillcast.llm import huffman, packing, token_files
-from tillcast.llm.pieces import PieceEncoder, read_tokenizer
+from tillcast.llm.pieces import PieceEncoder, read_tokenizer, shared_encoder
 from tillcast.llm.token_prefixes import PrefixCounter, chars_within, token_prefixes, tokens_before
 
 
@@ -31,7 +31,7 @@ def mixed_texts(n):
 def test_piece_encoder_equals_whole_text_encoding(tokenizer_json):
     texts = [t or "" for t in ODD_TEXTS] + mixed_texts(200)
     whole = Tokenizer.from_str(tokenizer_json)
-    for text, ids in zip(texts, PieceEncoder(tokenizer_json).encode(texts)):
+    for text, ids in zip(texts, shared_encoder(tokenizer_json)(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
@@ -128,3 +128,11 @@ def test_plan_is_as_good_as_placing_each_piece():
 def test_checksums_are_those_of_zlib(spark):
     ids = np.asarray([5, 50000], "<u4").tobytes()
     assert spark.createDataFrame([(ids,)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)
+
+
+def test_plain_words_equal_the_tokenizer():
+    file = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = PieceEncoder(file)
+    letters = [chr(c) for c in [*range(33, 127), *range(0xC0, 0x250)] if chr(c) != "İ"]
+    words = letters + [f"A{c}b{c}.{c}1{c}'Re" for c in letters] + ["don't", "3,000.50", "(Hello)!", "zażółć", "x<y>z"]
+    assert encoder.words.encode(words) == encoder._encode_each(words)

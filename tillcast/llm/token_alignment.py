@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.byte_bpe import byte_encoding
+from tillcast.llm.byte_bpe import ByteBpe, is_byte_level
 from tillcast.llm.scratch import written
 
 #: Characters of text that are aligned at a time, unless one text is longer.
@@ -29,23 +28,24 @@ class Tokens:
 
     def __init__(self, file: bytes):
         if file.lstrip().startswith(b"{"):
-            encoding = byte_encoding(file.decode())
-            # strings of special tokens are ordinary text here
-            self.encode = lambda texts: [encoding.encode_ordinary(" " + text) for text in texts]
-            plain = {encoding.encode_single_token(token): token for token in encoding.token_byte_values()}
-            self.bytes_of = [plain.get(i, b"") for i in range(encoding.n_vocab)]
+            if not is_byte_level(file.decode()):
+                raise ValueError("only byte-level BPE and SentencePiece tokenizers keep all bytes of a text")
+            tokenizer = ByteBpe(file.decode(), special_as_text=True)
+            self.encode = lambda texts: [tokenizer.encode(f" {text}") for text in texts]
+            token_of = {i: token for token, i in tokenizer.ranks.items()}
+            self.bytes_of = [token_of.get(i, b"") for i in range(max(token_of) + 1)]
         else:
             import sentencepiece
 
             pieces = sentencepiece.SentencePieceProcessor(model_proto=file)
-            self.encode = lambda texts: pieces.encode(texts, num_threads=1)  # puts a space before each text itself
+            self.encode = lambda texts: list(map(np.array, pieces.encode(texts, num_threads=1)))  # puts a space before each text itself
             self.bytes_of = [bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
                              for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
         self.size_of = np.array(list(map(len, self.bytes_of)))
 
-    def covers(self, ids: list[int], text: str) -> bool:
+    def covers(self, ids: np.ndarray, text: str) -> bool:
         """Whether the tokens' bytes are those of a space and the text."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)) == f" {text}".encode()
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())) == f" {text}".encode()
 
 
 class Aligner:
@@ -61,9 +61,9 @@ class Aligner:
         """``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links`` (A ids, B ids, times) of each text."""
         coded = [side.encode(texts) for side in self.sides]
         whole = [bool(text) and all(side.covers(ids, text) for side, ids in zip(self.sides, both)) for text, *both in zip(texts, *coded)]
-        coded = [[ids if ok else [] for ids, ok in zip(own, whole)] for own in coded]
+        coded = [[ids if ok else ids[:0] for ids, ok in zip(own, whole)] for own in coded]
         counts = [np.fromiter(map(len, own), np.int64, len(texts)) for own in coded]
-        ids = [np.fromiter(chain.from_iterable(own), np.int64, n.sum()) for own, n in zip(coded, counts)]
+        ids = [np.concatenate(own).astype(np.int64) for own in coded]
         sizes = [side.size_of[own] for side, own in zip(self.sides, ids)]
         ends = [np.cumsum(own) for own in sizes]  # whole texts lie one behind the other on both sides
 
