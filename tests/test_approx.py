@@ -1,11 +1,15 @@
 """Approximate queries checked against exact recomputation."""
 
 import math
+import random
+import statistics
 
 from pyspark.sql import functions as F
 
+from tillcast.operators import demand as dm
 from tillcast.operators import evaluation as ev
 from tillcast.plans import demand
+from tillcast.plans.sales import cleaned_sales
 
 
 def test_approx_daily_orders_within_bounds(spark, small_dir):
@@ -36,3 +40,39 @@ def test_approx_medians_within_rank_window(spark, small_dir):
         hi = min(max(math.ceil(0.51 * n), 1), n)
         assert values[lo - 1] <= approx[feature]["median"] <= values[hi - 1]
         assert approx[feature]["median"] in values
+
+
+def test_orders_of_any_days_from_stored_summaries(spark, small_dir):
+    sales = cleaned_sales(spark, small_dir).withColumn("Date", F.to_date("DateTime"))
+    summaries = demand.order_summaries(spark, small_dir)
+    for first, last in (("2024-03-05", "2024-03-20"), ("2024-01-01", "2025-12-31")):
+        inside = F.col("Date").between(first, last)
+        found = dm.orders_of(summaries.where(inside)).first()
+        exact = sales.where(inside).agg(F.count_distinct("ReceiptNumber"), F.sum("TotalAmount").cast("double")).first()
+        assert abs(found.ApproxOrders - exact[0]) <= 0.05 * exact[0] + 1 and found.Revenue == exact[1]
+
+
+def test_period_orders_within_bounds(spark, small_dir):
+    sales = cleaned_sales(spark, small_dir)
+    rows = {(r.PeriodType, r.PeriodStart, r.Outlet): r for r in demand.approx_period_orders(spark, small_dir).collect()}
+    exact = {}
+    for r in sales.select("Outlet", "ReceiptNumber", F.to_date("DateTime").alias("d")).collect():
+        for outlet in {r.Outlet, None}:
+            for key in (("month", r.d.replace(day=1)), ("quarter", r.d.replace(month=(r.d.month - 1) // 3 * 3 + 1, day=1)), ("year", r.d.replace(month=1, day=1)), ("all", None)):
+                exact.setdefault((*key, outlet), set()).add(r.ReceiptNumber)
+    first = sales.agg(F.min(F.to_date("DateTime"))).first()[0]
+    exact = {(kind, start or first, outlet): len(numbers - {None}) for (kind, start, outlet), numbers in exact.items()}
+    assert rows.keys() == exact.keys()
+    misses = [abs(rows[k].ApproxOrders - n) / max(1, 0.05 * n) for k, n in exact.items()]
+    assert max(misses) <= 3 and sum(m <= 1 for m in misses) >= 0.95 * len(misses)
+
+
+def test_exact_medians_equal_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(ev, "RANGES", 8)
+    draw = random.Random(5)
+    values = {"even": [1, 2, 10, 10], "one": [7], "none": [None, None], "ties": [3] * 500 + [4] * 500 + [None], "wide": [draw.gauss(0, 1e6) for _ in range(999)],
+              "few high": [0] * 700 + [draw.random() for _ in range(700)], "same": [2.5] * 40}
+    long = spark.createDataFrame([(f, None if v is None else float(v)) for f, own in values.items() for v in own], "feature string, value double").repartition(5)
+    found = {r.feature: (r.median, r.non_null) for r in ev.exact_medians(long).collect()}
+    known = {f: [v for v in own if v is not None] for f, own in values.items()}
+    assert found == {f: (statistics.median(own) if own else None, len(own)) for f, own in known.items()}

@@ -12,6 +12,7 @@ CASES = [
     (demand.daily_dataset_checks, demand.DAILY_DATASET_CHECKS_SQL),
     (demand.outlet_date_coverage, demand.OUTLET_DATE_COVERAGE_SQL),
     (demand.missing_dates, demand.MISSING_DATES_SQL),
+    (demand.outlet_closures, demand.OUTLET_CLOSURES_SQL),
     (demand.ml_feature_table, demand.ML_FEATURE_TABLE_SQL),
     (demand.chronological_split, demand.CHRONOLOGICAL_SPLIT_SQL),
     (demand.train_medians, demand.TRAIN_MEDIANS_SQL),

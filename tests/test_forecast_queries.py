@@ -16,10 +16,12 @@ CASES = [
     (fq.forecast_overview, fq.FORECAST_OVERVIEW_SQL),
     (fq.forecast_extreme_days, fq.FORECAST_EXTREME_DAYS_SQL),
     (fq.dash_kpis, fq.DASH_KPIS_SQL),
+    (fq.dash_sales_summary, fq.DASH_SALES_SUMMARY_SQL),
     (fq.dash_monthly, fq.DASH_MONTHLY_SQL),
     (fq.dash_outlet, fq.DASH_OUTLET_SQL),
     (fq.dash_breakdowns, fq.DASH_BREAKDOWNS_SQL),
     (fq.dash_forecast_view, fq.DASH_FORECAST_VIEW_SQL),
+    (fq.dash_forecast_series, fq.DASH_FORECAST_SERIES_SQL),
     (fq.dash_outlet_signals, fq.DASH_OUTLET_SIGNALS_SQL),
 ]
 

@@ -11,6 +11,7 @@ CASES = [
     (items.match_tier_counts, items.MATCH_TIER_COUNTS_SQL),
     (jobs.item_sales_build, items.ITEM_SALES_BUILD_SQL),
     (items.unmatched_items, items.UNMATCHED_ITEMS_SQL),
+    (items.unmatched_item_review, items.UNMATCHED_ITEM_REVIEW_SQL),
     (items.item_count_mismatches, items.ITEM_COUNT_MISMATCHES_SQL),
     (items.revenue_reconciliation, items.REVENUE_RECONCILIATION_SQL),
     (items.item_dataset_summary, items.ITEM_DATASET_SUMMARY_SQL),

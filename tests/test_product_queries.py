@@ -13,6 +13,7 @@ CASES = [
     (products.top10_revenue_concentration, products.TOP10_REVENUE_CONCENTRATION_SQL),
     (products.price_units_correlation, products.PRICE_UNITS_CORRELATION_SQL),
     (products.top_products, products.TOP_PRODUCTS_SQL),
+    (products.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 

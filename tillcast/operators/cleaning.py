@@ -150,6 +150,15 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     return per_col.crossJoin(F.broadcast(duplicate_rows(df)))
 
 
+def preview(df: DataFrame, table_name: str, rows: int = 5) -> DataFrame:
+    """The first rows that a reader meets, one output row per shown row and column.
+
+    Only as much of the table is read as these few rows take."""
+    shown = [(table_name, number, column, None if value is None else str(value))
+             for number, row in enumerate(df.head(rows), 1) for column, value in row.asDict().items()]
+    return df.sparkSession.createDataFrame(shown, "table_name string, sample_row int, column_name string, value string")
+
+
 def missing_cells(df: DataFrame) -> Column:
     """Aggregate expression: NULL cells summed over all columns of ``df``."""
     return reduce(lambda a, b: a + b,

@@ -131,3 +131,45 @@ def weekday_profile(daily: DataFrame) -> DataFrame:
     week = daily.select("Outlet").distinct().select("Outlet", F.posexplode(names).alias("DayOrder", "DayName"))
     return (week.join(observed, ["Outlet", "DayOrder"], "left")
             .select("Outlet", "DayOrder", "DayName", F.coalesce("Days", F.lit(0)).cast("bigint").alias("Days"), "AverageOrders", "AverageRevenue"))
+
+
+def closures(daily: DataFrame) -> DataFrame:
+    """Stretches of days on which an outlet sold nothing, from its first day to
+    the last day of all. ``NetworkDays`` are those on which nobody sold, which
+    points to a failed export."""
+    everyone = daily.agg(F.max("Date").alias("_last"), F.collect_set("Date").alias("_open"))  # one value per calendar day
+    to = F.coalesce(F.date_sub(F.lead("Date").over(_series()), 1), "_last")
+    gaps = (daily.select("Outlet", "Date").crossJoin(F.broadcast(everyone))
+            .select("Outlet", F.date_add("Date", 1).alias("ClosedFrom"), to.alias("ClosedTo"), "_last", "_open")
+            .where("ClosedFrom <= ClosedTo").withColumn("Days", F.datediff("ClosedTo", "ClosedFrom").cast("bigint") + 1))
+    sold = F.size(F.filter("_open", lambda d: d.between(F.col("ClosedFrom"), F.col("ClosedTo"))))
+    return gaps.select("Outlet", "ClosedFrom", "ClosedTo", "Days", (F.col("Days") - sold).alias("NetworkDays"),
+                       (F.col("ClosedTo") == F.col("_last")).alias("StillClosed"))
+
+
+# ------------------------------------------------ orders of any range of days
+def order_summaries(sales: DataFrame) -> DataFrame:
+    """One small row per outlet and day: a sketch of its receipt numbers and its
+    exact revenue. Sketches of any rows can be merged, so a number that comes on
+    several days or at several outlets counts once."""
+    return sales.groupBy(F.to_date("DateTime").alias("Date"), "Outlet").agg(
+        F.hll_sketch_agg("ReceiptNumber").alias("Receipts"), F.sum("TotalAmount").alias("Revenue"))
+
+
+def orders_of(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Approximate distinct orders and exact revenue of the summarised days, per ``keys``."""
+    return summaries.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("Receipts")).alias("ApproxOrders"), F.sum("Revenue").cast("double").alias("Revenue"))
+
+
+def period_orders(summaries: DataFrame) -> DataFrame:
+    """Orders per month, quarter, year and the whole history, for each outlet and
+    for all together (Outlet NULL)."""
+    first = summaries.agg(F.min("Date").alias("_first"))
+    periods = F.array(*[F.struct(F.lit(p).alias("PeriodType"), F.trunc("Date", p).alias("PeriodStart")) for p in ("month", "quarter", "year")],
+                      F.struct(F.lit("all").alias("PeriodType"), F.col("_first").alias("PeriodStart")))
+    everyone = F.lit(None).cast("string")
+    own_and_all = F.when(F.col("Outlet").isNull(), F.array(everyone)).otherwise(F.array("Outlet", everyone))
+    placed = (summaries.crossJoin(F.broadcast(first)).withColumn("Outlet", F.explode(own_and_all))
+              .select("Outlet", "Receipts", "Revenue", F.explode(periods).alias("p")).select("p.*", "Outlet", "Receipts", "Revenue"))
+    return orders_of(placed, "PeriodType", "PeriodStart", "Outlet")

@@ -52,19 +52,40 @@ def history_state(daily: DataFrame, window: int = HISTORY, min_rows: int = HISTO
     return state.select("Outlet", F.col("n").cast("bigint").alias("n"), hist.alias("hist"))
 
 
+def states_before(daily: DataFrame, starts: DataFrame, window: int = HISTORY) -> DataFrame:
+    """(Outlet, Start, hist): what an outlet's history was before each start day.
+
+    ``starts`` has distinct days in ``Date``, few enough for one row. ``hist``
+    holds the last ``window`` Orders before the start; outlets with fewer are
+    left out there. Each row of ``daily`` serves the starts up to the next one,
+    so no outlet's history is joined with all starts.
+    """
+    series = Window.partitionBy("Outlet").orderBy("Date")
+    known = daily.where(F.col("Outlet").isNotNull()).select(
+        "Outlet", "Date", F.lead("Date").over(series).alias("_next"),
+        F.collect_list(F.col("Orders").cast("double")).over(series.rowsBetween(1 - window, 0)).alias("hist"))
+    days = starts.agg(F.collect_set("Date").alias("_days"))
+    served = F.filter("_days", lambda s: (s > F.col("Date")) & (F.col("_next").isNull() | (s <= F.col("_next"))))
+    return (known.where(F.size("hist") == window).crossJoin(F.broadcast(days))
+            .select("Outlet", F.explode(served).alias("Start"), "hist"))
+
+
 def clip_round(c: Column) -> Column:
     """Forecast value: below 0 becomes 0, then rounded half to even."""
     return F.bround(F.greatest(c, F.lit(0.0)), 0)
 
 
-def recursive_naive(state: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """(Outlet, step, ForecastOrders): each step appends the 7th last value of
-    the history extended by earlier steps. One ``aggregate`` per outlet."""
+def naive_steps(hist: Column, horizon: int = HORIZON) -> Column:
+    """``horizon`` forecasts, each the 7th last value of the history extended by earlier ones."""
     extended = F.aggregate(
-        F.sequence(F.lit(1), F.lit(horizon)), F.col("hist"),
+        F.sequence(F.lit(1), F.lit(horizon)), hist,
         lambda acc, _t: F.concat(acc, F.array(clip_round(F.element_at(acc, -7)))))
-    steps = F.slice(extended, -horizon, horizon)
-    return state.select("Outlet", F.posexplode(steps).alias("_p", "_v")).select(
+    return F.slice(extended, -horizon, horizon)
+
+
+def recursive_naive(state: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """(Outlet, step, ForecastOrders) by the naive rule. One ``aggregate`` per outlet."""
+    return state.select("Outlet", F.posexplode(naive_steps(F.col("hist"), horizon)).alias("_p", "_v")).select(
         "Outlet", (F.col("_p") + 1).alias("step"), F.col("_v").cast("int").alias("ForecastOrders"))
 
 

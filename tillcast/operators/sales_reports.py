@@ -109,16 +109,38 @@ def loyalty_sales(enriched: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- dashboard
-# The dashboard counts receipt rows (non-NULL receipt numbers, repeats
-# included) instead of distinct receipts.
+# All sales panels of the dashboard read one small summary. They count sales
+# rows (repeats included) instead of distinct receipts.
 
-def _receipt_rows():
-    return F.count("ReceiptNumber").alias("ReceiptRows")
+def dash_summary(enriched: DataFrame) -> DataFrame:
+    """(Outlet, panel, value) -> Revenue, SalesRows, ReceiptRows, Items.
 
+    Outlet NULL stands for all outlets together, where sales without an outlet
+    count too. Every sales row is summed once per panel; the network's figures
+    are then added up from those of the outlets.
+    """
+    panels = {"total": F.lit("all"), "month": F.date_format("DateTime", "yyyy-MM"), "weekday": F.col("DayName"),
+              "hour": F.col("Hour").cast("string"), "payment": F.col("PaymentMethod"), "time_period": F.col("TimePeriod")}
+    long = enriched.select("Outlet", "TotalAmount", "TotalItem", "ReceiptNumber", F.explode(F.array(
+        *[F.struct(F.lit(panel).alias("panel"), value.alias("value")) for panel, value in panels.items()])).alias("p"))
+    by_outlet = long.where(F.col("p.value").isNotNull()).groupBy("Outlet", "p.panel", "p.value").agg(
+        F.sum("TotalAmount").alias("Revenue"), F.count(F.lit(1)).alias("SalesRows"),
+        F.count("ReceiptNumber").alias("ReceiptRows"), F.sum("TotalItem").alias("Items"))
+    everyone = F.lit(None).cast("string")
+    own_and_all = F.when(F.col("Outlet").isNull(), F.array(everyone)).otherwise(F.array("Outlet", everyone))
+    return (by_outlet.withColumn("Outlet", F.explode(own_and_all)).groupBy("Outlet", "panel", "value")
+            .agg(F.sum("Revenue").cast("double").alias("Revenue"), *[F.sum(c).alias(c) for c in ("SalesRows", "ReceiptRows", "Items")]))
+
+
+def _panel(summary: DataFrame, *panels: str) -> DataFrame:
+    return summary.where(F.col("Outlet").isNull() & F.col("panel").isin(*panels))
 
-def dash_kpis(sales: DataFrame, forecast: DataFrame, horizon: int = 14) -> DataFrame:
+
+def dash_kpis(summary: DataFrame, forecast: DataFrame, horizon: int = 14) -> DataFrame:
     """Headline tiles: sales totals and forecast totals."""
-    s = sales.agg(_revenue(), F.count(F.lit(1)).alias("ReceiptRows"), _items())
+    s = _panel(summary, "total").agg(F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("Revenue"),
+                                     F.coalesce(F.sum("SalesRows"), F.lit(0)).alias("ReceiptRows"),
+                                     F.coalesce(F.sum("Items"), F.lit(0)).alias("Items"))
     s = s.withColumn("AOV", F.when(F.col("ReceiptRows") > 0,
                                    F.col("Revenue") / F.col("ReceiptRows")).otherwise(F.lit(0.0)))
     f = forecast.agg(
@@ -129,41 +151,31 @@ def dash_kpis(sales: DataFrame, forecast: DataFrame, horizon: int = 14) -> DataF
                                  "AverageDailyForecast", "ForecastOutlets")
 
 
-def dash_monthly(sales: DataFrame) -> DataFrame:
+def dash_monthly(summary: DataFrame) -> DataFrame:
     """Revenue and receipt rows per yyyy-MM."""
-    return (sales.groupBy(F.date_format("DateTime", "yyyy-MM").alias("YearMonth"))
-            .agg(_revenue(), _receipt_rows()))
+    return _panel(summary, "month").select(F.col("value").alias("YearMonth"), "Revenue", "ReceiptRows")
 
 
-def dash_outlet(sales: DataFrame) -> DataFrame:
+def dash_outlet(summary: DataFrame) -> DataFrame:
     """Outlet table with receipt-row AOV and revenue share."""
-    grouped = (sales.where(F.col("Outlet").isNotNull()).groupBy("Outlet")
-               .agg(_revenue(), _receipt_rows(), _items()))
-    return grouped.select(
+    return summary.where(F.col("Outlet").isNotNull() & (F.col("panel") == "total")).select(
         "Outlet", "Revenue", "ReceiptRows", "Items",
         ratio(F.col("Revenue"), F.col("ReceiptRows")).alias("AOV"),
         percent(F.col("Revenue"), F.sum("Revenue").over(_all())).alias("RevenueShare"))
 
 
-def dash_breakdowns(enriched: DataFrame) -> DataFrame:
+def dash_breakdowns(summary: DataFrame) -> DataFrame:
     """(dimension, value) -> Revenue, ReceiptRows for weekday, hour, payment
-    method and time period, in one pass over the sales rows."""
-    dims = F.array(
-        F.struct(F.lit("weekday").alias("dimension"), F.col("DayName").alias("value")),
-        F.struct(F.lit("hour").alias("dimension"), F.col("Hour").cast("string").alias("value")),
-        F.struct(F.lit("payment").alias("dimension"), F.col("PaymentMethod").alias("value")),
-        F.struct(F.lit("time_period").alias("dimension"), F.col("TimePeriod").alias("value")))
-    long = enriched.select(F.explode(dims).alias("d"), "TotalAmount", "ReceiptNumber").select(
-        "d.dimension", "d.value", "TotalAmount", "ReceiptNumber")
-    grouped = (long.where(F.col("value").isNotNull()).groupBy("dimension", "value")
-               .agg(_revenue(), _receipt_rows()))
-    weekdays = cal.weekday_dimension(enriched.sparkSession).select(
+    method and time period."""
+    grouped = _panel(summary, "weekday", "hour", "payment", "time_period").select(
+        F.col("panel").alias("dimension"), "value", "Revenue", "ReceiptRows")
+    weekdays = cal.weekday_dimension(summary.sparkSession).select(
         F.lit("weekday").alias("dimension"), F.col("DayName").alias("value"))
     # keep all seven weekdays, with NULL measures on a weekday without sales
     absent = weekdays.join(grouped, ["dimension", "value"], "left_anti").select(
         "dimension", "value", F.lit(None).cast("double").alias("Revenue"),
         F.lit(None).cast("bigint").alias("ReceiptRows"))
-    return grouped.select("dimension", "value", "Revenue", "ReceiptRows").unionByName(absent)
+    return grouped.unionByName(absent)
 
 
 def payment_method_normalised(sales: DataFrame) -> DataFrame:

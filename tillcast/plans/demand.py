@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import demand as dm
 from tillcast.operators import evaluation as ev
 from tillcast.plans import sql
-from tillcast.plans.sales import cleaned_sales
+from tillcast.plans.sales import cleaned_sales, stored_table
 
 
 def daily_table(spark: SparkSession, folder: str) -> DataFrame:
-    return dm.build_daily_table(cleaned_sales(spark, folder))
+    """The outlet-days with all features, which model and forecast queries read."""
+    return stored_table(spark, folder, "daily_table", ["receipts"], lambda: dm.build_daily_table(cleaned_sales(spark, folder)))
 
 
 def split_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +60,7 @@ def with_daily(body: str, more: str = "") -> str:
 
 def daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Per outlet-day: orders, items, revenue, net revenue, tax, AOV."""
-    return dm.daily_demand(cleaned_sales(spark, folder))
+    return daily_table(spark, folder).select(*dm.DAILY_COLUMNS)
 
 
 DAILY_DEMAND_SQL = with_daily("SELECT * FROM daily")
@@ -115,7 +116,7 @@ FROM daily_table""")
 
 def outlet_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per outlet: first and last sales day, days with sales, rows."""
-    return dm.outlet_date_coverage(dm.daily_demand(cleaned_sales(spark, folder)))
+    return dm.outlet_date_coverage(daily_demand(spark, folder))
 
 
 OUTLET_DATE_COVERAGE_SQL = with_daily(
@@ -125,7 +126,7 @@ OUTLET_DATE_COVERAGE_SQL = with_daily(
 
 def missing_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Days inside the sales period without any sales."""
-    return dm.missing_dates(dm.daily_demand(cleaned_sales(spark, folder)))
+    return dm.missing_dates(daily_demand(spark, folder))
 
 
 MISSING_DATES_SQL = with_daily("""
@@ -217,3 +218,29 @@ def daily_demand_densified(spark: SparkSession, folder: str) -> DataFrame:
 def outlet_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The staffing view: what each outlet sells on each weekday."""
     return dm.weekday_profile(daily_demand(spark, folder))
+
+
+def outlet_closures(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each outlet sold nothing."""
+    return dm.closures(daily_demand(spark, folder))
+
+
+OUTLET_CLOSURES_SQL = with_daily("""
+SELECT Outlet, min(day) AS ClosedFrom, max(day) AS ClosedTo, count(*) AS Days,
+  count(*) FILTER (WHERE day NOT IN (SELECT Date FROM daily)) AS NetworkDays,
+  max(day) = (SELECT max(Date) FROM daily) AS StillClosed
+FROM (SELECT Outlet, day, day - CAST(row_number() OVER (PARTITION BY Outlet ORDER BY day) AS INTEGER) AS stretch
+      FROM (SELECT Outlet, CAST(unnest(generate_series(min(Date), (SELECT max(Date) FROM daily), INTERVAL 1 DAY)) AS DATE) AS day
+            FROM daily GROUP BY Outlet) c
+      WHERE NOT EXISTS (SELECT 1 FROM daily d WHERE d.Outlet = c.Outlet AND d.Date = c.day))
+GROUP BY Outlet, stretch""")
+
+
+def order_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summaries from which orders of any range of days are answered."""
+    return stored_table(spark, folder, "order_summaries", ["receipts"], lambda: dm.order_summaries(cleaned_sales(spark, folder)))
+
+
+def approx_period_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct orders of every month, quarter, year and the whole history."""
+    return dm.period_orders(order_summaries(spark, folder))

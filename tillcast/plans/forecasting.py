@@ -11,22 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import demand as dm
 from tillcast.operators import forecast as fc
 from tillcast.operators import insights as ins
 from tillcast.operators import product_reports as pr
 from tillcast.operators import report_lines as rl
 from tillcast.operators import sales_reports as sr
-from tillcast.operators.cleaning import add_time_features
 from tillcast.plans import products as products_plan
 from tillcast.plans import sql
-from tillcast.plans.demand import with_daily
+from tillcast.plans.demand import daily_demand, with_daily
 from tillcast.plans.items import item_sales
-from tillcast.plans.sales import cleaned_sales
-
-
-def daily(spark: SparkSession, folder: str) -> DataFrame:
-    return dm.daily_demand(cleaned_sales(spark, folder))
+from tillcast.plans.sales import enriched_sales, stored_table
 
 
 def naive_forecast_from_daily(d: DataFrame, horizon: int = fc.HORIZON) -> DataFrame:
@@ -36,7 +30,7 @@ def naive_forecast_from_daily(d: DataFrame, horizon: int = fc.HORIZON) -> DataFr
 
 
 def naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return naive_forecast_from_daily(daily(spark, folder))
+    return naive_forecast_from_daily(daily_demand(spark, folder))
 
 
 def naive_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +64,7 @@ def with_forecast(body: str, more: str = "") -> str:
 # ---------------------------------------------------------------- forecast
 def future_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every outlet x the 14 days after the last sales day, with calendar columns."""
-    return fc.future_calendar(daily(spark, folder))
+    return fc.future_calendar(daily_demand(spark, folder))
 
 
 FUTURE_CALENDAR_SQL = with_forecast("""
@@ -291,9 +285,23 @@ def recommendation_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- dashboard
+def dash_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The small written table behind all sales panels."""
+    return stored_table(spark, folder, "dash_sales_summary", ["receipts"], lambda: sr.dash_summary(enriched_sales(spark, folder)))
+
+
+DASH_SALES_SUMMARY_SQL = with_daily("""
+SELECT o.Outlet, p.panel, p.value, CAST(sum(TotalAmount) AS DOUBLE) AS Revenue, count(*) AS SalesRows,
+  count(ReceiptNumber) AS ReceiptRows, CAST(sum(TotalItem) AS BIGINT) AS Items
+FROM sales s, LATERAL (SELECT s.Outlet WHERE s.Outlet IS NOT NULL UNION ALL SELECT NULL) o(Outlet),
+  LATERAL (VALUES ('total', 'all'), ('month', strftime(s.DateTime, '%Y-%m')), ('weekday', s.DayName), ('hour', CAST(s.Hour AS VARCHAR)),
+                  ('payment', s.PaymentMethod), ('time_period', s.TimePeriod)) p(panel, value)
+WHERE p.value IS NOT NULL GROUP BY ALL""")
+
+
 def dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline tiles: sales totals with receipt rows, forecast totals."""
-    return sr.dash_kpis(cleaned_sales(spark, folder), naive_forecast(spark, folder))
+    return sr.dash_kpis(dash_sales_summary(spark, folder), naive_forecast(spark, folder))
 
 
 DASH_KPIS_SQL = with_forecast("""
@@ -309,7 +317,7 @@ SELECT s.*, f.* FROM
 
 def dash_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and receipt rows per year-month."""
-    return sr.dash_monthly(cleaned_sales(spark, folder))
+    return sr.dash_monthly(dash_sales_summary(spark, folder))
 
 
 DASH_MONTHLY_SQL = with_daily("""
@@ -320,7 +328,7 @@ FROM sales GROUP BY 1""")
 
 def dash_outlet(spark: SparkSession, folder: str) -> DataFrame:
     """Outlet table with receipt rows, AOV and revenue share."""
-    return sr.dash_outlet(cleaned_sales(spark, folder))
+    return sr.dash_outlet(dash_sales_summary(spark, folder))
 
 
 DASH_OUTLET_SQL = with_daily("""
@@ -333,7 +341,7 @@ FROM (SELECT Outlet, CAST(coalesce(sum(TotalAmount), 0) AS DOUBLE) AS Revenue,
 
 def dash_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and receipt rows by weekday, hour, payment method and period."""
-    return sr.dash_breakdowns(add_time_features(cleaned_sales(spark, folder)))
+    return sr.dash_breakdowns(dash_sales_summary(spark, folder))
 
 
 DASH_BREAKDOWNS_SQL = with_daily("""
@@ -369,6 +377,17 @@ SELECT Outlet, CAST(sum(ForecastOrders) AS BIGINT), avg(ForecastOrders),
 FROM levels GROUP BY Outlet""")
 
 
+def dash_forecast_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast orders per day for All Outlets and each outlet."""
+    return ins.dash_forecast_series(naive_levels(spark, folder))
+
+
+DASH_FORECAST_SERIES_SQL = with_forecast("""
+SELECT 'All Outlets' AS selection, Date, CAST(sum(ForecastOrders) AS BIGINT) AS ForecastOrders FROM levels GROUP BY Date
+UNION ALL
+SELECT Outlet, Date, CAST(ForecastOrders AS BIGINT) FROM levels WHERE Outlet <> 'All Outlets'""")
+
+
 def dash_outlet_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Outlet forecast summary with the share-based staffing message."""
     return ins.dash_outlet_signals(naive_forecast(spark, folder))

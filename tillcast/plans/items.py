@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import catalog as cat
+from tillcast.operators import catalog_review
 from tillcast.operators import items as it
 from tillcast.plans import sql
 from tillcast.plans.sales import cleaned_sales, stored_table
@@ -101,6 +102,22 @@ UNMATCHED_ITEMS_SQL = sql.with_items(
     "WHERE MatchTier IS NULL")
 
 
+def unmatched_item_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Work list for repairing the catalog: unmatched texts with their closest key."""
+    return catalog_review.unmatched_review(parsed_items(spark, folder), prepared_catalog(spark, folder))
+
+
+UNMATCHED_ITEM_REVIEW_SQL = sql.with_items("""
+SELECT k AS item_key, count(*) AS Occurrences, count(DISTINCT ReceiptNumber) AS Receipts,
+  (SELECT count(*) FROM catalog WHERE label_key = k OR name_key = k) AS CatalogProducts,
+  any_value(c.closest.key) AS ClosestKey, any_value(c.closest.edits) AS EditDistance
+FROM matched LEFT JOIN (
+  SELECT text, min({'edits': CAST(levenshtein(text, key) AS INTEGER), 'key': key}) AS closest
+  FROM (SELECT DISTINCT k AS text FROM matched WHERE MatchTier IS NULL), keys GROUP BY text) c ON k = c.text
+WHERE MatchTier IS NULL GROUP BY k""",
+    "keys AS (SELECT label_key AS key FROM catalog WHERE label_key <> '' UNION SELECT name_key FROM catalog WHERE name_key <> '')")
+
+
 def item_count_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt rows whose TotalItem differs from the number of listed items."""
     return it.item_count_mismatches(cleaned_sales(spark, folder))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators import baskets
 from tillcast.operators import items as it
 from tillcast.operators import product_reports as pr
 from tillcast.operators import report_lines as rl
 from tillcast.plans import sql
-from tillcast.plans.items import item_sales
+from tillcast.plans.items import item_sales, prepared_catalog
 
 _UNITS = "CAST(coalesce(sum(coalesce(ItemQuantity, 1)), 0) AS BIGINT) AS UnitsSold"
 _REV = "CAST(coalesce(sum(AllocatedRevenue), 0) AS DOUBLE) AS AllocatedRevenue"
@@ -156,6 +157,25 @@ def approx_product_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return pr.approx_product_receipts(item_sales(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products on common receipts, for bundles and menu placement."""
+    return baskets.bought_together(item_sales(spark, folder), prepared_catalog(spark, folder))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = sql.with_items("""
+SELECT ProductA, ProductB, a.ProductLabel AS LabelA, b.ProductLabel AS LabelB, BasketsTogether, sa.n AS BasketsA, sb.n AS BasketsB,
+  BasketsTogether / total.n AS Support, BasketsTogether / sa.n AS ConfidenceAB, BasketsTogether / sb.n AS ConfidenceBA,
+  BasketsTogether * total.n / (sa.n * sb.n) AS Lift
+FROM (SELECT x.ProductId AS ProductA, y.ProductId AS ProductB, count(*) AS BasketsTogether
+      FROM held x JOIN held y ON x.basket = y.basket AND x.ProductId < y.ProductId GROUP BY ALL) pairs
+JOIN single sa ON sa.ProductId = ProductA JOIN single sb ON sb.ProductId = ProductB
+JOIN catalog a ON a.ProductId = ProductA JOIN catalog b ON b.ProductId = ProductB,
+(SELECT count(DISTINCT basket) AS n FROM held) total""",
+    """held AS (SELECT DISTINCT {'o': Outlet, 'r': ReceiptNumber, 'd': CAST(DateTime AS DATE)} AS basket, ProductId
+         FROM items WHERE ReceiptNumber IS NOT NULL),
+single AS (SELECT ProductId, count(*) AS n FROM held GROUP BY ProductId)""")
+
+
 # ------------------------------------------------------------ insight text
 def insight_lines(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product insight report: summary, top lists, categories,

@@ -121,6 +121,12 @@ def raw_table_profile(spark: SparkSession, folder: str) -> DataFrame:
         cleaning.profile_table(read_products(spark, folder), "products"))
 
 
+def raw_table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Five sample rows of each raw input, to see what its text columns really hold."""
+    return cleaning.preview(read_receipts(spark, folder), "receipts").unionByName(
+        cleaning.preview(read_products(spark, folder), "products"))
+
+
 def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
     parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{t}' AS data_type, "
              f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, count(*) AS row_count "
