@@ -3,6 +3,7 @@ pruned scans."""
 
 import pytest
 
+from tillcast.operators import items as match
 from tillcast.plans import demand, forecasting, items, products, resends, sales
 
 
@@ -24,7 +25,7 @@ def test_no_python_evaluation(spark, small_dir, query):
 
 
 def test_catalog_matching_is_broadcast(spark, small_dir):
-    text = plan_text(items.item_match(spark, small_dir))
+    text = plan_text(match.parse_and_match(sales.cleaned_sales(spark, small_dir), items.prepared_catalog(spark, small_dir)))
     assert text.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in text
 
@@ -34,3 +35,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in text.splitlines() if "FileScan parquet" in line]
     assert scan and all("Items" not in line and "PaymentMethod" not in line for line in scan)
+
+
+@pytest.mark.parametrize("query", [products.product_performance, products.category_performance, products.outlet_category_performance,
+                                   items.item_dataset_summary])
+def test_distinct_counts_copy_no_rows(spark, small_dir, query):
+    assert "Expand" not in plan_text(query(spark, small_dir))

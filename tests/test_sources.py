@@ -1,13 +1,14 @@
 """Readers and writers: CSV exports, missing inputs, written-table round trips."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
 from tillcast.operators import cleaning
-from tillcast.plans import jobs
+from tillcast.plans import jobs, stages
 from tillcast.sources import readers
 from tillcast.sources.readers import MissingInputError
 
@@ -77,7 +78,7 @@ def test_forecast_chain_writes_every_stage(spark, small_dir, tmp_path):
     assert os.path.getmtime(os.path.join(out, jobs.COMPARISON)) == stamp
 
 
-def test_apply_resends_in_place_and_idempotent(spark, small_dir, tmp_path):
+def test_apply_resends_is_idempotent(spark, small_dir, tmp_path):
     from tillcast.operators import resends as rs
     from tillcast.plans.resends import upsert_receipt_resends
     out = str(tmp_path / "merge")
@@ -85,9 +86,44 @@ def test_apply_resends_in_place_and_idempotent(spark, small_dir, tmp_path):
     expected = upsert_receipt_resends(spark, small_dir)
     assert first.count() == expected.count()
     assert first.exceptAll(expected).count() == 0
-    before = sorted(map(repr, first.collect()))     # the table is replaced next
+    before = sorted(map(repr, first.collect()))
     again = jobs.apply_resends(spark, small_dir, out).select(*rs.MERGED_COLUMNS)
     assert sorted(map(repr, again.collect())) == before
     assert "Hour" in spark.read.parquet(os.path.join(out, "sales_processed")).columns
     quarantine = spark.read.parquet(os.path.join(out, "resend_quarantine"))
     assert quarantine.where("reject_reason IS NULL").count() == 0
+
+
+@pytest.fixture
+def exports(small_dir, tmp_path):
+    """A folder with its own copy of the exports, whose re-sends a test may change."""
+    for name in ("receipts", "products", "receipt_resends"):
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+def no_resends(exports):
+    path = os.path.join(exports, "receipt_resends.parquet")
+    pq.write_table(pq.read_table(path).slice(0, 0), path)
+
+
+@pytest.mark.parametrize("merge", [lambda spark, raw: jobs.apply_resends(spark, raw, raw + "/out"), jobs.upsert_receipt_resends])
+def test_merge_follows_the_resends(spark, exports, merge):
+    first = merge(spark, exports)
+    corrected = first.where("ResentAt IS NOT NULL").count()
+    no_resends(exports)
+    assert corrected > 0 and merge(spark, exports).where("ResentAt IS NOT NULL").count() == 0
+    assert first.where("ResentAt IS NOT NULL").count() == corrected  # earlier results stay readable
+
+
+def test_a_stopped_merge_loses_nothing(spark, exports, monkeypatch):
+    out = exports + "/out"
+    first = jobs.apply_resends(spark, exports, out)
+    rows = first.count()
+    no_resends(exports)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(stages.rs, "upsert", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.apply_resends(spark, exports, out)
+    assert first.count() == rows
+    assert jobs.apply_resends(spark, exports, out).where("ResentAt IS NOT NULL").count() == 0

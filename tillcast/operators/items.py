@@ -150,10 +150,11 @@ def revenue_reconciliation(sales: DataFrame, items: DataFrame, unmatched: DataFr
 
 def item_dataset_summary(items: DataFrame) -> DataFrame:
     """Rows and distinct products, categories and outlets of the item fact."""
-    return items.agg(F.count(F.lit(1)).alias("item_rows"),
-                     F.count_distinct("ProductId").alias("products"),
-                     F.count_distinct("Category").alias("categories"),
-                     F.count_distinct("Outlet").alias("outlets"))
+    row = items.agg(F.count(F.lit(1)).alias("item_rows"))
+    # one distinct count at a time: together they would copy every item row three times
+    for name, column in (("products", "ProductId"), ("categories", "Category"), ("outlets", "Outlet")):
+        row = row.crossJoin(items.agg(F.count_distinct(column).alias(name)))
+    return row
 
 
 def top_categories(items: DataFrame, n: int = 10) -> DataFrame:

@@ -36,21 +36,33 @@ def _non_null(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+def _with_distinct(grouped: DataFrame, items: DataFrame, keys: list[str], **counts: str) -> DataFrame:
+    """Add the number of different values of a column per group, for each of ``counts``.
+
+    Each is an aggregate of its own, which reads two or three columns and combines
+    before it shuffles. Several distinct counts in one aggregate would copy every
+    item row once for each of them.
+    """
+    for name, column in counts.items():
+        grouped = grouped.join(items.groupBy(*keys).agg(F.count_distinct(column).alias(name)), keys)
+    return grouped
+
+
 def with_month(items: DataFrame) -> DataFrame:
     return items.withColumns({"Year": F.year("DateTime"), "Month": F.month("DateTime"),
                               "MonthName": month_name(F.col("DateTime"))})
 
 
 def product_performance(items: DataFrame) -> DataFrame:
-    grouped = _non_null(items, PRODUCT_KEYS).groupBy(*PRODUCT_KEYS).agg(
+    items = _non_null(items, PRODUCT_KEYS)
+    grouped = items.groupBy(*PRODUCT_KEYS).agg(
         _units().alias("UnitsSold"),
         _sum0("Price").alias("CatalogRevenue"),
         _sum0("AllocatedRevenue").alias("AllocatedRevenue"),
         _sum0("AllocatedNetRevenue").alias("AllocatedNetRevenue"),
         F.avg("Price").alias("AveragePrice"),
-        F.count_distinct("ReceiptNumber").alias("Transactions"),
-        F.count_distinct("Outlet").alias("Outlets"))
-    return grouped.withColumns({
+        F.count_distinct("ReceiptNumber").alias("Transactions"))
+    return _with_distinct(grouped, items, PRODUCT_KEYS, Outlets="Outlet").withColumns({
         "UnitSharePercent": percent_or_zero(F.col("UnitsSold"), F.sum("UnitsSold").over(_all())),
         "RevenueSharePercent": percent_or_zero(F.col("AllocatedRevenue"),
                                                F.sum("AllocatedRevenue").over(_all())),
@@ -58,16 +70,17 @@ def product_performance(items: DataFrame) -> DataFrame:
 
 
 def category_performance(items: DataFrame) -> DataFrame:
-    grouped = items.where(F.col("Category").isNotNull()).groupBy("Category").agg(
+    items = items.where(F.col("Category").isNotNull())
+    grouped = items.groupBy("Category").agg(
         _units().alias("UnitsSold"),
         _sum0("Price").alias("CatalogRevenue"),
         _sum0("AllocatedRevenue").alias("AllocatedRevenue"),
         _sum0("AllocatedNetRevenue").alias("AllocatedNetRevenue"),
         F.count_distinct("ReceiptNumber").alias("Transactions"),
-        F.count_distinct("ProductId").alias("UniqueProducts"),
-        F.count_distinct("Outlet").alias("Outlets"),
         F.avg("Price").alias("AverageItemPrice"))
-    return grouped.withColumns({
+    counted = _with_distinct(grouped, items, ["Category"], UniqueProducts="ProductId", Outlets="Outlet")
+    return counted.select("Category", "UnitsSold", "CatalogRevenue", "AllocatedRevenue", "AllocatedNetRevenue",
+                          "Transactions", "UniqueProducts", "Outlets", "AverageItemPrice").withColumns({
         "UnitSharePercent": percent(F.col("UnitsSold"), F.sum("UnitsSold").over(_all())),
         "RevenueSharePercent": percent(F.col("AllocatedRevenue"),
                                        F.sum("AllocatedRevenue").over(_all())),
@@ -75,12 +88,13 @@ def category_performance(items: DataFrame) -> DataFrame:
 
 
 def outlet_category_performance(items: DataFrame) -> DataFrame:
-    grouped = _non_null(items, ["Outlet", "Category"]).groupBy("Outlet", "Category").agg(
+    keys = ["Outlet", "Category"]
+    items = _non_null(items, keys)
+    grouped = items.groupBy(*keys).agg(
         _units().alias("UnitsSold"),
         _sum0("AllocatedRevenue").alias("AllocatedRevenue"),
-        F.count_distinct("ReceiptNumber").alias("Transactions"),
-        F.count_distinct("ProductId").alias("UniqueProducts"))
-    return grouped.withColumn("RevenueShareWithinOutlet", percent(
+        F.count_distinct("ReceiptNumber").alias("Transactions"))
+    return _with_distinct(grouped, items, keys, UniqueProducts="ProductId").withColumn("RevenueShareWithinOutlet", percent(
         F.col("AllocatedRevenue"), F.sum("AllocatedRevenue").over(Window.partitionBy("Outlet"))))
 
 

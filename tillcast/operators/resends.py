@@ -80,7 +80,9 @@ def _by_identity(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 def upsert(sales: DataFrame, raw_resends: DataFrame) -> DataFrame:
     """Sales rows without a winning resend, unchanged, plus one row per winner.
 
-    Re-applying the same resends to the result gives the same table."""
+    ``raw_resends`` must hold all re-sends so far: one that was merged earlier is
+    not compared with them. Re-applying the same resends to the result gives the
+    same table."""
     win = winners(raw_resends)
     kept = _by_identity(_with_identity(sales), win.select(*IDENTITY), "left_anti")
     return kept.select(*MERGED_COLUMNS).unionByName(win.select(*MERGED_COLUMNS))

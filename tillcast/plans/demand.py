@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import demand as dm
 from tillcast.operators import evaluation as ev
-from tillcast.plans import sql
-from tillcast.plans.sales import cleaned_sales, stored_table
+from tillcast.plans import sql, stages
+from tillcast.plans.sales import can_store, cleaned_sales, stored_table
+from tillcast.sources.readers import read_table
 
 
 def daily_table(spark: SparkSession, folder: str) -> DataFrame:
     """The outlet-days with all features, which model and forecast queries read."""
-    return stored_table(spark, folder, "daily_table", ["receipts"], lambda: dm.build_daily_table(cleaned_sales(spark, folder)))
+    if can_store(spark):
+        return read_table(spark, stages.shared_daily(spark, folder).table(stages.DAILY))
+    return dm.build_daily_table(cleaned_sales(spark, folder))
 
 
 def split_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,24 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import catalog as cat
 from tillcast.operators import catalog_review
 from tillcast.operators import items as it
-from tillcast.plans import sql
-from tillcast.plans.sales import cleaned_sales, stored_table
-from tillcast.sources.readers import read_products
+from tillcast.plans import sql, stages
+from tillcast.plans.sales import can_store, cleaned_sales
+from tillcast.sources.readers import read_products, read_table
 
 
 def prepared_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return cat.prepare_catalog(read_products(spark, folder))
 
 
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, stages.shared_items(spark, folder).table(name))
+
+
 def parsed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed item of every cleaned sales row, with its match."""
+    if can_store(spark):
+        return _stored(spark, folder, stages.PARSED)
     return it.parse_and_match(cleaned_sales(spark, folder), prepared_catalog(spark, folder))
 
 
 def item_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The item fact, which all product reports read."""
-    return stored_table(spark, folder, "item_fact", ["receipts", "products"],
-                        lambda: it.item_fact(parsed_items(spark, folder)))
+    if can_store(spark):
+        return _stored(spark, folder, stages.ITEMS)
+    return it.item_fact(parsed_items(spark, folder))
 
 
 # ----------------------------------------------------------------- catalog
@@ -130,10 +137,8 @@ ITEM_COUNT_MISMATCHES_SQL = sql.with_sales(
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts, items, side-table sizes and allocated revenue coverage."""
-    sales = cleaned_sales(spark, folder)
-    parsed = it.parse_and_match(sales, prepared_catalog(spark, folder))
-    return it.revenue_reconciliation(sales, it.item_fact(parsed), it.unmatched_items(parsed),
-                                     it.item_count_mismatches(sales))
+    return it.revenue_reconciliation(cleaned_sales(spark, folder), item_sales(spark, folder),
+                                     unmatched_items(spark, folder), item_count_mismatches(spark, folder))
 
 
 REVENUE_RECONCILIATION_SQL = sql.with_items("""

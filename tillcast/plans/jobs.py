@@ -1,20 +1,19 @@
 """Jobs that write tables: each stage of the sales history and forecast chains.
 
-Every job reads the previous stage's written table, writes its own outputs
-(replacing earlier ones) and records a stage marker holding the fingerprint
-of its inputs. With ``resume=True`` a chain restarted after a stop skips the
-stages whose marker matches the current inputs and continues after the last
-completed one.
-
-The ``(spark, folder)`` functions at the bottom run a job over the raw
-exports in ``folder`` into a fresh folder under the shared checkpoint root
-and return the job's headline table.
+The chains write into a folder of the caller's. Every stage reads the previous
+one's written table, writes its own outputs (replacing earlier ones) and records
+a stage marker holding the fingerprint of its inputs. With ``resume=True`` a
+chain restarted after a stop skips the stages whose marker matches the current
+inputs and continues after the last completed one.
+
+The ``(spark, folder)`` functions at the bottom run a job over the raw exports
+in ``folder`` and return its headline table. They share their stages below the
+checkpoint root, as ``stages`` describes.
 """
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,24 +27,17 @@ from tillcast.operators import models as ml
 from tillcast.operators import product_reports as pr
 from tillcast.operators import resends as rs
 from tillcast.operators import sales_reports as sr
-from tillcast.operators.catalog import prepare_catalog
 from tillcast.plans import forecasting, products, training
 from tillcast.plans.sales import cleaned_sales
-from tillcast.session import checkpoint_root, ensure_checkpoint_dir, new_run_dir
+from tillcast.plans.stages import (DAILY, ITEMS, MERGED, SALES, Paths, daily_stage, ingest_stage, item_stage, published, resend_stage,
+                                   shared_daily, shared_items, shared_merged_sales, shared_sales, validation_stage)
+from tillcast.session import new_run_dir
 from tillcast.sources import fs
-from tillcast.sources.readers import (read_products, read_receipts, read_resends, read_table,
-                                      table_path)
+from tillcast.sources.readers import read_table, table_path
 from tillcast.sources.schemas import SALES_COLUMNS
 from tillcast.sources.sinks import write_report_csv, write_table, write_text_report
 
 # Output table names inside a job's output folder.
-SALES = "sales_processed"
-REJECTS = "clean_reject_counts"
-PARSED = "parsed_items"
-ITEMS = "item_sales"
-UNMATCHED = "unmatched_items"
-MISMATCHES = "item_count_mismatches"
-RECONCILIATION = "revenue_reconciliation"
 PRODUCT_REPORTS = ["product_performance", "category_performance", "outlet_category_performance",
                    "monthly_category_performance", "product_outlet_performance",
                    "product_monthly_performance"]
@@ -58,7 +50,7 @@ _ORDER = {"product_performance": ["-UnitsSold"], "category_performance": ["-Allo
 LARGE_REPORTS = {"product_outlet_performance", "product_monthly_performance"}
 EDA_REPORTS = ["executive_kpis", "outlet_sales", "monthly_sales", "weekday_sales", "hourly_sales",
                "time_period_sales", "payment_sales", "loyalty_sales"]
-DAILY = "daily_demand_forecasting"
+DEDUPLICATED = "sales_deduplicated"
 MODELS = "models"
 COMPARISON = "forecast_model_comparison"
 PREDICTIONS = "forecast_test_predictions"
@@ -67,19 +59,6 @@ INSIGHTS = ["outlet_forecast_insights", "daily_forecast_insights", "top_product_
             "category_signals"]
 
 
-@dataclass
-class Paths:
-    """Where a chain reads its raw exports and writes its tables."""
-    raw: str
-    out: str
-
-    def table(self, name: str) -> str:
-        return f"{self.out.rstrip('/')}/{name}"
-
-    def report(self, name: str) -> str:
-        return f"{self.out.rstrip('/')}/reports/{name}"
-
-
 def _in_order(report: DataFrame, name: str) -> DataFrame:
     return report.orderBy(*[F.desc(c[1:]) if c[0] == "-" else F.asc(c) for c in _ORDER[name]])
 
@@ -117,29 +96,10 @@ def _run_stage(spark: SparkSession, paths: Paths, stage: str, fn, resume: bool,
 
 
 # ------------------------------------------------------------------- stages
-def ingest_stage(spark: SparkSession, paths: Paths) -> None:
-    """Clean the raw receipts; write the enriched sales table and reject counts."""
-    raw = read_receipts(spark, paths.raw)
-    write_table(cleaning.enrich_sales(cleaning.clean_sales(raw)), paths.table(SALES))
-    write_table(cleaning.reject_counts(raw), paths.table(REJECTS))
-    write_table(cleaning.validate_sales(read_table(spark, paths.table(SALES), "sales table")),
-                paths.table("validate_sales"))
-
-
-def item_stage(spark: SparkSession, paths: Paths) -> None:
-    """Explode, match and allocate once; write the item fact and side tables."""
-    sales = read_table(spark, paths.table(SALES), "sales table")
-    catalog = prepare_catalog(read_products(spark, paths.raw))
-    keep = ["Year", "Month", "Quarter", "Day", "DayOfWeek", "WeekOfYear", "WeekOfMonth",
-            "IsWeekend", "Hour", "Minute", "MonthName", "DayName", "TimePeriod"]
-    write_table(it.parse_and_match(sales, catalog, keep), paths.table(PARSED))
-    parsed = read_table(spark, paths.table(PARSED))
-    write_table(it.item_fact(parsed, keep), paths.table(ITEMS))
-    write_table(it.unmatched_items(parsed), paths.table(UNMATCHED))
-    write_table(it.item_count_mismatches(sales), paths.table(MISMATCHES))
-    write_table(it.revenue_reconciliation(
-        sales, read_table(spark, paths.table(ITEMS)), read_table(spark, paths.table(UNMATCHED)),
-        read_table(spark, paths.table(MISMATCHES))), paths.table(RECONCILIATION))
+def checked_ingest_stage(spark: SparkSession, paths: Paths) -> None:
+    """Ingest the receipts, then check the written table."""
+    ingest_stage(spark, paths)
+    validation_stage(spark, paths)
 
 
 def _item_reports(items: DataFrame) -> dict[str, DataFrame]:
@@ -179,16 +139,6 @@ def eda_stage(spark: SparkSession, paths: Paths) -> None:
         _csv_copy(spark, paths, name)
 
 
-def daily_stage(spark: SparkSession, paths: Paths) -> None:
-    """Daily demand table plus its continuity and quality checks."""
-    sales = read_table(spark, paths.table(SALES), "sales table")
-    write_table(dm.build_daily_table(sales), paths.table(DAILY))
-    daily = read_table(spark, paths.table(DAILY))
-    write_table(dm.missing_dates(daily), paths.table("missing_dates"))
-    write_table(dm.dataset_checks(daily), paths.table("daily_dataset_checks"))
-    write_table(dm.outlet_date_coverage(daily), paths.table("outlet_date_coverage"))
-
-
 def training_stage(spark: SparkSession, paths: Paths,
                    settings: ml.ModelSettings | None = None) -> None:
     """Train, compare, save the models; write comparison, predictions, summary."""
@@ -238,47 +188,49 @@ def naive_forecast_stage(spark: SparkSession, paths: Paths) -> None:
         daily.select(*dm.DAILY_COLUMNS))), paths.table("naive_demand_forecast"))
 
 
-def resend_stage(spark: SparkSession, paths: Paths) -> None:
-    """Merge re-sent receipts into the written sales table, in place.
+def _with_resends(spark: SparkSession, paths: Paths, snapshot: str, merge: bool = False) -> tuple[Paths, str]:
+    """Let later stages read the sales table with re-sent receipts merged in.
 
-    Failing resends go to ``resend_quarantine`` with the rule they failed.
-    The merged rows are re-enriched and reliably checkpointed in the shared
-    folder before they replace the sales table, so the overwrite never reads
-    the files it replaces. Applying the same resends again changes nothing.
+    That holds from the first merge on (``merge``). The merged table is written
+    anew from the ingested sales whenever receipts or re-sends change, into a
+    folder of its own, and the marker names the one to read: earlier results stay
+    readable, and a stop in between changes nothing.
     """
-    ensure_checkpoint_dir(spark)
-    raw = read_resends(spark, paths.raw)
-    write_table(rs.quarantined(raw), paths.table("resend_quarantine"))
-    sales = read_table(spark, paths.table(SALES), "sales table")
-    base = sales if "ResentAt" in sales.columns else sales.withColumn(
-        "ResentAt", F.lit(None).cast("timestamp_ntz"))
-    merged = cleaning.enrich_sales(rs.upsert(base.select(*rs.MERGED_COLUMNS), raw))
-    write_table(merged.checkpoint(eager=True), paths.table(SALES))
+    done = (fs.read_text(spark, _marker(paths, "apply_resends")) or "").split("\n")
+    if not merge and len(done) < 2:
+        return paths, snapshot
+    snapshot = f"{snapshot}|{fs.fingerprint(spark, [table_path(paths.raw, 'receipt_resends')])}"
+    if done[0] != snapshot:
+        done = [snapshot, f"{paths.table(MERGED)}/{uuid.uuid4().hex}"]
+        resend_stage(spark, paths, done[1])
+        fs.write_text(spark, _marker(paths, "apply_resends"), "\n".join(done))
+    return Paths(paths.raw, paths.out, {SALES: done[1]}), snapshot
 
 
 def apply_resends(spark: SparkSession, raw: str, out: str) -> DataFrame:
-    """Merge the resends in ``raw`` into the sales table of ``out``; returns
-    the merged sales table. Ingests first when there is no sales table of these
-    exports yet. Later stages count as out of date, so the next run of a chain
-    builds them from the merged sales."""
+    """Merge the resends in ``raw`` into the sales table of ``out``; returns the
+    merged table. Ingests first when there is no sales table of these exports
+    yet. The next run of a chain builds its later stages from the merged sales."""
     paths = Paths(raw, out)
-    _run_stage(spark, paths, "ingest_sales", ingest_stage, resume=True)
-    resend_stage(spark, paths)
-    for stage in ("item_sales_build", "product_analysis_run", "daily_demand_build", "model_training_run",
-                  "future_forecast_run", "business_insights_run"):
-        fs.write_text(spark, _marker(paths, stage), "out of date")
-    return read_table(spark, paths.table(SALES))
+    snapshot = _inputs(spark, paths)
+    _run_stage(spark, paths, "ingest_sales", checked_ingest_stage, True, snapshot)
+    return read_table(spark, _with_resends(spark, paths, snapshot, merge=True)[0].table(SALES))
 
 
 # ------------------------------------------------------------------- chains
+def _history(spark: SparkSession, raw: str, out: str, resume: bool) -> tuple[Paths, str]:
+    paths = Paths(raw, out)
+    snapshot = _inputs(spark, paths)
+    _run_stage(spark, paths, "ingest_sales", checked_ingest_stage, resume, snapshot)
+    paths, snapshot = _with_resends(spark, paths, snapshot)
+    _run_stage(spark, paths, "item_sales_build", item_stage, resume, snapshot)
+    _run_stage(spark, paths, "product_analysis_run", product_stage, resume, snapshot)
+    return paths, snapshot
+
+
 def run_sales_history(spark: SparkSession, raw: str, out: str, resume: bool = True) -> DataFrame:
     """ingest -> item fact -> product reports; returns product_performance."""
-    paths = Paths(raw, out)
-    snap = _inputs(spark, paths)
-    for stage, fn in [("ingest_sales", ingest_stage), ("item_sales_build", item_stage),
-                      ("product_analysis_run", product_stage)]:
-        _run_stage(spark, paths, stage, fn, resume, snap)
-    return read_table(spark, paths.table("product_performance"))
+    return read_table(spark, _history(spark, raw, out, resume)[0].table("product_performance"))
 
 
 def run_forecast_chain(spark: SparkSession, raw: str, out: str, resume: bool = True,
@@ -287,9 +239,7 @@ def run_forecast_chain(spark: SparkSession, raw: str, out: str, resume: bool = T
 
     The product and category reports the insights need come from the sales
     history chain, run first (and skipped when already complete)."""
-    paths = Paths(raw, out)
-    snap = _inputs(spark, paths)
-    run_sales_history(spark, raw, out, resume)
+    paths, snap = _history(spark, raw, out, resume)
     stages = [("daily_demand_build", daily_stage),
               ("model_training_run", lambda s, p: training_stage(s, p, settings)),
               ("future_forecast_run", forecast_stage),
@@ -301,75 +251,67 @@ def run_forecast_chain(spark: SparkSession, raw: str, out: str, resume: bool = T
 
 
 # ------------------------------------------------- (spark, folder) queries
-def _fresh(spark: SparkSession, folder: str, job: str) -> Paths:
-    return Paths(folder, new_run_dir(spark, job))
-
-
-def _home(spark: SparkSession, folder: str, job: str) -> str:
-    """Where ``job`` over the exports in ``folder`` keeps its tables: a stopped
-    run resumes there, and a rerun replaces earlier outputs."""
-    return f"{checkpoint_root(spark)}/tillcast/{job}/{hashlib.sha1(folder.encode()).hexdigest()[:20]}"
+def _shared(spark: SparkSession, folder: str, name: str, inputs: list[str], stage, *before: Paths, also: tuple[str, ...] = ()) -> Paths:
+    """Run ``stage`` once per snapshot; it finds the tables ``also`` in the stages ``before`` it."""
+    known = {table: paths.table(table) for table, paths in zip(also, before)}
+    return Paths(folder, published(spark, folder, name, inputs, lambda out: stage(spark, Paths(folder, out, known))), known)
 
 
 def ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the exports, count what is dropped, enrich, write and validate the
     sales table; returns its typed columns (repeated rows kept)."""
-    paths = Paths(folder, _home(spark, folder, "ingest_sales"))
-    _run_stage(spark, paths, "ingest_sales", ingest_stage, resume=True)
-    return read_table(spark, paths.table(SALES)).select(*SALES_COLUMNS)
+    sales = shared_sales(spark, folder)
+    _shared(spark, folder, "sales_checks", ["receipts"], validation_stage, sales, also=(SALES,))
+    return read_table(spark, sales.table(SALES)).select(*SALES_COLUMNS)
 
 
 def deduplicated_sales_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sales table without exact copies, and the removed copies
     beside it for audit; returns the rows with their number of ``Copies``."""
-    out = new_run_dir(spark, "deduplicated_sales_build")
-    counted = cleaned_sales(spark, folder).groupBy(*SALES_COLUMNS).agg(F.count("*").alias("Copies"))
-    write_table(counted, f"{out}/sales_deduplicated")
-    sales = read_table(spark, f"{out}/sales_deduplicated")
-    write_table(sales.where("Copies > 1").withColumn("Copy", F.explode(F.sequence(F.lit(2).cast("long"), "Copies"))).drop("Copies"),
-                f"{out}/removed_copies")
-    return sales
+    def build(spark: SparkSession, paths: Paths) -> None:
+        counted = cleaned_sales(spark, folder).groupBy(*SALES_COLUMNS).agg(F.count("*").alias("Copies"))
+        write_table(counted, paths.table(DEDUPLICATED))
+        again = F.explode(F.sequence(F.lit(2).cast("long"), "Copies"))
+        write_table(read_table(spark, paths.table(DEDUPLICATED)).where("Copies > 1").withColumn("Copy", again).drop("Copies"),
+                    paths.table("removed_copies"))
+
+    return read_table(spark, _shared(spark, folder, "deduplicated", ["receipts"], build).table(DEDUPLICATED))
 
 
 def upsert_receipt_resends(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the re-sent receipts into the written sales table, in place, and
-    set failing ones aside; returns the merged table."""
-    return apply_resends(spark, folder, _home(spark, folder, "upsert_receipt_resends")).select(*rs.MERGED_COLUMNS)
+    """Merge the re-sent receipts into the written sales table, and set failing
+    ones aside; returns the merged table."""
+    return read_table(spark, shared_merged_sales(spark, folder)).select(*rs.MERGED_COLUMNS)
 
 
 def eda_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest, then the eight KPI reports; returns executive_kpis."""
-    paths = _fresh(spark, folder, "eda_report_run")
-    ingest_stage(spark, paths)
-    eda_stage(spark, paths)
-    return read_table(spark, paths.table("executive_kpis"))
+    """The eight KPI reports over the sales table; returns executive_kpis."""
+    reports = _shared(spark, folder, "eda_reports", ["receipts"], eda_stage, shared_sales(spark, folder), also=(SALES,))
+    return read_table(spark, reports.table("executive_kpis"))
 
 
 def item_sales_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest, then write the item fact and side tables; returns the fact's
-    item columns."""
-    paths = _fresh(spark, folder, "item_sales_build")
-    ingest_stage(spark, paths)
-    item_stage(spark, paths)
-    return read_table(spark, paths.table(ITEMS)).select(*it.ITEM_FACT_COLUMNS)
+    """Write the item fact and side tables; returns the fact's item columns."""
+    return read_table(spark, shared_items(spark, folder).table(ITEMS)).select(*it.ITEM_FACT_COLUMNS)
+
+
+def _product_reports(spark: SparkSession, folder: str) -> Paths:
+    return _shared(spark, folder, "product_reports", ["receipts", "products"], product_stage, shared_items(spark, folder), also=(ITEMS,))
 
 
 def product_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales history chain up to the product reports; returns product_performance."""
-    return run_sales_history(spark, folder, _home(spark, folder, "product_analysis_run"))
+    """The six product reports and their insight text; returns product_performance."""
+    return read_table(spark, _product_reports(spark, folder).table("product_performance"))
 
 
 def sales_history_entry(spark: SparkSession, folder: str) -> DataFrame:
-    """Entry point of the sales history chain."""
-    return run_sales_history(spark, folder, _home(spark, folder, "sales_history_entry"))
+    """Entry point of the sales history chain: sales, item fact, product reports."""
+    return product_analysis_run(spark, folder)
 
 
 def daily_demand_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest, then write the daily demand table with its checks."""
-    paths = _fresh(spark, folder, "daily_demand_build")
-    ingest_stage(spark, paths)
-    daily_stage(spark, paths)
-    return read_table(spark, paths.table(DAILY))
+    """Write the daily demand table with its checks."""
+    return read_table(spark, shared_daily(spark, folder).table(DAILY))
 
 
 def model_training_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,10 +328,8 @@ def model_training_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def future_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
     """14-day forecast with the saved best model, written sorted by Date, Outlet."""
-    run = training.training_run(spark, folder)
     out = new_run_dir(spark, "future_forecast_run")
-    forecast = training.model_forecast(spark, run.daily, run.model_dir)
-    write_table(forecast.orderBy("Date", "Outlet"), f"{out}/{FORECAST}")
+    write_table(training.stored_forecast(spark, folder).orderBy("Date", "Outlet"), f"{out}/{FORECAST}")
     levels = read_table(spark, f"{out}/{FORECAST}")
     write_text_report(forecasting.summary_lines(levels),
                       f"{out}/reports/future_demand_forecast_summary")
@@ -399,13 +339,26 @@ def future_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
 def business_insights_run(spark: SparkSession, folder: str) -> DataFrame:
     """Insight tables from the weekly-naive stand-in forecast and the product
     reports; returns the outlet insights."""
-    paths = _fresh(spark, folder, "business_insights_run")
-    for fn in (ingest_stage, item_stage, product_stage, daily_stage, naive_forecast_stage):
-        fn(spark, paths)
-    insights_stage(spark, paths, "naive_demand_forecast")
-    return read_table(spark, paths.table("outlet_forecast_insights"))
+    def build(spark: SparkSession, paths: Paths) -> None:
+        naive_forecast_stage(spark, paths)
+        insights_stage(spark, paths, "naive_demand_forecast")
+
+    reports = _product_reports(spark, folder)
+    insights = _shared(spark, folder, "business_insights", ["receipts", "products"], build, shared_daily(spark, folder), reports, reports,
+                       also=(DAILY, "product_performance", "category_performance"))
+    return read_table(spark, insights.table("outlet_forecast_insights"))
 
 
 def forecast_entry(spark: SparkSession, folder: str) -> DataFrame:
-    """Entry point of the forecast chain; returns the model forecast."""
-    return run_forecast_chain(spark, folder, _home(spark, folder, "forecast_entry"))
+    """Entry point of the forecast chain: daily demand, models, forecast and the
+    insights from it; returns the model forecast."""
+    model_training_run(spark, folder)
+    forecast = future_forecast_run(spark, folder)
+
+    def build(spark: SparkSession, paths: Paths) -> None:
+        write_table(forecast, paths.table(FORECAST))
+        insights_stage(spark, paths)
+
+    reports = _product_reports(spark, folder)
+    _shared(spark, folder, "model_insights", ["receipts", "products"], build, reports, reports, also=("product_performance", "category_performance"))
+    return forecast

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import demand as dm
 from tillcast.operators import resends as rs
-from tillcast.plans import sql
+from tillcast.plans import sql, stages
 from tillcast.plans.demand import _DAILY_SQL
-from tillcast.plans.sales import cleaned_sales
-from tillcast.sources.readers import read_resends
+from tillcast.plans.sales import can_store, cleaned_sales
+from tillcast.sources.readers import read_resends, read_table
 
 
 def upsert_receipt_resends(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned sales with the latest valid re-send of each receipt merged in."""
+    """Cleaned sales with the latest valid re-send of each receipt merged in.
+
+    The merged table is written anew whenever receipts or re-sends change."""
+    if can_store(spark):
+        return read_table(spark, stages.shared_merged_sales(spark, folder)).select(*rs.MERGED_COLUMNS)
     return rs.upsert(cleaned_sales(spark, folder), read_resends(spark, folder))
 
 

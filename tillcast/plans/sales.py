@@ -7,53 +7,44 @@ SQL over views ``receipts`` / ``products``; the test-suite compares the two.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import cleaning, sales_reports
-from tillcast.plans import sql
+from tillcast.plans import sql, stages
 from tillcast.session import CHECKPOINT_CONF
-from tillcast.sources import fs
-from tillcast.sources.readers import read_products, read_receipts, read_table, table_path
+from tillcast.sources.readers import read_products, read_receipts, read_table
+from tillcast.sources.schemas import SALES_COLUMNS
 from tillcast.sources.sinks import write_table
 
 VALUE_COUNT_COLUMNS = ["Outlet", "PaymentMethod", "TimePeriod", "LoyaltyCustomer"]
 
 
+def can_store(spark: SparkSession) -> bool:
+    """Whether there is a shared folder to keep tables in; without one they are
+    built on the fly."""
+    return bool(spark.conf.get(CHECKPOINT_CONF, None))
+
+
 def stored_table(spark: SparkSession, folder: str, name: str, inputs: list[str],
                  build: Callable[[], DataFrame]) -> DataFrame:
-    """The table that ``build`` gives, written once per snapshot of ``inputs``.
-
-    A table many queries start from lies in the shared checkpoint folder; its
-    key covers the exports' files and the version of the rules. Each writing
-    has a folder of its own, and a marker names the one to read, so sessions
-    never overwrite what another reads. Without a checkpoint folder the table
-    is built on the fly.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
+    """The table that ``build`` gives, written once per snapshot of ``inputs``."""
+    if not can_store(spark):
         return build()
-    snap = fs.fingerprint(spark, [table_path(folder, i) for i in inputs])
-    digest = hashlib.sha1(f"{cleaning.RULES_VERSION}|{folder}|{snap}".encode()).hexdigest()[:20]
-    base = f"{root.rstrip('/')}/tillcast/{name}"
-    path = fs.read_text(spark, f"{base}/{digest}.table")
-    if path is None:
-        path = write_table(build(), f"{base}/{uuid.uuid4().hex}")
-        fs.write_text(spark, f"{base}/{digest}.table", path)
-    return read_table(spark, path)
+    return read_table(spark, stages.published(spark, folder, name, inputs, lambda path: write_table(build(), path)))
 
 
-def cleaned_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed, cleaned sales rows of the receipt export in ``folder``."""
-    return stored_table(spark, folder, "cleaned_sales", ["receipts"],
-                        lambda: cleaning.clean_sales(read_receipts(spark, folder)))
+def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned sales rows with all their calendar, business and count columns."""
+    if not can_store(spark):
+        return cleaning.enrich_sales(cleaning.clean_sales(read_receipts(spark, folder)))
+    return read_table(spark, stages.shared_sales(spark, folder).table(stages.SALES))
 
 
-def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.enrich_sales(cleaned_sales(spark, folder))
+def cleaned_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed, cleaned sales rows of the receipt export in ``folder``."""
+    return enriched_sales(spark, folder).select(*SALES_COLUMNS)
 
 
 # ------------------------------------------------------------------ ingest
@@ -84,7 +75,7 @@ TIME_FEATURE_COLUMNS = ["Year", "Month", "Quarter", "Day", "DayOfWeek", "WeekOfY
 
 def sales_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar and time-of-day attributes of every cleaned sales row."""
-    return cleaning.add_time_features(cleaned_sales(spark, folder)).select(
+    return enriched_sales(spark, folder).select(
         "Outlet", "ReceiptNumber", "DateTime", *TIME_FEATURE_COLUMNS)
 
 
@@ -94,7 +85,7 @@ SALES_TIME_FEATURES_SQL = sql.with_sales(
 
 def sales_business_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue aliases, revenue per item and loyalty label per sales row."""
-    return cleaning.add_business_metrics(cleaned_sales(spark, folder)).select(
+    return enriched_sales(spark, folder).select(
         "Outlet", "ReceiptNumber", "DateTime", "Revenue", "NetRevenue", "TaxAmount",
         "RevenuePerItem", "LoyaltyCustomer")
 
@@ -106,7 +97,7 @@ SALES_BUSINESS_METRICS_SQL = sql.with_sales(
 
 def parsed_item_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of listed item labels on every cleaned sales row."""
-    return cleaning.add_parsed_item_count(cleaned_sales(spark, folder)).select(
+    return enriched_sales(spark, folder).select(
         "Outlet", "ReceiptNumber", "DateTime", "Items", "TotalItem", "ParsedItemCount")
 
 

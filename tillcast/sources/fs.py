@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -39,8 +41,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Length and modification time of every file under ``paths``: a cheap
-    identity of an input snapshot."""
+    """A hash over length and modification time of every file under ``paths``:
+    a cheap identity of an input snapshot."""
     parts = []
     for path in paths:
         fs, p = _fs_path(spark, path)
@@ -51,4 +53,4 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         while files.hasNext():
             st = files.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()
