@@ -126,6 +126,19 @@ def test_a_fifth_of_the_words_may_differ(spark, length):
     assert not cut_from_second(spark, " ".join(words), " ".join(["more", *changed[1:]]))
 
 
+def test_documents_that_share_an_id_keep_their_own_lines(spark):
+    line, own, other = "a line that stands in several documents", "only this document says so", "nobody else has these words"
+    rows = [(1, line), (2, f"{line}\n{own}"), (2, f"{other}\nand one more line of its own"), (None, f"{other}\n{line}")]
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("1", ""), ("2", own), ("2", "and one more line of its own"), ("None", f"{other}\n{line}")])
+
+
+def test_short_lines_take_part_on_request(spark):
+    docs = spark.createDataFrame([(1, "Menu"), (2, "menu\n--")], "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs, min_letters=0).collect()] == [(2, [0])]
+
+
 def test_lines_of_odd_rows(odd_docs):
     assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(odd_docs).collect()} == {}
     assert line_dedup.without_repeated_lines(odd_docs).columns == odd_docs.columns

@@ -37,6 +37,18 @@ def test_unusable_vectors_take_no_part(spark):
     assert nearest.nearest_vectors(table.limit(0), F.col("vec_id") == 0, 3).count() == 0
 
 
+@pytest.mark.parametrize("n", [2, 21, 45])
+def test_few_vectors_find_all_neighbours(spark, n):
+    draw = np.random.default_rng(n)
+    rows = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(n, 8)))]
+    table = spark.createDataFrame(rows * 3, "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(table, F.col("vec_id") % 20 == 0, 20).collect()
+    for q in range(0, n, 20):
+        scores = {i: float(np.dot(v, rows[q][1])) for i, v in rows if i != q}
+        own = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q]
+        assert len(own) == min(20, n - 1) and (n > 21 or own == sorted(scores, key=lambda i: -scores[i]))
+
+
 def test_nearest_codes_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     codes = [int(c) for c in draw.integers(-2**63, 2**63, 700)]

@@ -3,8 +3,9 @@
 Lines are compared without case and punctuation. Equal ones fall together by
 hash. Different ones are linked if at most a fifth of the longer one's words
 were edited. So few edits always leave a run of three words whole (two in lines
-of five), so lines meet at the runs they share. One occurrence of each linked
-group stays.
+of five), so lines meet at the runs they share. All lines sort their runs in the
+same order and keep the first of them, one more than edits can break: similar
+lines then still share one. One occurrence of each linked group stays.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import connected_groups
 from tillcast.llm.scratch import written
 
-#: Lines with fewer letters and digits are headings, list marks and the like, and always stay.
+#: Lines with fewer letters and digits are headings, list marks and the like, and stay by default.
 MIN_LETTERS = 10
+#: Runs that very many lines share come last in the order, so that few lines are looked up by them.
+COMMON_RUNS = 256
 #: One word in so many may be edited.
 WORDS_PER_EDIT = 5
 #: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
@@ -25,39 +28,44 @@ _UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\n][^\p{L}\p{N}\n]*"
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), its words as ``text`` and their ``hash`` of every comparable line."""
+def _lines(docs: DataFrame, min_letters: int) -> DataFrame:
+    """``doc`` (id and hash of the text), ``line`` (from 0), its words as ``text`` and their ``hash`` of every comparable line."""
     plain = F.regexp_replace(F.regexp_replace(F.lower("text"), _UNSPACED, " $0 "), _BETWEEN_WORDS, " ")
     # a plain explode would compute the lines a second time, to filter documents without any
-    return (docs.select("doc_id", F.posexplode_outer(F.split(plain, "\n")).alias("line", "text"))
-            .select("doc_id", "line", F.trim("text").alias("text"))
-            .where(F.length(F.replace("text", F.lit(" "), F.lit(""))) >= MIN_LETTERS).withColumn("hash", F.xxhash64("text")))
+    return (docs.select(_document().alias("doc"), F.posexplode_outer(F.split(plain, "\n")).alias("line", "text"))
+            .select("doc", "line", F.trim("text").alias("text"))
+            .where(F.length(F.replace("text", F.lit(" "), F.lit(""))) >= max(min_letters, 1)).withColumn("hash", F.xxhash64("text")))
+
+
+def _document() -> Column:
+    """What tells documents apart, also those that share an id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
 
 
 def _runs(lines: DataFrame, length: int) -> DataFrame:
-    """``key``, ``n`` (words), ``run`` and ``spare`` for every different run of ``length`` words.
+    """``key``, ``n`` (words) and the different ``runs`` of ``length`` words of each line, in order of their hashes.
 
-    An edit breaks at most ``length`` runs. ``spare`` is how many of a line's
-    runs can be left out so that those kept are still more than edits can break.
+    ``broken`` is how many of them edits can break: each edit up to ``length``.
     """
     hashed = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get("words", i + k) for k in range(length)]), 24)  # 40 bits take less disk
     run = F.transform(F.sequence(F.lit(0), F.col("n") - length), hashed)
-    spare = F.size("runs") - F.floor(F.col("n") * length / WORDS_PER_EDIT) - 1
-    return (lines.withColumn("runs", F.array_distinct(run))
-            .select("key", "n", F.lit(length).alias("length"), spare.cast("int").alias("spare"), F.explode_outer("runs").alias("run")))
+    return lines.select("key", "n", F.sort_array(F.array_distinct(run)).alias("runs"), F.floor(F.col("n") * length / WORDS_PER_EDIT).cast("int").alias("broken"))
 
 
-def _placed(distinct: DataFrame) -> DataFrame:
-    """``key``, ``n`` and ``block``: the rarest runs of each line, at which all lines similar to it can be met.
+def _common(runs: DataFrame) -> list[int]:
+    """The runs that most lines have, judged by one line in 64; they only change how much work is done."""
+    some = runs.where(F.pmod(F.xxhash64("key"), F.lit(64)) == 0).select(F.explode("runs").alias("run"))
+    return [r["run"] for r in some.groupBy("run").count().where("count > 2").orderBy(F.desc("count"), "run").limit(COMMON_RUNS).collect()]
 
-    Two similar lines share a run. The rarest they share is among the kept runs
-    of both, as all rarer ones of either line were broken by edits.
-    """
+
+def _placed(distinct: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``block``: the runs at which all lines similar to a line can be met."""
     lines = distinct.select("key", F.split("text", " ").alias("words")).withColumn("n", F.size("words"))
     runs = _runs(lines.where("n in (4, 5)"), 2).unionByName(_runs(lines.where("n >= 5"), 3))
-    shared = runs.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
-    common_first = Window.partitionBy("key", "length").orderBy(F.desc("lines"), "run")
-    return shared.withColumn("rank", F.row_number().over(common_first)).where("rank > spare").select("key", "n", F.col("run").alias("block"))
+    common = F.lit(_common(runs)).cast("array<bigint>")
+    ordered = F.concat(F.array_except("runs", common), F.array_intersect(common, "runs"))
+    blocks = runs.select("key", "n", F.explode(F.slice(ordered, F.lit(1), F.col("broken") + 1)).alias("block"))
+    return blocks.withColumn("lines", F.count("*").over(Window.partitionBy("block"))).where("lines > 1").drop("lines")
 
 
 def _most_edits(a: str, b: str) -> Column:
@@ -97,17 +105,11 @@ def _as_characters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``lines``, the numbers (from 0) of its lines that stand elsewhere.
-
-    Documents that lose nothing have no row. The occurrence that stays is the
-    first by doc_id and line. Lines of fewer than ``MIN_LETTERS`` letters, null
-    and empty texts have nothing to compare. Rows that share a doc_id are taken
-    as one document.
-    """
-    lines = _lines(docs)
-    marked = written(lines.select("doc_id", "line", "hash"), "line-hashes")
-    distinct = written(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("text").alias("text"))
+def _repeated(docs: DataFrame, min_letters: int) -> DataFrame:
+    """``doc`` and ``lines``, for the documents that have some."""
+    lines = _lines(docs, min_letters)
+    marked = written(lines.select("doc", "line", "hash"), "line-hashes")
+    distinct = written(lines.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.any_value("text").alias("text"))
                        .withColumn("key", F.monotonically_increasing_id()), "distinct-lines")
     placed = written(_placed(distinct), "line-blocks")
     texts = written(distinct.join(placed.select("key").distinct(), "key", "left_semi")
@@ -116,15 +118,28 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                .withColumn("group", F.coalesce("group", "key")))
     stays = grouped.groupBy("group").agg(F.min("first").alias("stays"))
     return (marked.join(grouped.select("hash", "group"), "hash").join(stays, "group")
-            .where(F.struct("doc_id", "line") != F.col("stays"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines")))
+            .where(~F.struct("doc", "line").eqNullSafe(F.col("stays")))
+            .groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines")))
+
+
+def repeated_lines(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
+    """``doc_id`` and ``lines``, the numbers (from 0) of its lines that stand elsewhere.
+
+    Documents that lose nothing have no row. The occurrence that stays is the
+    first by doc_id and line. Lines of fewer than ``min_letters`` letters are not
+    compared; 0 compares all that have a letter. Null and empty texts have
+    nothing to compare, and an empty table gives no rows. Rows with the same
+    doc_id and text count as one document; different texts that share a doc_id,
+    or have none, are documents of their own.
+    """
+    return _repeated(docs, min_letters).select("doc.doc_id", "lines")
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut out of ``text``; no document is dropped."""
-    gone = repeated_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines"))
+def without_repeated_lines(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
+    """``docs`` with repeated lines cut out of ``text``, as ``repeated_lines`` finds them; no document is dropped."""
+    gone = _repeated(docs, min_letters).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))
     kept = F.array_join(F.transform(F.filter(
         F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line"))),
         lambda x: ~F.array_contains("_lines", x["i"])), lambda x: x["line"]), "\n")
-    return (docs.join(gone, F.col("doc_id") == F.col("_doc_id"), "left")
+    return (docs.join(gone, _document().eqNullSafe(F.col("_doc")), "left")
             .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns))

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.scratch import written
+
 CURVES = 8
 AXES = 8
 CELL_BITS = 3
@@ -111,14 +113,15 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``table`` needs ``vec_id`` and ``embedding``; ``is_query`` picks the
     queries by vec_id. A query never finds rows of its own id. Ties go to the
-    smaller vec_id, and repeated rows count once. With fewer than ``k``
-    others, all that the curves bring together are returned.
+    smaller vec_id, and repeated rows count once. Queries whose ranges hold
+    fewer than ``k`` others are held against the whole table; with fewer than
+    ``k`` there, all are returned.
     """
     spark = table.sparkSession
-    vectors = usable_vectors(table)
+    vectors = written(usable_vectors(table).distinct(), "vectors")
     n = vectors.count()
     share = min(1.0, SAMPLE / max(n, 1))
-    sample = [r["vector"] for r in vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("vector").collect()]
+    sample = [r["vector"] for r in vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52)) < share * (1 << 52)).select("vector").collect()]
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     curves = Curves(np.asarray(sample))
@@ -129,18 +132,32 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int) -> DataFrame:
             yield pd.Series(list(curves.ranges(np.stack(batch)).astype(np.int32)) if len(batch) else [], dtype=object)
 
     placed = vectors.select("vec_id", "vector", F.posexplode(ranges("vector")).alias("curve", "range"))
-    queries = placed.where(is_query)
+    near = written(_nearest_in_ranges(placed, placed.where(is_query), k, REACH), "neighbours")
+    wanted = min(k, vectors.select("vec_id").distinct().count() - 1)
+    full = near.where(F.col("rank") == wanted).select(F.col("query_id").alias("vec_id"))
+    short = written(vectors.where(is_query).join(full, "vec_id", "left_anti"), "lonely-vectors")
+    if wanted < 1 or short.isEmpty():
+        return near
+    # one curve has all vectors
+    first = placed.where("curve = 0")
+    rest = _nearest_in_ranges(first, first.join(short.select("vec_id").distinct(), "vec_id", "left_semi"), k, RANGES)
+    return near.join(full, F.col("query_id") == full["vec_id"], "left_semi").unionByName(rest)
+
+
+def _nearest_in_ranges(placed: DataFrame, queries: DataFrame, k: int, reach: int) -> DataFrame:
+    """The ``k`` nearest of each query within ``reach`` ranges on either side of its own."""
+    spark = placed.sparkSession
     size = {(r["curve"], r["range"]): r["n"] for r in placed.groupBy("curve", "range").agg(F.count("*").alias("n")).collect()}
     asked = {(r["curve"], r["range"]): r["n"] for r in queries.groupBy("curve", "range").agg(F.count("*").alias("n")).collect()}
     # a range that outgrows a task is dealt out in slices, and so are its queries
-    slices = [(c, r, -(-size[c, r] // SLICE), -(-sum(asked.get((c, r + d), 0) for d in range(-REACH, REACH + 1)) // SLICE) or 1) for c, r in size]
+    slices = [(c, r, -(-size[c, r] // SLICE), -(-sum(asked.get((c, r + d), 0) for d in range(-reach, reach + 1)) // SLICE) or 1) for c, r in size]
     plan = F.broadcast(spark.createDataFrame(slices, "curve int, range int, slices int, parts int"))
     groups = ["curve", "range", "slice", "part"]
     right = (placed.join(plan, ["curve", "range"])
              .select("curve", "range", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int").alias("slice"), "vec_id", "vector",
                      F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
     # new names, as both sides come from one table
-    left = (queries.select(F.col("curve").alias("curve"), F.explode(F.sequence(F.col("range") - REACH, F.col("range") + REACH)).alias("range"),
+    left = (queries.select(F.col("curve").alias("curve"), F.explode(F.sequence(F.col("range") - reach, F.col("range") + reach)).alias("range"),
                            F.col("vec_id").alias("query_id"), F.col("vector").alias("vector"))
             .join(plan, ["curve", "range"])
             .select("curve", "range", F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int").alias("part"), "query_id", "vector",

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turn numbers that one rendered part covers; longer dialogues have several parts.
+#: Turn numbers that one rendered part covers. Longer dialogues have several parts,
+#: each of which opens with the system turns of the first.
 PART_TURNS = 256
 
 
@@ -19,9 +20,10 @@ def _rendered(turns: Column, speaker: Column) -> Column:
     def turn(t: Column) -> Column:
         name = F.coalesce(t["role"], F.lit("unknown"))
         own = name == speaker
-        role = F.when(own, "assistant").when(name == "system", "system").otherwise(F.concat(F.lit("user name="), name))
-        # markers inside a text would end the turn early
-        words = F.replace(F.coalesce(t["text"], F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
+        # markers inside a name or text would end the turn early, and so would a line break in a name
+        plain = lambda c: F.replace(c, F.lit("<|im_"), F.lit("<| im_"))
+        role = F.when(own, "assistant").when(name == "system", "system").otherwise(F.concat(F.lit("user name="), F.replace(plain(name), F.lit("\n"), F.lit(" "))))
+        words = plain(F.coalesce(t["text"], F.lit("")))
         return F.struct(F.concat(F.lit("<|im_start|>"), role, F.lit("\n")).alias("head"),
                         F.concat(words, F.lit("<|im_end|>\n")).alias("words"),
                         (own & (F.length(words) > 0)).alias("trained"))
@@ -57,7 +59,9 @@ def rotate_perspectives(conversations: DataFrame) -> DataFrame:
                 .where("speaker <> 'system'").distinct())
     parts = (turns.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).alias("part"))
              .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
-    return (parts.join(speakers, "conv_id")
+    system = parts.where("part = 0").select("conv_id", F.filter("turns", lambda t: t["role"] == "system").alias("system"))
+    opened = F.when(F.col("part") > 0, F.concat(F.coalesce("system", F.slice("turns", 1, 0)), "turns")).otherwise(F.col("turns"))
+    return (parts.join(system, "conv_id", "left").withColumn("turns", opened).join(speakers, "conv_id")
             .withColumn("rendered", _rendered(F.col("turns"), F.col("speaker")))
             .select("conv_id", "speaker", "part", F.size("turns").alias("n_turns"),
                     F.array_join(F.transform("rendered", lambda t: F.concat(t["head"], t["words"])), "").alias("text"),
