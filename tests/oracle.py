@@ -11,7 +11,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("receipts", "products", "receipt_resends")
+TABLES = ("receipts", "products", "receipt_resends", "receipt_arrivals")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

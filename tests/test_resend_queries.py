@@ -2,7 +2,7 @@ import pytest
 
 from tests.oracle import assert_same
 from tillcast.operators import resends as rs
-from tillcast.plans import resends
+from tillcast.plans import items, jobs, resends
 from tillcast.plans.sales import cleaned_sales
 from tillcast.sources.readers import read_resends
 
@@ -10,6 +10,9 @@ CASES = [
     (resends.upsert_receipt_resends, resends.UPSERT_RECEIPT_RESENDS_SQL),
     (resends.resend_changes, resends.RESEND_CHANGES_SQL),
     (resends.corrected_daily_demand, resends.CORRECTED_DAILY_DEMAND_SQL),
+    (resends.late_receipt_report, resends.LATE_RECEIPT_REPORT_SQL),
+    (jobs.revenue_restatement_run, resends.REVENUE_RESTATEMENT_SQL),
+    (jobs.catalog_price_check, items.CATALOG_PRICE_CHECK_SQL),
 ]
 
 

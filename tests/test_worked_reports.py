@@ -87,3 +87,19 @@ def test_reports_follow_merged_resends(spark, small_dir, tmp_path):
 def test_removed_copies_are_kept_for_audit(spark, small_dir):
     rows = jobs.deduplicated_sales_build(spark, small_dir)
     assert rows.agg(F.sum("Copies")).first()[0] == cleaned_sales(spark, small_dir).count() > rows.count()
+
+
+def _winner(spark, *rows):
+    """Winning re-sends from (outlet, receipt, day, amount)."""
+    sent = _sales(spark, [(outlet, receipt, day, "Cash", amount) for outlet, receipt, day, amount in rows])
+    return sent.withColumns({"ResentAt": F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz"), "SaleDate": F.to_date("DateTime")})
+
+
+def test_restatement_explains_the_final_revenue(spark):
+    # receipt 1 was exported twice and corrected from 100 to 90, receipt 3 came only as a re-send
+    sales = _sales(spark, [("A", "1", "2024-01-05", "Cash", 100), ("A", "2", "2024-01-06", "Cash", 7), (None, "9", "2024-01-06", "Cash", 1)])
+    known = sales.withColumn("Copies", F.when(F.col("ReceiptNumber") == "1", 2).otherwise(1).cast("long"))
+    win = _winner(spark, ("A", "1", "2024-01-05", 90), ("A", "3", "2024-02-01", 5))
+    found = sorted(tuple(map(str, r)) for r in resends.restatement(known, win).collect())
+    assert found == [("A", "2024", "1", "207.00", "100.00", "-10.00", "0.00", "97.00"), ("A", "2024", "2", "0.00", "0.00", "0.00", "5.00", "5.00")]
+    assert sorted(int(r.TotalAmount) for r in resends.final_sales(known, win).collect()) == [1, 5, 7, 90]

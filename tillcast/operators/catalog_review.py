@@ -1,4 +1,5 @@
-"""Which catalog key an unmatched item text most resembles.
+"""Repairing the catalog: which key an unmatched item text most resembles, and
+which prices no longer hold.
 
 A key within ``NEAR`` edits of a text, cut into ``NEAR + 1`` parts, has a part
 that no edit touched, and edits move it only so far. So near keys are found by
@@ -11,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import norm_key
+from tillcast.functions.numbers import percent
+from tillcast.functions.text import norm_key, split_items
+from tillcast.operators.items import parse_and_match
 
 #: Edits within which the nearest key is found by its parts.
 NEAR = 3
@@ -70,3 +73,20 @@ def unmatched_review(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     return (unmatched.join(products, F.col("item_key") == F.col("key"), "left").join(closest, F.col("item_key") == F.col("text"), "left")
             .select("item_key", "Occurrences", "Receipts", F.coalesce("CatalogProducts", F.lit(0)).cast("bigint").alias("CatalogProducts"),
                     "ClosestKey", "EditDistance"))
+
+
+def price_check(deduplicated: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each product's catalog price beside what customers paid for it alone.
+
+    Only sales of a single listed item tell a product's price. The median is
+    exact; its aggregate keeps one count per different amount.
+    """
+    single = deduplicated.where((F.col("TotalItem") == 1) & (F.size(split_items("Items")) == 1))
+    paid = (parse_and_match(single, catalog).where(F.col("product").isNotNull())
+            .select(F.col("product.ProductId").alias("ProductId"), "NetSales", (F.col("NetSales") == F.col("product.Price")).alias("_same"))
+            .groupBy("ProductId").agg(F.count(F.lit(1)).alias("SingleSales"), F.median("NetSales").cast("double").alias("MedianPaid"),
+                                      F.count_if("_same").alias("SalesAtPrice")))
+    difference = percent(F.col("MedianPaid") - F.col("Price").cast("double"), F.col("Price"))
+    return catalog.join(paid, "ProductId", "left").select(
+        "ProductId", "ProductLabel", "Price", F.coalesce("SingleSales", F.lit(0)).cast("bigint").alias("SingleSales"), "MedianPaid",
+        F.coalesce("SalesAtPrice", F.lit(0)).cast("bigint").alias("SalesAtPrice"), difference.alias("DifferencePercent"))

@@ -10,9 +10,10 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.text import clean_text
 from tillcast.operators.cleaning import type_receipts
 from tillcast.sources.schemas import SALES_COLUMNS
 
@@ -107,3 +108,58 @@ def changes(sales: DataFrame, raw_resends: DataFrame) -> DataFrame:
     return out.select("Outlet", "ReceiptNumber", "SaleDate", "ResentAt",
                       change.alias("change_type"), "old_total_amount",
                       F.col("TotalAmount").alias("new_total_amount"))
+
+
+# ------------------------------------------------------------- final figures
+def _marked(deduplicated: DataFrame, win: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deduplicated rows and winners, each with ``_met``: whether the other side has the receipt."""
+    sales = deduplicated.withColumn("SaleDate", F.to_date("DateTime"))
+    met = F.coalesce("_met", F.lit(False))
+    known = sales.select(*IDENTITY).distinct().withColumn("_met", F.lit(True))
+    return (_by_identity(sales, win.select(*IDENTITY).withColumn("_met", F.lit(True)), "left").withColumn("_met", met),
+            _by_identity(win, known, "left").withColumn("_met", met))
+
+
+def final_sales(deduplicated: DataFrame, win: DataFrame) -> DataFrame:
+    """Sales without exact copies, in which each winning re-send replaces its receipt."""
+    sales, _ = _marked(deduplicated, win)
+    return sales.where(~F.col("_met")).withColumn("ResentAt", F.lit(None).cast("timestamp_ntz")).select(*MERGED_COLUMNS).unionByName(
+        win.select(*MERGED_COLUMNS))
+
+
+def restatement(deduplicated: DataFrame, win: DataFrame) -> DataFrame:
+    """Revenue per outlet and month as first reported, what removing copies and
+    merging re-sends changed, and the final figure."""
+    sales, sent = _marked(deduplicated, win)
+    amount, copies, met = F.col("TotalAmount"), F.col("Copies"), F.col("_met")
+    parts = {"ReportedRevenue": (amount * copies, None), "CopiesRevenue": (amount * (copies - 1), None),
+             "CorrectedChange": (F.when(met, -amount), F.when(met, amount)), "AddedRevenue": (None, F.when(~met, amount))}
+    month = ["Outlet", F.year("DateTime").alias("Year"), F.month("DateTime").alias("Month")]
+    own, theirs = ([F.coalesce(F.lit(None) if p[side] is None else p[side], F.lit(0)).cast("decimal(28,2)").alias(name) for name, p in parts.items()] for side in (0, 1))
+    sums = (sales.select(*month, *own).unionByName(sent.select(*month, *theirs)).where(F.col("Outlet").isNotNull())
+            .groupBy("Outlet", "Year", "Month").agg(*[F.sum(name).cast("decimal(28,2)").alias(name) for name in parts]))
+    final = F.col("ReportedRevenue") - F.col("CopiesRevenue") + F.col("CorrectedChange") + F.col("AddedRevenue")
+    return sums.withColumn("FinalRevenue", final.cast("decimal(28,2)"))
+
+
+def lateness(merged: DataFrame, arrivals: DataFrame, raw_resends: DataFrame) -> DataFrame:
+    """How many days after the sale each outlet's receipts came in.
+
+    A receipt arrived with its first copy, logged or re-sent. ``ArrivedPercent``
+    says how complete a day's figures are so many days later; receipts without a
+    known arrival have a row of their own.
+    """
+    receipt = ["Outlet", "ReceiptNumber", "SaleDate"]
+    named = F.col("Outlet").isNotNull() & F.col("ReceiptNumber").isNotNull() & F.col("SaleDate").isNotNull()
+    day = F.when(F.length("Date") == 10, F.to_date(F.try_to_timestamp("Date", F.lit("yyyy-MM-dd"))))
+    logged = (arrivals.select(*[clean_text(c).alias(c) for c in ("Outlet", "ReceiptNumber", "Date")], F.col("ReceivedAt").alias("at"))
+              .select("Outlet", "ReceiptNumber", day.alias("SaleDate"), "at"))
+    sent = (typed_resends(raw_resends).where(F.col("reject_reason").isNull())
+            .select("Outlet", "ReceiptNumber", F.to_date("DateTime").alias("SaleDate"), F.col("ResentAt").alias("at")))
+    first = logged.unionByName(sent).where(named).groupBy(*receipt).agg(F.min("at").alias("at"))
+    receipts = (merged.withColumn("SaleDate", F.to_date("DateTime")).where(named).groupBy(*receipt).agg(F.sum("TotalAmount").alias("amount")))
+    counts = (receipts.join(first, receipt, "left").groupBy("Outlet", F.datediff(F.to_date("at"), "SaleDate").alias("DaysLate"))
+              .agg(F.count(F.lit(1)).alias("Receipts"), F.sum("amount").cast("double").alias("Revenue")))
+    known = F.when(F.col("DaysLate").isNotNull(), F.col("Receipts"))
+    so_far = F.sum(known).over(Window.partitionBy("Outlet").orderBy("DaysLate"))
+    return counts.withColumn("ArrivedPercent", F.when(F.col("DaysLate").isNotNull(), so_far * 100.0 / F.sum(known).over(Window.partitionBy("Outlet"))))

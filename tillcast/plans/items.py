@@ -125,6 +125,16 @@ WHERE MatchTier IS NULL GROUP BY k""",
     "keys AS (SELECT label_key AS key FROM catalog WHERE label_key <> '' UNION SELECT name_key FROM catalog WHERE name_key <> '')")
 
 
+CATALOG_PRICE_CHECK_SQL = sql.with_items("""
+SELECT ProductId, ProductLabel, Price, count(pid) AS SingleSales, median(CAST(NetSales AS DOUBLE)) AS MedianPaid,
+  count(*) FILTER (WHERE NetSales = Price) AS SalesAtPrice,
+  (median(CAST(NetSales AS DOUBLE)) - Price) / NULLIF(Price, 0) * 100 AS DifferencePercent
+FROM (SELECT ProductId, ProductLabel, Price FROM catalog) c LEFT JOIN (
+  SELECT NetSales, coalesce(l.pid, n.pid) AS pid FROM single s LEFT JOIN label_lookup l ON s.k = l.k LEFT JOIN name_lookup n ON s.k = n.k)
+ON pid = ProductId GROUP BY ProductId, ProductLabel, Price""",
+    f"single AS (SELECT DISTINCT {sql.SALES_COLUMNS}, {sql.norm_key(sql.split_items('Items') + '[1]')} AS k FROM sales WHERE TotalItem = 1 AND ParsedItemCount = 1)")
+
+
 def item_count_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt rows whose TotalItem differs from the number of listed items."""
     return it.item_count_mismatches(cleaned_sales(spark, folder))

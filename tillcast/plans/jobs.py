@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import cleaning
+from tillcast.operators import catalog_review, cleaning
 from tillcast.operators import demand as dm
 from tillcast.operators import forecast as fc
 from tillcast.operators import insights as ins
@@ -28,12 +28,13 @@ from tillcast.operators import product_reports as pr
 from tillcast.operators import resends as rs
 from tillcast.operators import sales_reports as sr
 from tillcast.plans import forecasting, products, training
+from tillcast.plans.items import prepared_catalog
 from tillcast.plans.sales import cleaned_sales
 from tillcast.plans.stages import (DAILY, ITEMS, MERGED, SALES, Paths, daily_stage, ingest_stage, item_stage, published, resend_stage,
                                    shared_daily, shared_items, shared_merged_sales, shared_sales, validation_stage)
 from tillcast.session import new_run_dir
 from tillcast.sources import fs
-from tillcast.sources.readers import read_table, table_path
+from tillcast.sources.readers import read_resends, read_table, table_path
 from tillcast.sources.schemas import SALES_COLUMNS
 from tillcast.sources.sinks import write_report_csv, write_table, write_text_report
 
@@ -284,6 +285,24 @@ def upsert_receipt_resends(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, shared_merged_sales(spark, folder)).select(*rs.MERGED_COLUMNS)
 
 
+def revenue_restatement_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the final sales table, without copies and with re-sends merged in,
+    and the monthly restatement that explains it; returns the restatement."""
+    def build(spark: SparkSession, paths: Paths) -> None:
+        sales = deduplicated_sales_build(spark, folder)
+        write_table(rs.winners(read_resends(spark, folder)), paths.table("winning_resends"))
+        win = read_table(spark, paths.table("winning_resends"))
+        write_table(rs.final_sales(sales, win), paths.table("sales_final"))
+        write_table(rs.restatement(sales, win), paths.table("revenue_restatement"))
+
+    return read_table(spark, _shared(spark, folder, "restatement", ["receipts", "receipt_resends"], build).table("revenue_restatement"))
+
+
+def catalog_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and outdated catalog prices, judged by single sales."""
+    return catalog_review.price_check(deduplicated_sales_build(spark, folder), prepared_catalog(spark, folder))
+
+
 def eda_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """The eight KPI reports over the sales table; returns executive_kpis."""
     reports = _shared(spark, folder, "eda_reports", ["receipts"], eda_stage, shared_sales(spark, folder), also=(SALES,))

@@ -9,7 +9,7 @@ from tillcast.operators import resends as rs
 from tillcast.plans import sql, stages
 from tillcast.plans.demand import _DAILY_SQL
 from tillcast.plans.sales import can_store, cleaned_sales
-from tillcast.sources.readers import read_resends, read_table
+from tillcast.sources.readers import read_arrivals, read_resends, read_table
 
 
 def upsert_receipt_resends(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +65,42 @@ def corrected_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 CORRECTED_DAILY_DEMAND_SQL = (f"WITH {_RESEND_CTES},\nsales AS (SELECT * FROM merged)\n"
                               f"{_DAILY_SQL}")
+
+
+REVENUE_RESTATEMENT_SQL = f"""WITH {_RESEND_CTES},
+known AS (SELECT *, CAST(DateTime AS DATE) AS SaleDate, count(*) AS Copies FROM clean_sales GROUP BY ALL),
+parts AS (
+  SELECT Outlet, DateTime, TotalAmount * Copies AS r, TotalAmount * (Copies - 1) AS c,
+    CASE WHEN EXISTS (SELECT 1 FROM winners w WHERE w.Outlet = k.Outlet AND w.SaleDate = k.SaleDate
+                      AND w.ReceiptNumber IS NOT DISTINCT FROM k.ReceiptNumber) THEN -TotalAmount ELSE 0 END AS x, 0 AS a FROM known k
+  UNION ALL
+  SELECT Outlet, DateTime, 0, 0, CASE WHEN old THEN TotalAmount ELSE 0 END, CASE WHEN old THEN 0 ELSE TotalAmount END
+  FROM (SELECT *, EXISTS (SELECT 1 FROM known k WHERE w.Outlet = k.Outlet AND w.SaleDate = k.SaleDate
+                          AND w.ReceiptNumber IS NOT DISTINCT FROM k.ReceiptNumber) AS old FROM winners w))
+SELECT Outlet, CAST(year(DateTime) AS INTEGER) AS Year, CAST(month(DateTime) AS INTEGER) AS Month, sum(r) AS ReportedRevenue,
+  sum(c) AS CopiesRevenue, sum(x) AS CorrectedChange, sum(a) AS AddedRevenue, sum(r) - sum(c) + sum(x) + sum(a) AS FinalRevenue
+FROM parts WHERE Outlet IS NOT NULL GROUP BY ALL"""
+
+
+def late_receipt_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days late each outlet's receipts arrive."""
+    return rs.lateness(upsert_receipt_resends(spark, folder), read_arrivals(spark, folder), read_resends(spark, folder))
+
+
+LATE_RECEIPT_REPORT_SQL = f"""WITH {_RESEND_CTES},
+arrived AS (
+  SELECT Outlet, ReceiptNumber, Day, min(came) AS came FROM (
+    SELECT {sql.clean_text('Outlet')} AS Outlet, {sql.clean_text('ReceiptNumber')} AS ReceiptNumber,
+      CASE WHEN regexp_full_match({sql.strip('Date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({sql.strip('Date')} AS DATE) END AS Day, ReceivedAt AS came
+    FROM receipt_arrivals
+    UNION ALL SELECT Outlet, ReceiptNumber, CAST(DateTime AS DATE), ResentAt FROM resends)
+  GROUP BY ALL),
+counts AS (
+  SELECT Outlet, CAST(date_diff('day', Day, CAST(came AS DATE)) AS INTEGER) AS DaysLate, count(*) AS Receipts, CAST(sum(amount) AS DOUBLE) AS Revenue
+  FROM (SELECT Outlet, ReceiptNumber, CAST(DateTime AS DATE) AS Day, sum(TotalAmount) AS amount FROM merged
+        WHERE Outlet IS NOT NULL AND ReceiptNumber IS NOT NULL GROUP BY ALL)
+  LEFT JOIN arrived USING (Outlet, ReceiptNumber, Day) GROUP BY ALL)
+SELECT *, CASE WHEN DaysLate IS NOT NULL THEN
+    sum(Receipts) FILTER (WHERE DaysLate IS NOT NULL) OVER (PARTITION BY Outlet ORDER BY DaysLate NULLS FIRST) * 100.0
+    / sum(Receipts) FILTER (WHERE DaysLate IS NOT NULL) OVER (PARTITION BY Outlet) END AS ArrivedPercent
+FROM counts"""

@@ -82,6 +82,12 @@ def read_resends(spark: SparkSession, folder: str, fmt: str = "parquet") -> Data
                     "receipt_resends table", fmt)
 
 
+def read_arrivals(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """When each copy of a receipt came in."""
+    return read_raw(spark, table_path(folder, "receipt_arrivals", fmt), schemas.RAW_ARRIVALS,
+                    "receipt_arrivals table", fmt)
+
+
 def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
     """Read a table written by one of the jobs (a parquet folder)."""
     return read_parquet(spark, path, what)

@@ -15,6 +15,13 @@ RAW_RECEIPTS = T.StructType([T.StructField(c, T.StringType(), True) for c in REC
 RAW_RESENDS = T.StructType(
     RAW_RECEIPTS.fields + [T.StructField("ResentAt", T.TimestampNTZType(), True)])
 
+RAW_ARRIVALS = T.StructType([
+    T.StructField("Outlet", T.StringType(), True),
+    T.StructField("Date", T.StringType(), True),
+    T.StructField("ReceiptNumber", T.StringType(), True),
+    T.StructField("ReceivedAt", T.TimestampNTZType(), True),
+])
+
 RAW_PRODUCTS = T.StructType([
     T.StructField("ProductId", T.LongType(), True),
     T.StructField("ProductName", T.StringType(), True),
