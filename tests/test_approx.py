@@ -67,11 +67,10 @@ def test_period_orders_within_bounds(spark, small_dir):
     assert max(misses) <= 3 and sum(m <= 1 for m in misses) >= 0.95 * len(misses)
 
 
-def test_exact_medians_equal_a_sort(spark, monkeypatch):
-    monkeypatch.setattr(ev, "RANGES", 8)
+def test_exact_medians_equal_a_sort(spark):
     draw = random.Random(5)
     values = {"even": [1, 2, 10, 10], "one": [7], "none": [None, None], "ties": [3] * 500 + [4] * 500 + [None], "wide": [draw.gauss(0, 1e6) for _ in range(999)],
-              "few high": [0] * 700 + [draw.random() for _ in range(700)], "same": [2.5] * 40}
+              "few high": [0] * 700 + [draw.random() for _ in range(700)], "same": [2.5] * 40, "many": [draw.random() for _ in range(30_000)]}
     long = spark.createDataFrame([(f, None if v is None else float(v)) for f, own in values.items() for v in own], "feature string, value double").repartition(5)
     found = {r.feature: (r.median, r.non_null) for r in ev.exact_medians(long).collect()}
     known = {f: [v for v in own if v is not None] for f, own in values.items()}
