@@ -2,9 +2,10 @@
 
 Lines are compared without case and punctuation. Equal ones fall together by
 hash. Different ones are linked if at most a fifth of the longer one's words
-were edited. So few edits always leave a run of three words whole (two in lines
-of five), so lines meet at the runs they share. One occurrence of each linked
-group stays.
+were edited. So few edits always leave runs of three words whole (two in lines
+of five), so lines meet at the runs they share. Long lines have many, and a
+selection by hash, the same for all lines, is enough to meet at. One occurrence
+of each linked group stays.
 """
 
 from __future__ import annotations
@@ -19,6 +20,13 @@ from tillcast.llm.scratch import written
 MIN_LETTERS = 10
 #: One word in so many may be edited.
 WORDS_PER_EDIT = 5
+#: About how many runs a line is looked up by at most.
+SELECTED = 24
+#: Standard deviations by which more of the selected runs may be broken than of all. With a fifth of the words of a
+#: long line edited, spread so as to break the most runs and the rarest, about 1 line in 150 is missed; fewer edits, far fewer.
+MARGIN = 2.5
+#: Bits of a run's hash.
+RUN_BITS = 40
 #: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
 _UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]\p{M}*"
 #: All but letters, the marks on them, and digits.
@@ -40,16 +48,22 @@ def _document() -> Column:
 
 
 def _runs(lines: DataFrame, length: int) -> DataFrame:
-    """``key``, ``n`` (words), ``run`` and ``spare`` for every different run of ``length`` words.
+    """``key``, ``n`` (words), ``run`` and ``spare`` for the selected runs of ``length`` words.
 
-    An edit breaks at most ``length`` runs. ``spare`` is how many of a line's
-    runs can be left out so that those kept are still more than edits can break.
+    The more runs a line has, the smaller the hashes must be that it selects.
+    So of two similar lines, one selects all the shared runs that the other does.
+    An edit breaks at most ``length`` runs. ``spare`` is how many of those
+    selected can be left out so that the rest are still more than edits break.
     """
-    hashed = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get("words", i + k) for k in range(length)]), 24)  # 40 bits take less disk
-    run = F.transform(F.sequence(F.lit(0), F.col("n") - length), hashed)
-    spare = F.size("runs") - F.floor(F.col("n") * length / WORDS_PER_EDIT) - 1
-    return (lines.withColumn("runs", F.array_distinct(run))
-            .select("key", "n", F.lit(length).alias("length"), spare.cast("int").alias("spare"), F.explode_outer("runs").alias("run")))
+    hashed = lambda i: F.shiftrightunsigned(F.xxhash64(F.substr("words", 2 * i + 1, F.lit(2 * length))), 64 - RUN_BITS)
+    selected = F.filter("runs", lambda run: run * F.col("all") < SELECTED << RUN_BITS)
+    broken = F.least(F.floor(F.col("n") * length / WORDS_PER_EDIT) / F.col("all"), F.lit(1.0))
+    deviation = F.sqrt(F.size("runs") * broken * (1 - broken) * (1 - F.size("runs") / F.col("all")))
+    return (lines.withColumn("runs", F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("n") - length), hashed)))
+            .withColumn("all", F.size("runs")).withColumn("runs", selected)
+            # a plain explode would filter by the size of its array before, and compute all runs again for each run
+            .select("key", "n", (F.size("runs") - F.floor(F.size("runs") * broken + MARGIN * deviation + 1e-9) - 1).cast("int").alias("spare"), F.explode_outer("runs").alias("run"))
+            .where("run is not null"))
 
 
 def _placed(distinct: DataFrame) -> DataFrame:
@@ -58,10 +72,11 @@ def _placed(distinct: DataFrame) -> DataFrame:
     Two similar lines share a run. The rarest they share is among the kept runs
     of both, as all rarer ones of either line were broken by edits.
     """
-    lines = distinct.select("key", F.split("text", " ").alias("words")).withColumn("n", F.size("words"))
-    runs = _runs(lines.where("n in (4, 5)"), 2).unionByName(_runs(lines.where("n >= 5"), 3))
+    lines = distinct.select("key", "words", (F.octet_length("words") / 2).cast("int").alias("n"))
+    # lines of five words have runs of both lengths and keep them all
+    runs = _runs(lines.where("n in (4, 5)"), 2).withColumn("spare", F.lit(0)).unionByName(_runs(lines.where("n >= 5"), 3))
     shared = runs.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
-    common_first = Window.partitionBy("key", "length").orderBy(F.desc("lines"), "run")
+    common_first = Window.partitionBy("key").orderBy(F.desc("lines"), "run")
     return shared.withColumn("rank", F.row_number().over(common_first)).where("rank > spare").select("key", "n", F.col("run").alias("block"))
 
 
@@ -96,21 +111,21 @@ def _similar_groups(placed: DataFrame, texts: DataFrame) -> DataFrame:
     return connected_groups(stars.unionByName(_similar(open_, open_, texts, F.col("group_a") < F.col("group_b"))))
 
 
-def _as_characters(words: Column) -> Column:
-    """One character for each word, so that edits of words can be counted as edits of text."""
-    code = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 14)) + 0x4000))
-    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+def _as_characters(text: Column) -> Column:
+    """One UTF-16 character for each word, so that edits of words can be counted as edits of text."""
+    code = F.transform(F.split(text, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 14)) + 0x4000))
+    return F.unhex(F.array_join(code, ""))
 
 
 def _repeated(docs: DataFrame, min_letters: int) -> DataFrame:
     """``doc`` and ``lines``, for the documents that have some."""
     lines = _lines(docs, min_letters)
     marked = written(lines.select("doc", "line", "hash"), "line-hashes")
-    distinct = written(lines.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.any_value("text").alias("text"))
+    distinct = written(lines.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.any_value(_as_characters(F.col("text"))).alias("words"))
                        .withColumn("key", F.monotonically_increasing_id()), "distinct-lines")
     placed = written(_placed(distinct), "line-blocks")
     texts = written(distinct.join(placed.select("key").distinct(), "key", "left_semi")
-                    .select("key", _as_characters(F.split("text", " ")).alias("text")), "line-texts")
+                    .select("key", F.decode("words", "UTF-16BE").alias("text")), "line-texts")
     grouped = (distinct.select("hash", "key", "first").join(_similar_groups(placed, texts).withColumnRenamed("node", "key"), "key", "left")
                .withColumn("group", F.coalesce("group", "key")))
     stays = grouped.groupBy("group").agg(F.min("first").alias("stays"))
