@@ -4,8 +4,8 @@ Lines are compared without case and punctuation. Equal ones fall together by
 hash. Different ones are linked if at most a fifth of the longer one's words
 were edited. So few edits always leave runs of three words whole (two in lines
 of five), so lines meet at the runs they share. Long lines have many, and a
-selection by hash, the same for all lines, is enough to meet at. One occurrence
-of each linked group stays.
+selection by hash, the same for all lines, nearly always holds one to meet at (see
+``MARGIN``). One occurrence of each linked group stays.
 """
 
 from __future__ import annotations
