@@ -33,6 +33,19 @@ def test_equal_to_a_search_by_hand(spark, monkeypatch, block):
     assert sorted(map(tuple, found)) == expected and len(expected) > 300
 
 
+def test_blocks_meet_in_any_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hn, "BLOCK", 20)
+    draw = np.random.default_rng(5)
+    rows = [(i, i % 3, (1 + draw.random(4)).round(1).tolist(), "x") for i in range(90)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = hn.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 3 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = by_hand(rows, lambda i: i % 3 == 0, 5, 10, (30, 90))
+    assert sorted(map(tuple, found)) == expected and len(expected) > 300
+
+
 def test_odd_rows(spark):
     odd = [(0, 1, [1.0, 0.0]), (1, 1, [1.0]), (2, 2, [0.5, 9.0, 9.0]), (3, 2, None), (4, None, [1.0, 0.0]), (5, 2, [None, 1.0]), (6, 2, [float("nan"), 1.0]),
            (7, 2, [float("-inf"), 1.0]), (None, 2, [0.5, 0.0]), (8, 1, [-1.0, 0.0]), (9, 2, [])]

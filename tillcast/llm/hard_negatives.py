@@ -70,11 +70,13 @@ def _best(anchors: DataFrame, rows: DataFrame, sizes: tuple[int, int], same_labe
     """``anchor_id``, ``slot``, ``vec_id`` and ``score`` of the ``k`` best rows in each slot of each anchor.
 
     ``edges`` of an anchor has the upper limits of its slots in falling order,
-    then what all scores must exceed. Anchors and rows meet block by block.
+    then what all scores must exceed. Anchors and rows meet block by block; both
+    sides number the blocks in one type, as equal numbers of two types are sent
+    to different tasks.
     """
     parts, slices = (max(1, -(-n // BLOCK)) for n in sizes)
-    left = anchors.select("*", F.pmod(F.xxhash64("anchor_id"), F.lit(parts)).alias("part"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
-    right = rows.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).alias("slice"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    left = anchors.select("*", F.pmod(F.xxhash64("anchor_id"), F.lit(parts)).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    right = rows.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int").alias("slice"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     columns = ["anchor_id", "slot", "vec_id", "score"]
 
     def visit(anchors: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
