@@ -62,6 +62,14 @@ def test_nearest_codes_equal_brute_force(spark):
     assert [tuple(r) for r in rows] == expected
 
 
+def test_nearest_codes_broadcast_no_table(spark, capsys):
+    draw = np.random.default_rng(4)
+    table = spark.createDataFrame(list(enumerate(map(int, draw.integers(-2**63, 2**63, 300)))), "vec_id long, code long")
+    hamming.nearest_codes(table, F.col("vec_id") % 100 == 0, 7).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_few_codes(spark):
     table = spark.createDataFrame([(0, 0), (1, 7)], "vec_id long, code long")
     assert [tuple(r) for r in hamming.nearest_codes(table, F.col("vec_id") == 0, 5).collect()] == [(0, 1, 1, 3)]

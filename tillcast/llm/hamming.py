@@ -39,6 +39,15 @@ def _looked_up(flips: list[list[int]]) -> Column:
     return F.explode(F.concat(*[segment(number, *span, own) for number, (span, own) in enumerate(zip(_segments(), flips)) if own]))
 
 
+def _sorted(table: DataFrame) -> DataFrame:
+    """``table`` as a side of a join by sorting.
+
+    Spark judges a written table by its compressed size and would collect many
+    of them, one or more for each radius, on the driver to broadcast them.
+    """
+    return table.hint("merge")
+
+
 def nearest_codes(codes: DataFrame, is_query: Column, k: int) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``distance`` in bits.
 
@@ -63,20 +72,20 @@ def nearest_codes(codes: DataFrame, is_query: Column, k: int) -> DataFrame:
         flips = [[sum(1 << b for b in chosen) for chosen in combinations(range(width), radius)] for _, width in _segments()]
         distance = F.bit_count(F.col("q.code").bitwiseXOR(F.col("c.code")))
         asked = open_.select("query_id", "code", "worst", _looked_up(flips).alias("key"))
-        seen = (asked.alias("q").join(index.alias("c"), (F.col("q.key") == F.col("c.key")) & (distance <= F.col("worst")) & (F.col("query_id") != F.col("vec_id")))
+        seen = (asked.alias("q").join(_sorted(index.alias("c")), (F.col("q.key") == F.col("c.key")) & (distance <= F.col("worst")) & (F.col("query_id") != F.col("vec_id")))
                 .select("query_id", "vec_id", distance.cast("int").alias("distance")))
         best = Window.partitionBy("query_id").orderBy("distance", "vec_id")
         found = written(found.unionByName(seen).distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted).drop("rank"), "codes-found")
         # the k-th distance so far bounds what is still worth a look
         reached = found.groupBy("query_id").agg(F.count("*").alias("n"), F.max("distance").alias("far"))
         covered = SEGMENTS * (radius + 1) - 1
-        state = open_.drop("worst").join(reached, "query_id", "left")
+        state = open_.drop("worst").join(_sorted(reached), "query_id", "left")
         settled = (F.col("n") == wanted) & (F.col("far") <= covered)
-        done = done.unionByName(found.join(state.where(settled).select("query_id"), "query_id", "left_semi"))
+        done = done.unionByName(found.join(_sorted(state.where(settled).select("query_id")), "query_id", "left_semi"))
         open_ = written(state.where(~F.coalesce(settled, F.lit(False)))
                         .select("query_id", "code", F.when(F.col("n") == wanted, F.col("far")).otherwise(BITS).alias("worst")), "code-queries")
         if open_.isEmpty():
             break
-        found = found.join(open_, "query_id", "left_semi")
+        found = found.join(_sorted(open_), "query_id", "left_semi")
     order = Window.partitionBy("query_id").orderBy("distance", "vec_id")
     return done.withColumn("rank", F.row_number().over(order)).select("query_id", "rank", "vec_id", "distance")
