@@ -19,11 +19,15 @@ from tillcast.llm.scratch import shared_folder, show_library
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and fill in missing ``lang``: ``und`` if no document has one to learn from."""
+    """Drop documents without a letter, and set ``lang`` to the language that the text is in.
+
+    Given values are what is learned from. They can be missing or wrong in
+    single documents. If no document has one, all are ``und``.
+    """
     show_library(spark)
     found = predicted_language(F.col("text"), learn_words(docs))
     return (docs.withColumn("_found", found["lang"]).where(F.col("text").rlike(r"\p{L}"))
-            .withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns))
+            .withColumn("lang", F.col("_found")).select(*docs.columns))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces with their places in training sequences."""
+    """Token pieces with their places in training sequences, each of which holds one language."""
     show_library(spark)
-    return packing.pack(packing.token_pieces(docs, tokenizer("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return packing.pack(packing.token_pieces(docs, tokenizer("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS, "lang"), SEQUENCE_TOKENS, "lang")
 
 
 STAGES = [

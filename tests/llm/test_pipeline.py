@@ -16,6 +16,19 @@ def test_documents_stay_if_no_language_is_known(spark):
     assert sorted(map(tuple, kept)) == [(1, "A clean document.", "und"), (2, "Чистый текст", "und")]
 
 
+def test_each_sequence_holds_the_texts_of_one_language(spark):
+    english, german = "the weather was nice and they went there with the others", "das Wetter war schön und sie gingen nicht mit der Familie"
+    rows = [(i, f"{german if i % 2 else english} {'abcdefghijklmnopqrst'[i] * 3}", "de" if i % 2 else "en", f"s{i % 3}") for i in range(20)]
+    rows[4] = (*rows[4][:2], "de", "s1")  # a wrong label, made up for the test
+    rows[7] = (*rows[7][:2], None, "s1")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: "de" if i % 2 else "en" for i in range(20)}
+    packed = corpus_pipeline.pack_sequences(spark, found, "").collect()
+    assert len(packed) == 20 and len({r.sequence_id for r in packed}) == 2
+    assert {(r.sequence_id, r.doc_id % 2) for r in packed} == {(r.sequence_id, r.lang == "de") for r in packed} and len({(r.sequence_id, r.lang) for r in packed}) == 2
+
+
 def test_odd_rows_go_through_all_stages(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))

@@ -59,8 +59,8 @@ def plan_places(histogram: dict[int, int], capacity: int) -> list[tuple[int, int
     return plan
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
-    """``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` of every document.
+def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, *kept: str) -> DataFrame:
+    """``doc_id``, columns to be ``kept``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` of every document.
 
     Only documents of more than ``capacity`` ids, end included, are cut; all
     their pieces but the first are full. A null text is the end id alone.
@@ -71,43 +71,54 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
         i.cast("int").alias("piece"),
         F.when(i == 0, 0).otherwise(first + (i - 1) * capacity).alias("start"),
         F.when(i == 0, first).otherwise(capacity).alias("length")))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), token_ids(F.col("text"), tokenizer_json, end_id).alias("all_ids"))
-            .select("doc_id", "all_ids", F.explode(cut).alias("cut"))
-            .select("doc_id", "cut.piece", "cut.start", "cut.length",
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), *kept, token_ids(F.col("text"), tokenizer_json, end_id).alias("all_ids"))
+            .select("doc_id", *kept, "all_ids", F.explode(cut).alias("cut"))
+            .select("doc_id", *kept, "cut.piece", "cut.start", "cut.length",
                     F.expr("substring(all_ids, cast(4 * cut.start + 1 as int), cast(4 * cut.length as int))").alias("ids")))
 
 
 def _rank_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the rows of each length as this task meets them."""
+    """Number the rows of each kind as this task meets them."""
     task, seen = TaskContext.get().partitionId(), {}
     for batch in batches:
-        length = pd.Series(batch.column(batch.schema.get_field_index("length")).to_numpy(zero_copy_only=False))
-        rank = length.groupby(length).cumcount() + length.map(lambda x: seen.get(x, 0))
-        for x, n in length.value_counts().items():
+        kind = pd.Series(batch.column(batch.schema.get_field_index("_kind")).to_numpy(zero_copy_only=False))
+        rank = kind.groupby(kind).cumcount() + kind.map(lambda x: seen.get(x, 0))
+        for x, n in kind.value_counts().items():
             seen[x] = seen.get(x, 0) + n
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(np.full(len(length), task), pa.int32()), pa.array(rank, pa.int64())],
+            [*batch.columns, pa.array(np.full(len(kind), task), pa.int32()), pa.array(rank, pa.int64())],
             [*batch.schema.names, "_task", "_rank"])
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, apart: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, whose ``length`` is 1 to ``capacity``.
 
     Sequences are filled without gaps from offset 0. Equal and repeated rows
-    each get a place of their own. An empty table stays empty.
+    each get a place of their own. An empty table stays empty. Pieces that
+    differ in the text column ``apart``, which has few values, never share a
+    sequence.
     """
     spark = pieces.sparkSession
-    schema = StructType(list(pieces.schema.fields)).add("_task", IntegerType()).add("_rank", LongType())
-    ranked = written(pieces.mapInArrow(_rank_in_task, schema), "pieces")
-    by_task = ranked.groupBy("length", "_task").agg(F.count("*").alias("n"))
-    histogram = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    before = by_task.select("length", "_task", F.coalesce(F.sum("n").over(
-        Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    places = spark.createDataFrame(plan_places(histogram, capacity),
-                                   "length long, _first long, _n long, _sequence long, _each long, _offset long")
+    own = [apart] if apart else []
+    # pieces of one kind can take each other's places
+    kinds = pieces.withColumn("_kind", F.concat_ws(" ", "length", apart) if apart else F.col("length").cast("long"))
+    schema = StructType(list(kinds.schema.fields)).add("_task", IntegerType()).add("_rank", LongType())
+    ranked = written(kinds.mapInArrow(_rank_in_task, schema), "pieces")
+    by_task = ranked.groupBy("_kind", "length", *own, "_task").agg(F.count("*").alias("n"))
+    counts = {}
+    for r in by_task.groupBy("_kind", "length", *own).agg(F.sum("n").alias("n")).orderBy("_kind").collect():
+        counts.setdefault(r[apart] if apart else None, {})[r.length] = r
+    plan, used = [], 0
+    for rows in counts.values():
+        places = plan_places({length: r.n for length, r in rows.items()}, capacity)
+        plan += [(rows[length]["_kind"], first, n, used + sequence, each, offset) for length, first, n, sequence, each, offset in places]
+        used += max(sequence + n // each for _, _, n, sequence, each, _ in places)
+    before = by_task.select("_kind", "_task", F.coalesce(F.sum("n").over(
+        Window.partitionBy("_kind").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    places = spark.createDataFrame(plan, f"_kind {'string' if apart else 'long'}, _first long, _n long, _sequence long, _each long, _offset long")
     place = F.col("_before") + F.col("_rank") - F.col("_first")
-    return (ranked.join(before, ["length", "_task"])
-            .join(F.broadcast(places), "length").where((place >= 0) & (place < F.col("_n")))
+    return (ranked.join(before, ["_kind", "_task"])
+            .join(F.broadcast(places), "_kind").where((place >= 0) & (place < F.col("_n")))
             .withColumns({"sequence_id": F.col("_sequence") + F.floor(place / F.col("_each")),
                           "offset": F.col("_offset") + place % F.col("_each") * F.col("length")})
             .select(*pieces.columns, "sequence_id", "offset"))
