@@ -100,6 +100,20 @@ def test_line_groups_equal_a_comparison_of_all_pairs(spark):
     assert found == {i for i in least if least[i] != i} and len(found) > 80
 
 
+def test_lines_that_share_only_a_passage_are_not_compared(spark):
+    draw = random.Random(5)
+    words = lambda count: [f"w{draw.randint(1, 99999)}" for _ in range(count)]
+    passage, lines = words(30), []
+    for _ in range(40):
+        line = words(35) + passage + words(35)
+        lines += [line, [f"x{i}" if i % 5 == 2 else word for i, word in enumerate(line)]]
+    table = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "key long, text string")
+    sketched = line_dedup._sketched(table.withColumn("words", line_dedup._as_characters(F.col("text"))))
+    block = sketched.select("key", "n", F.lit(1).alias("block"), *line_dedup.SKETCH)
+    pairs = {(r.a, r.b) for r in line_dedup._candidates(block, block, F.col("key_a") < F.col("key_b")).collect()}
+    assert {(i, i + 1) for i in range(0, 80, 2)} <= pairs and len(pairs) < 80
+
+
 def cut_from_second(spark, first, second):
     """Whether line ``second`` goes as a repeat of ``first``."""
     found = line_dedup.repeated_lines(spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")).collect()

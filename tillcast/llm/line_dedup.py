@@ -25,17 +25,24 @@ SELECTED = 24
 #: Standard deviations by which more of the selected runs may be broken than of all. With a fifth of the words of a
 #: long line edited, spread so as to break the most runs and the rarest, about 1 line in 150 is missed; fewer edits, far fewer.
 MARGIN = 2.5
+#: About how many words a line's sketch covers at most, and the numbers of 64 bits that hold it.
+SKETCHED = 128
+SKETCH = [f"sketch{i}" for i in range(SKETCHED // 16)]
 #: Bits of a run's hash.
 RUN_BITS = 40
 #: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
 _UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]\p{M}*"
+#: Any letter from the first of those scripts on; quicker to look for.
+_MAYBE_UNSPACED = r"[\u0E00-\x{3FFFF}]"
 #: All but letters, the marks on them, and digits.
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\n][^\p{L}\p{N}\n]*"
 
 
 def _lines(docs: DataFrame, min_letters: int) -> DataFrame:
     """``doc`` (id and hash of the text), ``line`` (from 0), its words as ``text`` and their ``hash`` of every comparable line."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), _UNSPACED, " $0 "), _BETWEEN_WORDS, " ")
+    lower = F.lower("text")
+    spaced = F.when(F.col("text").rlike(_MAYBE_UNSPACED), F.regexp_replace(lower, _UNSPACED, " $0 ")).otherwise(lower)
+    plain = F.regexp_replace(spaced, _BETWEEN_WORDS, " ")
     # a plain explode would compute the lines a second time, to filter documents without any
     return (docs.select(_document().alias("doc"), F.posexplode_outer(F.split(plain, "\n")).alias("line", "text"))
             .select("doc", "line", F.trim("text").alias("text"))
@@ -84,11 +91,44 @@ def _most_edits(a: str, b: str) -> Column:
     return F.floor(F.greatest(a, b) / WORDS_PER_EDIT).cast("int")
 
 
+def _sketched(lines: DataFrame) -> DataFrame:
+    """``lines`` with their ``n`` and a sketch of each: its words by hash, each of which flips one bit.
+
+    The more words a line has, the smaller the hashes must be that count.
+    """
+    hashes = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.xxhash64(F.substr("words", 2 * i + 1, F.lit(2))))
+    counted = F.filter(hashes, lambda word: F.shiftrightunsigned(word, 32) * F.col("n") < SKETCHED << 32)
+    flipped = lambda i: F.aggregate(F.filter("counted", lambda word: F.pmod(F.shiftright(word, 6), F.lit(len(SKETCH))) == i), F.lit(0).cast("long"),
+                                    lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
+    return (lines.withColumn("n", (F.octet_length("words") / 2).cast("int")).withColumn("counted", counted)
+            .select("*", *[flipped(i).alias(name) for i, name in enumerate(SKETCH)]).drop("counted"))
+
+
+def _may_be_similar() -> Column:
+    """Whether the sketches of two lines differ by no more than edits explain.
+
+    An edit flips at most two bits. In lines that are sketched in part, four and a
+    half standard deviations more than the expected number may differ.
+    """
+    longer = F.greatest("n_a", "n_b")
+    flips = 2 * _most_edits("n_a", "n_b") * F.least(SKETCHED / longer, F.lit(1.0))
+    differ = sum((F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in SKETCH), F.lit(0))
+    return differ <= flips + F.when(longer > SKETCHED, 4.5 * F.sqrt(flips)).otherwise(0)
+
+
+def _candidates(left: DataFrame, right: DataFrame, also: Column | bool = True) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines of one block that ``most`` edits may turn into each other.
+
+    Lines that only have a passage in common are told apart here, before any text is moved.
+    """
+    ends = [side.select("block", *[F.col(c).alias(f"{c}_{end}") for c in side.columns if c != "block"]) for side, end in ((left, "a"), (right, "b"))]
+    pairs = ends[0].join(ends[1], "block").where((F.abs(F.col("n_a") - F.col("n_b")) <= _most_edits("n_a", "n_b")) & (F.col("key_a") != F.col("key_b")) & also & _may_be_similar())
+    return pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), _most_edits("n_a", "n_b").alias("most")).distinct()
+
+
 def _similar(left: DataFrame, right: DataFrame, texts: DataFrame, also: Column | bool = True) -> DataFrame:
     """Links ``a``, ``b`` between lines of one block whose words are nearly the same."""
-    ends = [side.select("block", *[F.col(c).alias(f"{c}_{end}") for c in side.columns if c != "block"]) for side, end in ((left, "a"), (right, "b"))]
-    pairs = ends[0].join(ends[1], "block").where((F.abs(F.col("n_a") - F.col("n_b")) <= _most_edits("n_a", "n_b")) & (F.col("key_a") != F.col("key_b")) & also)
-    return (pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), _most_edits("n_a", "n_b").alias("most")).distinct()
+    return (_candidates(left, right, also)
             .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
             .where(F.expr("levenshtein(text_a, text_b, most) >= 0")).select("a", "b"))
@@ -102,7 +142,7 @@ def _similar_groups(placed: DataFrame, texts: DataFrame) -> DataFrame:
     connects needs no more links, so only pairs between different groups
     are looked for in full.
     """
-    first = placed.groupBy("block").agg(F.min_by(F.struct("key", "n"), F.xxhash64("block", "key")).alias("first")).select("block", "first.*")
+    first = placed.groupBy("block").agg(F.min_by(F.struct("key", "n", *SKETCH), F.xxhash64("block", "key")).alias("first")).select("block", "first.*")
     stars = written(_similar(first, placed, texts), "line-links")
     groups = connected_groups(stars)
     labelled = placed.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("group", "key"))
@@ -124,8 +164,9 @@ def _repeated(docs: DataFrame, min_letters: int) -> DataFrame:
     distinct = written(lines.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.any_value(_as_characters(F.col("text"))).alias("words"))
                        .withColumn("key", F.monotonically_increasing_id()), "distinct-lines")
     placed = written(_placed(distinct), "line-blocks")
-    texts = written(distinct.join(placed.select("key").distinct(), "key", "left_semi")
-                    .select("key", F.decode("words", "UTF-16BE").alias("text")), "line-texts")
+    texts = written(_sketched(distinct.join(placed.select("key").distinct(), "key", "left_semi"))
+                    .select("key", F.decode("words", "UTF-16BE").alias("text"), *SKETCH), "line-texts")
+    placed = written(placed.join(texts.select("key", *SKETCH), "key"), "line-blocks")
     grouped = (distinct.select("hash", "key", "first").join(_similar_groups(placed, texts).withColumnRenamed("node", "key"), "key", "left")
                .withColumn("group", F.coalesce("group", "key")))
     stays = grouped.groupBy("group").agg(F.min("first").alias("stays"))
