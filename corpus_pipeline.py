@@ -15,7 +15,7 @@ from tillcast.llm import line_dedup, mixing, packing
 from tillcast.llm.language import learn_words, predicted_language
 from tillcast.llm.near_duplicates import near_duplicate_groups
 from tillcast.llm.queries import SEQUENCE_TOKENS, tokenizer
-from tillcast.llm.scratch import shared_folder, show_library
+from tillcast.llm.scratch import shared_folder, show_library, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -72,6 +72,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     out = shared_folder(spark, "pipeline")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{number}")
-        docs = spark.read.parquet(f"{out}/{number}")
+        docs = written(stage(spark, docs, folder), "pipeline", f"{out}/{number}")
     return docs
