@@ -38,7 +38,7 @@ RECONCILIATION = "revenue_reconciliation"
 DAILY = "daily_demand_forecasting"
 MERGED = "sales_merged"
 
-#: Calendar columns that item rows take from their sales row.
+#: Calendar columns of item rows, the same as those of their sales row.
 ITEM_TIME_COLUMNS = ["Year", "Month", "Quarter", "Day", "DayOfWeek", "WeekOfYear", "WeekOfMonth",
                      "IsWeekend", "Hour", "Minute", "MonthName", "DayName", "TimePeriod"]
 
@@ -92,11 +92,15 @@ def validation_stage(spark: SparkSession, paths: Paths) -> None:
 
 
 def item_stage(spark: SparkSession, paths: Paths) -> None:
-    """Parse and match all item lists once; write the item fact and side tables from that."""
+    """Parse and match all item lists once; write the item fact and side tables from that.
+
+    Only unmatched items keep the whole list they stood in."""
     sales = read_table(spark, paths.table(SALES), "sales table")
-    write_table(it.parse_and_match(sales, prepare_catalog(read_products(spark, paths.raw)), ITEM_TIME_COLUMNS), paths.table(PARSED))
+    parsed = it.parse_and_match(sales, prepare_catalog(read_products(spark, paths.raw)))
+    write_table(parsed.withColumn("Items", F.when(F.col("product").isNull(), F.col("Items"))), paths.table(PARSED))
     parsed = read_table(spark, paths.table(PARSED))
-    write_table(it.item_fact(parsed, ITEM_TIME_COLUMNS), paths.table(ITEMS))
+    # calendar columns follow from DateTime, so they are added after the shuffle by receipt
+    write_table(cleaning.add_time_features(it.item_fact(parsed)).select(*it.ITEM_FACT_COLUMNS, *ITEM_TIME_COLUMNS), paths.table(ITEMS))
     write_table(it.unmatched_items(parsed), paths.table(UNMATCHED))
     write_table(it.item_count_mismatches(sales), paths.table(MISMATCHES))
     write_table(it.revenue_reconciliation(
