@@ -16,6 +16,11 @@ def exports(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_matching_needs_no_item_fact(spark, exports, monkeypatch):
+    monkeypatch.setattr(stages, "item_stage", None)
+    assert {(r.TransactionItem, r.ProductId) for r in items.item_match(spark, exports).collect()} == {("Tea", 1), ("Cake", None)}
+
+
 def test_only_unmatched_items_keep_the_whole_list(spark, exports):
     lists = {r.TransactionItem: r.Items for r in items.parsed_items(spark, exports).collect()}
     assert lists == {"Tea": None, "Cake": "Tea, Cake"}

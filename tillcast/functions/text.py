@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                + "".join(chr(c) for c in range(0x2000, 0x200B))
                + "\u2028\u2029\u202f\u205f\u3000")
-# The same set as a regex character class, for inner white-space runs.
-WHITE_SPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITE_SPACE) + "]"
+# The same set as a regex character class, for inner white-space runs. Visible
+# ASCII is ruled out first, as telling it from every member takes far longer.
+WHITE_SPACE_CLASS = "[[^!-~]&&[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITE_SPACE) + "]]"
 # Values that the exports use for "missing" once trimmed; matched exactly.
 NULL_TOKENS = ("", "nan", "None", "NA", "null")
 

@@ -24,8 +24,9 @@ def explode_items(sales: DataFrame, keep: list[str] | None = None) -> DataFrame:
     TransactionItem (stripped text, case kept). ``keep`` columns of the sales
     row are carried along."""
     keep = keep or ["Outlet", "ReceiptNumber", "DateTime"]
-    return (sales.select(*keep, F.posexplode(split_items("Items")).alias("pos", "TransactionItem"))
-            .select(*keep, (F.col("pos") + 1).cast("int").alias("ItemPosition"),
+    # a plain posexplode would split every list a second time, to filter receipts without items
+    return (sales.select(*keep, F.posexplode_outer(split_items("Items")).alias("pos", "TransactionItem"))
+            .where(F.col("pos").isNotNull()).select(*keep, (F.col("pos") + 1).cast("int").alias("ItemPosition"),
                     "TransactionItem"))
 
 

@@ -16,21 +16,17 @@ def prepared_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return cat.prepare_catalog(read_products(spark, folder))
 
 
-def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, stages.shared_items(spark, folder).table(name))
-
-
 def parsed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed item of every cleaned sales row, with its match."""
     if can_store(spark):
-        return _stored(spark, folder, stages.PARSED)
+        return read_table(spark, stages.shared_parsed(spark, folder).table(stages.PARSED))
     return it.parse_and_match(cleaned_sales(spark, folder), prepared_catalog(spark, folder))
 
 
 def item_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The item fact, which all product reports read."""
     if can_store(spark):
-        return _stored(spark, folder, stages.ITEMS)
+        return read_table(spark, stages.shared_items(spark, folder).table(stages.ITEMS))
     return it.item_fact(parsed_items(spark, folder))
 
 

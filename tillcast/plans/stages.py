@@ -91,13 +91,18 @@ def validation_stage(spark: SparkSession, paths: Paths) -> None:
     write_table(cleaning.validate_sales(read_table(spark, paths.table(SALES), "sales table")), paths.table("validate_sales"))
 
 
-def item_stage(spark: SparkSession, paths: Paths) -> None:
-    """Parse and match all item lists once; write the item fact and side tables from that.
-
-    Only unmatched items keep the whole list they stood in."""
-    sales = read_table(spark, paths.table(SALES), "sales table")
+def parse_stage(spark: SparkSession, paths: Paths) -> None:
+    """Parse and match all item lists; only unmatched items keep the whole list they stood in."""
+    sales = read_table(spark, paths.table(SALES), "sales table").select(*SALES_COLUMNS)
     parsed = it.parse_and_match(sales, prepare_catalog(read_products(spark, paths.raw)))
     write_table(parsed.withColumn("Items", F.when(F.col("product").isNull(), F.col("Items"))), paths.table(PARSED))
+
+
+def item_stage(spark: SparkSession, paths: Paths) -> None:
+    """Write the item fact and side tables from item lists that are parsed once."""
+    if PARSED not in paths.known:
+        parse_stage(spark, paths)
+    sales = read_table(spark, paths.table(SALES), "sales table")
     parsed = read_table(spark, paths.table(PARSED))
     # calendar columns follow from DateTime, so they are added after the shuffle by receipt
     write_table(cleaning.add_time_features(it.item_fact(parsed)).select(*it.ITEM_FACT_COLUMNS, *ITEM_TIME_COLUMNS), paths.table(ITEMS))
@@ -133,9 +138,16 @@ def shared_sales(spark: SparkSession, folder: str) -> Paths:
     return Paths(folder, published(spark, folder, "sales", ["receipts"], lambda out: ingest_stage(spark, Paths(folder, out))))
 
 
-def shared_items(spark: SparkSession, folder: str) -> Paths:
-    """The parsed items, item fact and side tables, beside the sales table."""
+def shared_parsed(spark: SparkSession, folder: str) -> Paths:
+    """The parsed and matched items, beside the sales table."""
     known = {SALES: shared_sales(spark, folder).table(SALES)}
+    return Paths(folder, published(spark, folder, "parsed", ["receipts", "products"], lambda out: parse_stage(spark, Paths(folder, out, known))), known)
+
+
+def shared_items(spark: SparkSession, folder: str) -> Paths:
+    """The item fact and side tables, beside the parsed items and the sales table."""
+    parsed = shared_parsed(spark, folder)
+    known = {name: parsed.table(name) for name in (SALES, PARSED)}
     return Paths(folder, published(spark, folder, "items", ["receipts", "products"], lambda out: item_stage(spark, Paths(folder, out, known))), known)
 
 
